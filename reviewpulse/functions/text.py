@@ -36,7 +36,7 @@ def parse_decimal(text) -> Column:
 def parse_iso_date(text) -> Column:
     """A valid yyyy-MM-dd calendar date, else NULL (no day 30 of February)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def null_if_missing(text) -> Column:

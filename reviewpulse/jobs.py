@@ -259,3 +259,70 @@ def update_gap_nps_correlation(spark, source_dir):
 
 def release_window_nps(spark, source_dir):
     return releases.release_window_nps(_reviews(spark, source_dir), tables.read_releases(spark, source_dir))
+
+
+# Stored tables ---------------------------------------------------------------------
+
+def _store(spark):
+    from reviewpulse.sources.store import ReviewStore
+    return ReviewStore(spark)
+
+
+def catalog_load(spark, source_dir):
+    from reviewpulse.plans import loading
+    return loading.catalog_load(_store(spark), tables.read_catalog(spark, source_dir))
+
+
+def review_load(spark, source_dir):
+    from reviewpulse.plans import loading
+    return loading.review_load(_store(spark), tables.read_reviews(spark, source_dir))
+
+
+def review_store_rebuild(spark, source_dir):
+    from reviewpulse.plans import loading
+    return loading.review_store_rebuild(_store(spark), tables.read_catalog(spark, source_dir),
+                                        tables.read_reviews(spark, source_dir))
+
+
+def review_batch_merge(spark, source_dir):
+    from reviewpulse.plans import loading
+    return loading.review_batch_merge(_store(spark), tables.read_reviews(spark, source_dir))
+
+
+def import_staging(spark, source_dir):
+    """Type upload lines, store the quarantine, append typed rows to the review table."""
+    from reviewpulse.plans import imports
+    store = _store(spark)
+    raw = tables.read_import_rows(spark, source_dir)
+    store.publish("import_quarantine", store.write_files(imports.quarantined_lines(raw), "import_quarantine"))
+    staged = imports.stage_import_rows(raw)
+    store.append_reviews(staged)
+    return staged
+
+
+def import_file_audit(spark, source_dir):
+    from reviewpulse.plans import imports
+    return imports.import_file_audit(tables.read_import_rows(spark, source_dir))
+
+
+# End-to-end runs -----------------------------------------------------------------------
+
+def nps_bucketing_run(spark, source_dir):
+    from reviewpulse.plans import runs
+    return runs.nps_bucketing_run(_store(spark), _reviews(spark, source_dir))
+
+
+def monthly_trends_run(spark, source_dir):
+    from reviewpulse.plans import runs
+    return runs.monthly_trends_run(_store(spark), _reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def app_rankings_run(spark, source_dir):
+    from reviewpulse.plans import runs
+    return runs.app_rankings_run(_store(spark), _reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def full_analysis_run(spark, source_dir):
+    from reviewpulse.plans import runs
+    return runs.full_analysis_run(_store(spark), _reviews(spark, source_dir), _apps(spark, source_dir),
+                                  tables.read_catalog(spark, source_dir))

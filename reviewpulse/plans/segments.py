@@ -176,13 +176,22 @@ WHERE a.type IN ('Free', 'Paid') GROUP BY a.type ORDER BY nps_score DESC
 """
 
 
+def profile_rows(tallied: DataFrame) -> DataFrame:
+    """App profile columns from a tally that carries category and type."""
+    return tallied.select("app_name", "category", F.col("type").alias("app_type"), "reviews",
+                          pct("promoters").alias("pct_promoters"), pct("passives").alias("pct_passives"),
+                          pct("detractors").alias("pct_detractors"), nps_score().alias("nps_score"),
+                          avg_polarity().alias("avg_polarity"))
+
+
 def app_profile(reviews: DataFrame, apps: DataFrame, min_reviews: int = 50) -> DataFrame:
     """Per app at the floor, catalog apps or not: category, type, shares, NPS, polarity."""
-    j = with_min_volume(app_tally_with_listing(reviews, apps, "left"), min_reviews)
-    return j.select("app_name", "category", F.col("type").alias("app_type"), "reviews",
-                    pct("promoters").alias("pct_promoters"), pct("passives").alias("pct_passives"),
-                    pct("detractors").alias("pct_detractors"), nps_score().alias("nps_score"),
-                    avg_polarity().alias("avg_polarity"))
+    return profile_rows(with_min_volume(app_tally_with_listing(reviews, apps, "left"), min_reviews))
+
+
+def profiles_from_enriched(enriched: DataFrame, min_reviews: int = 50) -> DataFrame:
+    """App profiles from reviews already joined to their listing (category, type)."""
+    return profile_rows(with_min_volume(tally(enriched, ["app_name", "category", "type"]), min_reviews))
 
 
 PROFILE_COLUMNS = ("app_name, category, app_type, reviews, pct_promoters, pct_passives, "
@@ -195,7 +204,15 @@ SELECT {PROFILE_COLUMNS} FROM app_rows
 
 def top_app_profiles(reviews: DataFrame, apps: DataFrame, k: int = 10) -> DataFrame:
     """The k best app profiles by NPS, no rank column."""
-    return top_k(app_profile(reviews, apps), k, "nps_score").orderBy(F.desc("nps_score"), "app_name")
+    return best_profiles(app_profile(reviews, apps), k)
+
+
+def best_profiles(profiles: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(profiles, k, "nps_score").orderBy(F.desc("nps_score"), "app_name")
+
+
+def worst_profiles(profiles: DataFrame, k: int = 10) -> DataFrame:
+    return bottom_k(profiles, k, "nps_score").orderBy(F.asc("nps_score"), "app_name")
 
 
 TOP_APP_PROFILES_SQL = with_ctes(RATED_CTE, APPS_CTE, _APP_ROWS_CTE) + f"""
@@ -205,7 +222,7 @@ SELECT {PROFILE_COLUMNS} FROM app_rows ORDER BY nps_score DESC, app_name LIMIT 1
 
 def bottom_app_profiles(reviews: DataFrame, apps: DataFrame, k: int = 10) -> DataFrame:
     """The k worst app profiles by NPS, no rank column."""
-    return bottom_k(app_profile(reviews, apps), k, "nps_score").orderBy(F.asc("nps_score"), "app_name")
+    return worst_profiles(app_profile(reviews, apps), k)
 
 
 BOTTOM_APP_PROFILES_SQL = with_ctes(RATED_CTE, APPS_CTE, _APP_ROWS_CTE) + f"""
@@ -216,7 +233,11 @@ SELECT {PROFILE_COLUMNS} FROM app_rows ORDER BY nps_score ASC, app_name LIMIT 10
 def category_app_means(reviews: DataFrame, apps: DataFrame, min_reviews: int = 50) -> DataFrame:
     """Per category (unknown and uncategorized apps share NULL): app count and
     the unweighted mean of rounded app scores."""
-    prof = app_profile(reviews, apps, min_reviews)
+    return category_means_of(app_profile(reviews, apps, min_reviews))
+
+
+def category_means_of(prof: DataFrame) -> DataFrame:
+    """Per category of app profiles: app count and mean of rounded app scores."""
     return prof.groupBy("category").agg(F.count(F.lit(1)).alias("apps"),
                                         numbers.mean_of_rounded("nps_score").alias("avg_nps"))
 
