@@ -326,3 +326,40 @@ def full_analysis_run(spark, source_dir):
     from reviewpulse.plans import runs
     return runs.full_analysis_run(_store(spark), _reviews(spark, source_dir), _apps(spark, source_dir),
                                   tables.read_catalog(spark, source_dir))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def _stream(spark, source_dir, name, table="app_reviews"):
+    from reviewpulse.streaming.runner import read_table_stream, stream_root
+    return read_table_stream(spark, source_dir, table), stream_root(spark, name, source_dir)
+
+
+def review_stream_ingest(spark, source_dir):
+    from reviewpulse.streaming import ingest
+    stream, root = _stream(spark, source_dir, "review_ingest")
+    return ingest.review_stream_ingest(spark, stream, root)
+
+
+def stream_import_staging(spark, source_dir):
+    from reviewpulse.streaming import ingest
+    stream, root = _stream(spark, source_dir, "import_staging", "review_import_rows")
+    return ingest.stream_import_staging(spark, stream, root)
+
+
+def stream_app_tally(spark, source_dir):
+    from reviewpulse.streaming import tallies
+    stream, root = _stream(spark, source_dir, "app_tally")
+    return tallies.stream_app_tally(spark, stream, root)
+
+
+def stream_monthly_nps(spark, source_dir):
+    from reviewpulse.streaming import tallies
+    stream, root = _stream(spark, source_dir, "monthly_nps")
+    return tallies.stream_monthly_nps(spark, stream, root)
+
+
+def stream_detractor_alerts(spark, source_dir):
+    from reviewpulse.streaming import tallies
+    stream, root = _stream(spark, source_dir, "detractor_alerts")
+    return tallies.stream_detractor_alerts(spark, stream, root)
