@@ -363,3 +363,40 @@ def stream_detractor_alerts(spark, source_dir):
     from reviewpulse.streaming import tallies
     stream, root = _stream(spark, source_dir, "detractor_alerts")
     return tallies.stream_detractor_alerts(spark, stream, root)
+
+
+# Estimates and models -----------------------------------------------------------------------
+
+def approx_polarity_quantiles(spark, source_dir):
+    from reviewpulse.plans import estimates
+    return estimates.approx_polarity_quantiles(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def heavy_hitter_apps(spark, source_dir):
+    from reviewpulse.plans import estimates
+    return estimates.heavy_hitter_apps(_reviews(spark, source_dir))
+
+
+def sampled_nps_estimate(spark, source_dir):
+    from reviewpulse.plans import estimates
+    return estimates.sampled_nps_estimate(_reviews(spark, source_dir))
+
+
+def nps_bootstrap_intervals(spark, source_dir):
+    from reviewpulse.plans import estimates
+    return estimates.nps_bootstrap_intervals(_reviews(spark, source_dir))
+
+
+def _model_path(spark, name):
+    from reviewpulse.sources.store import ReviewStore, new_version
+    return f"{ReviewStore(spark).root}/models/{name}/{new_version()}"
+
+
+def sentiment_text_classifier(spark, source_dir):
+    from reviewpulse.plans import models
+    return models.sentiment_text_classifier(_reviews(spark, source_dir), _model_path(spark, "sentiment"))
+
+
+def polarity_from_text_model(spark, source_dir):
+    from reviewpulse.plans import models
+    return models.polarity_from_text_model(_reviews(spark, source_dir), _model_path(spark, "polarity"))
