@@ -400,3 +400,21 @@ def sentiment_text_classifier(spark, source_dir):
 def polarity_from_text_model(spark, source_dir):
     from reviewpulse.plans import models
     return models.polarity_from_text_model(_reviews(spark, source_dir), _model_path(spark, "polarity"))
+
+
+# Exploration ---------------------------------------------------------------------------------
+
+def promoter_to_detractor_shift(spark, source_dir):
+    from reviewpulse.plans import exploration
+    return exploration.promoter_to_detractor_shift(tables.read_reviews(spark, source_dir))
+
+
+def app_trajectory_clusters(spark, source_dir):
+    from reviewpulse.plans import exploration
+    return exploration.app_trajectory_clusters(_reviews(spark, source_dir))
+
+
+def nps_drop_forecast(spark, source_dir):
+    from reviewpulse.plans import exploration
+    return exploration.nps_drop_forecast(_reviews(spark, source_dir), tables.read_releases(spark, source_dir),
+                                         _apps(spark, source_dir))
