@@ -418,3 +418,8 @@ def nps_drop_forecast(spark, source_dir):
     from reviewpulse.plans import exploration
     return exploration.nps_drop_forecast(_reviews(spark, source_dir), tables.read_releases(spark, source_dir),
                                          _apps(spark, source_dir))
+
+
+def near_duplicate_reviews(spark, source_dir):
+    from reviewpulse.plans import duplicates
+    return duplicates.near_duplicate_reviews(_reviews(spark, source_dir))
