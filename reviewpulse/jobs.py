@@ -423,3 +423,12 @@ def nps_drop_forecast(spark, source_dir):
 def near_duplicate_reviews(spark, source_dir):
     from reviewpulse.plans import duplicates
     return duplicates.near_duplicate_reviews(_reviews(spark, source_dir))
+
+
+def review_csv_round_trip(spark, source_dir):
+    """Stored reviews exported to CSV in the store folder and loaded back."""
+    from reviewpulse.plans.loading import stored_reviews
+    from reviewpulse.sources import csv_io
+    from reviewpulse.sources.store import new_version
+    folder = f"{_store(spark).root}/exports/reviews_csv/{new_version()}"
+    return csv_io.review_csv_round_trip(spark, stored_reviews(tables.read_reviews(spark, source_dir)), folder)
