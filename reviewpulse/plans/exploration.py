@@ -131,3 +131,28 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
                              (F.col("qi") % 4 + 1).cast("string")).alias("quarter"),
         F.col("nps").alias("nps_score"), F.round(p, 4).alias("drop_probability"),
         (p >= 0.5).alias("predicted_drop"), F.lit(round(auc, 4)).alias("holdout_auc"))
+
+
+_STARS_SQL = ("CASE WHEN sentiment_polarity IS NULL OR (lower(CAST(sentiment_polarity AS VARCHAR)) LIKE '%nan') THEN 1 "
+              "WHEN sentiment_polarity >= 0.5 THEN 5 WHEN sentiment_polarity >= 0.1 THEN 4 "
+              "WHEN sentiment_polarity >= -0.1 THEN 3 WHEN sentiment_polarity >= -0.5 THEN 2 ELSE 1 END")
+
+PROMOTER_TO_DETRACTOR_SHIFT_SQL = f"""
+WITH v AS (SELECT review_id, app_name, loaded_at, {_STARS_SQL} AS stars FROM app_reviews),
+pr AS (
+    SELECT review_id, arg_min(stars, loaded_at) AS f, arg_max(stars, loaded_at) AS l,
+           arg_max_null(app_name, loaded_at) AS app_name, count(DISTINCT loaded_at) AS versions
+    FROM v GROUP BY review_id
+),
+b AS (
+    SELECT app_name, CASE WHEN f = 5 THEN 'P' WHEN f >= 3 THEN 'N' ELSE 'D' END AS fb,
+           CASE WHEN l = 5 THEN 'P' WHEN l >= 3 THEN 'N' ELSE 'D' END AS lb
+    FROM pr WHERE versions >= 2
+)
+SELECT app_name, CAST(count(*) AS BIGINT) AS resent_reviews,
+       CAST(count_if(fb = 'P' AND lb = 'D') AS BIGINT) AS promoter_to_detractor,
+       CAST(count_if(fb = 'D' AND lb = 'P') AS BIGINT) AS detractor_to_promoter,
+       CAST(count_if(fb <> lb) AS BIGINT) AS changed_bucket,
+       round(count_if(fb = 'P' AND lb = 'D') / count(*), 4) + 0e0 AS shift_rate
+FROM b GROUP BY app_name
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from reviewpulse import jobs
-from reviewpulse.plans import (estimates, imports, keywords, loading, overview, quality,
+from reviewpulse.plans import (estimates, exploration, imports, keywords, loading, overview, quality,
                                releases, scorecard, segments, trends)
 from reviewpulse.streaming import tallies
 from tests.oracle import assert_same, duck
@@ -71,6 +71,7 @@ REPORTS = {
     "release_window_nps": releases.RELEASE_WINDOW_NPS_SQL,
     "import_file_audit": imports.IMPORT_FILE_AUDIT_SQL,
     "heavy_hitter_apps": estimates.HEAVY_HITTER_APPS_SQL,
+    "promoter_to_detractor_shift": exploration.PROMOTER_TO_DETRACTOR_SHIFT_SQL,
 }
 
 # Jobs that write stored tables or run streams; their result is still fixed.
@@ -85,6 +86,7 @@ STORED = {
     "app_rankings_run": segments.TOP_APPS_SQL,
     "full_analysis_run": scorecard.OVERALL_SUMMARY_SQL,
     "review_stream_ingest": loading.REVIEW_LOAD_SQL,
+    "review_csv_round_trip": loading.REVIEW_LOAD_SQL,
     "stream_import_staging": imports.IMPORT_STAGING_SQL,
     "stream_app_tally": tallies.STREAM_APP_TALLY_SQL,
     "stream_monthly_nps": tallies.STREAM_MONTHLY_NPS_SQL,
