@@ -15,6 +15,20 @@ def whole_word_pattern(word: str) -> str:
     return rf"(?iu)(^|{_NOT_WORD}){re.escape(word)}({_NOT_WORD}|$)"
 
 
+def words_mentioned(text, words) -> Column:
+    """The distinct ``words`` a text holds as whole words, lower-cased, in one scan.
+
+    Lookarounds mark the word boundaries without consuming them, so
+    neighbouring keywords ("ads update") are both found.  NULL text gives an
+    empty array.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    alternation = "|".join(re.escape(w) for w in words)
+    pattern = rf"(?iu)(?<![\p{{L}}\p{{Nd}}])({alternation})(?![\p{{L}}\p{{Nd}}])"
+    found = F.regexp_extract_all(col, F.lit(pattern), 1)
+    return F.coalesce(F.array_distinct(F.transform(found, lambda w: F.lower(w))), F.array().cast("array<string>"))
+
+
 def mentions(text, word: str) -> Column:
     """True when ``text`` holds ``word`` as a whole word; NULL text mentions nothing."""
     col = F.col(text) if isinstance(text, str) else text

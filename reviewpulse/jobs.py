@@ -331,7 +331,8 @@ def full_analysis_run(spark, source_dir):
 # Streams ---------------------------------------------------------------------------------
 
 def _stream(spark, source_dir, name, table="app_reviews"):
-    from reviewpulse.streaming.runner import read_table_stream, stream_root
+    from reviewpulse.streaming.runner import prefer_rocksdb_state, read_table_stream, stream_root
+    prefer_rocksdb_state(spark)
     return read_table_stream(spark, source_dir, table), stream_root(spark, name, source_dir)
 
 

@@ -15,11 +15,11 @@ def keyword_nps(reviews: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Per keyword with at least one mention: reviews mentioning it and their NPS.
 
     A review counts once for every keyword it holds as a whole word, ignoring
-    case.  The whole text is searched; each review expands to at most
-    ``len(keywords)`` rows before a partial aggregation.
+    case.  The whole text is searched once for all keywords; each review
+    expands to at most ``len(keywords)`` rows before a partial aggregation.
     """
-    hits = F.array_compact(F.array(*[F.when(text.mentions("translated_review", k), F.lit(k))
-                                     for k in keywords]))
+    wanted = F.array(*[F.lit(k.lower()) for k in keywords])
+    hits = F.array_intersect(text.words_mentioned("translated_review", keywords), wanted)
     exploded = reviews.select("derived_rating", "sentiment_polarity", F.explode(hits).alias("keyword"))
     t = tally(exploded, ["keyword"])
     return t.select("keyword", "reviews", nps_score().alias("nps_score"))

@@ -42,7 +42,7 @@ class ReviewStore:
         self.spark = spark
         self.root = (root or f"{warehouse_root(spark)}/{database}").rstrip("/")
         self.database = database
-        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = partitions
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     # -- names and locations ------------------------------------------------
@@ -85,7 +85,11 @@ class ReviewStore:
         """Stored review rows: the review columns, stars and the month partition key."""
         rows = reviews.select(*schema.STORED_REVIEW_COLUMNS).withColumn(
             "review_month", periods.month_key("review_date"))
-        return (rows.repartitionByRange(self.partitions, "review_month", "app_name", "derived_rating", "review_id")
+        keys = ["review_month", "app_name", "derived_rating", "review_id"]
+        # Without an explicit count, AQE sizes the range partitions from the data.
+        ranged = (rows.repartitionByRange(self.partitions, *keys) if self.partitions
+                  else rows.repartitionByRange(*keys))
+        return (ranged
                 .sortWithinPartitions("review_month", "app_name", "derived_rating", "review_id"))
 
     def catalog_layout(self, apps: DataFrame) -> DataFrame:
