@@ -363,7 +363,7 @@ def stream_monthly_nps(spark, source_dir):
 def stream_detractor_alerts(spark, source_dir):
     from reviewpulse.streaming import tallies
     stream, root = _stream(spark, source_dir, "detractor_alerts")
-    return tallies.stream_detractor_alerts(spark, stream, root)
+    return tallies.stream_detractor_alerts(spark, stream, root, source=tables.read_reviews(spark, source_dir))
 
 
 # Estimates and models -----------------------------------------------------------------------

@@ -170,30 +170,47 @@ def stream_monthly_nps(spark: SparkSession, reviews: DataFrame, root: str, grace
                     F.col("late_dropped").cast("long").alias("late_dropped"))
 
 
+def detractor_days(rows: DataFrame, min_reviews: int) -> DataFrame:
+    """App-days of arrivals meeting the alert rule, from de-duplicated rows."""
+    rated = rows.where(F.col("app_name").isNotNull()).withColumn(
+        "derived_rating", scoring.derive_rating("sentiment_polarity"))
+    days = (rated.groupBy("app_name", F.window("loaded_at", "1 day").alias("w"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(F.col("derived_rating").isin(1, 2)).alias("detractors")))
+    alerts = days.where((F.col("reviews") >= min_reviews) & (F.col("detractors") * 2 >= F.col("reviews")))
+    return alerts.select("app_name", periods.utc_date(F.col("w.start")).alias("day"), "reviews", "detractors")
+
+
 def stream_detractor_alerts(spark: SparkSession, reviews: DataFrame, root: str,
-                            min_reviews: int = 20, delay: str = "1 day") -> DataFrame:
+                            min_reviews: int = 20, delay_days: int = 1,
+                            source: DataFrame | None = None) -> DataFrame:
     """Alerts for app-days of arrivals with at least ``min_reviews`` reviews
     of which at least half are detractors.
 
     Exact copies (same review_id and loaded_at) count once; a re-sent review
     counts again on its own arrival day.  Days are windows on arrival time;
-    with a watermark on arrival, each app-day is emitted once, when its day
-    has closed, to an append-only file sink - a restart never repeats one.
+    with a watermark ``delay_days`` behind the latest arrival, each app-day
+    is emitted once, when its day has closed, to an append-only file sink -
+    a restart never repeats one.  When the input is finite (``source`` holds
+    the same rows as the stream), its end closes the days still open: they
+    are computed from the last ``delay_days + 1`` whole days of arrivals and
+    returned with the emitted ones.
     """
-    rows = (reviews.withWatermark("loaded_at", delay)
-            .dropDuplicatesWithinWatermark(["review_id", "loaded_at"])
-            .where(F.col("app_name").isNotNull())
-            .withColumn("derived_rating", scoring.derive_rating("sentiment_polarity")))
-    days = (rows.groupBy("app_name", F.window("loaded_at", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("reviews"),
-                 F.count_if(F.col("derived_rating").isin(1, 2)).alias("detractors")))
-    alerts = days.where((F.col("reviews") >= min_reviews) & (F.col("detractors") * 2 >= F.col("reviews")))
-    out = alerts.select("app_name", periods.utc_date(F.col("w.start")).alias("day"), "reviews", "detractors")
-    q = (out.writeStream.format("parquet").outputMode("append")
+    rows = (reviews.withWatermark("loaded_at", f"{delay_days} days")
+            .dropDuplicatesWithinWatermark(["review_id", "loaded_at"]))
+    q = (detractor_days(rows, min_reviews).writeStream.format("parquet").outputMode("append")
          .option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint_alerts")
          .trigger(availableNow=True).start())
     run_available(q)
-    return spark.read.parquet(f"{root}/alerts")
+    emitted = spark.read.parquet(f"{root}/alerts")
+    if source is None:
+        return emitted
+    arrival_day = periods.utc_date("loaded_at")
+    cut = F.date_sub(source.agg(F.max(arrival_day)).scalar(), delay_days + 1)
+    tail = source.where(arrival_day >= cut).dropDuplicates(["review_id", "loaded_at"])
+    still_open = detractor_days(tail, min_reviews).join(
+        emitted.select("app_name", "day"), ["app_name", "day"], "left_anti")
+    return emitted.unionByName(still_open)
 
 
 STREAM_APP_TALLY_SQL = with_ctes(RATED_CTE) + f"""
