@@ -433,3 +433,17 @@ def review_csv_round_trip(spark, source_dir):
     from reviewpulse.sources.store import new_version
     folder = f"{_store(spark).root}/exports/reviews_csv/{new_version()}"
     return csv_io.review_csv_round_trip(spark, stored_reviews(tables.read_reviews(spark, source_dir)), folder)
+
+
+# Added reports ----------------------------------------------------------------------------
+
+def category_share_of_voice(spark, source_dir):
+    return segments.category_share_of_voice(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def app_nps_anomalies(spark, source_dir):
+    return trends.app_nps_anomalies(_reviews(spark, source_dir))
+
+
+def release_note_nps(spark, source_dir):
+    return releases.release_note_nps(_reviews(spark, source_dir), tables.read_releases(spark, source_dir))

@@ -88,9 +88,9 @@ FROM s JOIN g ON s.app_name = g.app_name
 """
 
 
-def release_window_nps(reviews: DataFrame, releases: DataFrame, days: int = 30) -> DataFrame:
-    """For each release, NPS of the app's reviews in the ``days`` before it
-    against the ``days`` from it.
+def release_window_tallies(reviews: DataFrame, releases: DataFrame, days: int = 30) -> DataFrame:
+    """Per distinct (app, release date): review counts, promoters and
+    detractors in the ``days`` before and the ``days`` from the release.
 
     Reviews are first tallied per (app, day), which bounds the join input by
     apps x calendar days however many reviews there are.  Each daily tally
@@ -113,18 +113,43 @@ def release_window_nps(reviews: DataFrame, releases: DataFrame, days: int = 30)
     delta = F.datediff("review_date", "release_date")
     before = (delta >= -days) & (delta <= -1)
     after = (delta >= 0) & (delta <= days - 1)
-    agg = (j.where(before | after).groupBy("app_name", "release_date").agg(
+    return (j.where(before | after).groupBy("app_name", "release_date").agg(
         F.sum(F.when(before, F.col("n")).otherwise(0)).alias("nb"),
         F.sum(F.when(before, F.col("p")).otherwise(0)).alias("pb"),
         F.sum(F.when(before, F.col("d")).otherwise(0)).alias("db"),
         F.sum(F.when(after, F.col("n")).otherwise(0)).alias("na"),
         F.sum(F.when(after, F.col("p")).otherwise(0)).alias("pa"),
         F.sum(F.when(after, F.col("d")).otherwise(0)).alias("da")))
+
+
+def release_window_nps(reviews: DataFrame, releases: DataFrame, days: int = 30) -> DataFrame:
+    """For each release, NPS of the app's reviews in the ``days`` before it
+    against the ``days`` from it (releases with no review in either window
+    are left out)."""
+    agg = release_window_tallies(reviews, releases, days)
     return agg.select("app_name", "release_date",
                       F.col("nb").alias("reviews_before"), numbers.nps("pb", "db", "nb").alias("nps_before"),
                       F.col("na").alias("reviews_after"), numbers.nps("pa", "da", "na").alias("nps_after"))
 
 
+def release_note_nps(reviews: DataFrame, releases: DataFrame, days: int = 30) -> DataFrame:
+    """Per release-note text: how NPS moved around releases carrying it.
+
+    Windows are pooled over all releases with the note (each distinct app
+    and date once per note); ``nps_change`` is after minus before.
+    """
+    windows = release_window_tallies(reviews, releases, days)
+    notes = releases.where(F.col("release_notes").isNotNull()).select(
+        "app_name", "release_date", "release_notes").distinct()
+    j = notes.join(windows, ["app_name", "release_date"], "inner")
+    g = j.groupBy("release_notes").agg(F.count(F.lit(1)).alias("releases"),
+                                       *[F.sum(c).alias(c) for c in ("nb", "pb", "db", "na", "pa", "da")])
+    out = g.select("release_notes", "releases", F.col("nb").alias("reviews_before"),
+                   numbers.nps("pb", "db", "nb").alias("nps_before"), F.col("na").alias("reviews_after"),
+                   numbers.nps("pa", "da", "na").alias("nps_after"))
+    return out.withColumn("nps_change", F.round(F.col("nps_after") - F.col("nps_before"), 1))
+
+
 RELEASE_WINDOW_NPS_SQL = with_ctes(RATED_CTE) + """
 , rel AS (SELECT DISTINCT app_name, release_date FROM app_releases)
 , j AS (
@@ -142,3 +167,34 @@ SELECT app_name, CAST(release_date AS DATE) AS release_date,
              / nullif(count_if(dd >= 0), 0), 1) + 0e0 AS nps_after
 FROM j GROUP BY app_name, release_date
 """
+
+
+RELEASE_NOTE_NPS_SQL = with_ctes(RATED_CTE) + """
+, rel AS (SELECT DISTINCT app_name, release_date FROM app_releases)
+, j AS (
+    SELECT rel.app_name, rel.release_date, r.derived_rating,
+           datediff('day', rel.release_date, r.review_date) AS dd
+    FROM rel JOIN rated r ON r.app_name = rel.app_name
+    WHERE r.review_date BETWEEN rel.release_date - INTERVAL 30 DAY AND rel.release_date + INTERVAL 29 DAY
+)
+, w AS (
+    SELECT app_name, release_date, count_if(dd < 0) AS nb,
+           count_if(dd < 0 AND derived_rating = 5) AS pb, count_if(dd < 0 AND derived_rating <= 2) AS db,
+           count_if(dd >= 0) AS na, count_if(dd >= 0 AND derived_rating = 5) AS pa,
+           count_if(dd >= 0 AND derived_rating <= 2) AS da
+    FROM j GROUP BY app_name, release_date
+)
+, n AS (SELECT DISTINCT app_name, release_date, release_notes FROM app_releases WHERE release_notes IS NOT NULL)
+, g AS (
+    SELECT n.release_notes, count(*) AS releases, sum(nb) AS nb, sum(pb) AS pb, sum(db) AS db,
+           sum(na) AS na, sum(pa) AS pa, sum(da) AS da
+    FROM n JOIN w ON n.app_name = w.app_name AND n.release_date = w.release_date GROUP BY n.release_notes
+)
+, o AS (
+    SELECT release_notes, CAST(releases AS BIGINT) AS releases, CAST(nb AS BIGINT) AS reviews_before,
+           round(100e0 * (pb - db) / nullif(nb, 0), 1) + 0e0 AS nps_before, CAST(na AS BIGINT) AS reviews_after,
+           round(100e0 * (pa - da) / nullif(na, 0), 1) + 0e0 AS nps_after
+    FROM g
+)
+SELECT *, round(nps_after - nps_before, 1) + 0e0 AS nps_change FROM o
+"""

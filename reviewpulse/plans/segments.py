@@ -441,3 +441,35 @@ SELECT a.installs,
        CAST(count(DISTINCT r.app_name) AS BIGINT) AS apps, {N} AS total_reviews, {NPS} AS nps_score
 FROM rated r JOIN apps a ON r.app_name = a.app_name GROUP BY a.installs
 """
+
+
+def category_share_of_voice(reviews: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per category (NULL kept) and month: its share of the month's catalog-app
+    reviews and the change from the category's previous month with reviews.
+
+    Month totals come from the same per-(app, month) tallies, so no second
+    pass over reviews; the change is a window per category over month rows.
+    """
+    m = reviews.where(F.col("review_date").isNotNull()).withColumn("month", periods.month_key("review_date"))
+    t = app_tally_with_listing(m, apps, "inner", ("month",)).select("category", "month", "reviews")
+    per_cat = t.groupBy("category", "month").agg(F.sum("reviews").alias("reviews"))
+    totals = per_cat.groupBy("month").agg(F.sum("reviews").alias("month_reviews"))
+    shares = per_cat.join(totals, "month").withColumn(
+        "share_pct", numbers.share("reviews", "month_reviews"))
+    w = Window.partitionBy("category").orderBy("month")
+    out = shares.withColumn("prev_share_pct", F.lag("share_pct").over(w))
+    return out.select("category", "month", "reviews", "share_pct", "prev_share_pct",
+                      F.round(F.col("share_pct") - F.col("prev_share_pct"), 1).alias("share_change"))
+
+
+CATEGORY_SHARE_OF_VOICE_SQL = with_ctes(RATED_CTE, APPS_CTE) + """
+, c AS (
+    SELECT a.category, strftime(r.review_date, '%Y-%m') AS month, count(*) AS reviews
+    FROM rated r JOIN apps a ON r.app_name = a.app_name WHERE r.review_date IS NOT NULL GROUP BY 1, 2
+)
+, s AS (SELECT *, round(100e0 * reviews / sum(reviews) OVER (PARTITION BY month), 1) + 0e0 AS share_pct FROM c)
+, l AS (SELECT *, lag(share_pct) OVER (PARTITION BY category ORDER BY month) AS prev_share_pct FROM s)
+SELECT category, month, CAST(reviews AS BIGINT) AS reviews, share_pct, prev_share_pct,
+       round(share_pct - prev_share_pct, 1) + 0e0 AS share_change
+FROM l
+"""

@@ -332,3 +332,61 @@ SELECT month, CAST(count(*) AS BIGINT) AS reviews, CAST(count_if(lag_days > 30)
        CAST(max(lag_days) AS INTEGER) AS max_lag_days
 FROM m GROUP BY month ORDER BY month
 """
+
+
+def app_nps_anomalies(reviews: DataFrame, trailing_months: int = 6, min_reviews: int = 20,
+                      min_baseline: int = 50, z_limit: float = 3.0) -> DataFrame:
+    """App-months whose NPS departs from the app's own trailing baseline.
+
+    The baseline pools the app's reviews of the ``trailing_months`` calendar
+    months before (each month's tally is sent forward to the months it is a
+    baseline for, then summed - no window over review rows).  The standard
+    error uses the baseline's bucket-score variance and the month's count;
+    rows with |z| above ``z_limit`` are reported.
+    """
+    m = (dated(reviews).where(F.col("app_name").isNotNull())
+         .withColumn("mi", periods.month_index("review_date"))
+         .groupBy("app_name", "mi").agg(F.count(F.lit(1)).alias("n"),
+                                        F.count_if(F.col("derived_rating") == 5).alias("p"),
+                                        F.count_if(F.col("derived_rating").isin(1, 2)).alias("d")))
+    base = (m.withColumn("target", F.explode(F.sequence(F.col("mi") + 1, F.col("mi") + trailing_months)))
+            .groupBy("app_name", "target").agg(F.sum("n").alias("bn"), F.sum("p").alias("bp"), F.sum("d").alias("bd")))
+    j = m.where(F.col("n") >= min_reviews).join(
+        base.where(F.col("bn") >= min_baseline).withColumnRenamed("target", "mi"), ["app_name", "mi"])
+    mean = (F.col("bp") - F.col("bd")) / F.col("bn")
+    var = (F.col("bp") + F.col("bd")) / F.col("bn") - mean * mean
+    score = 100.0 * (F.col("p") - F.col("d")) / F.col("n")
+    se = 100.0 * F.sqrt(var / F.col("n"))
+    z = F.when(se > 0, (score - 100.0 * mean) / se)
+    out = j.withColumn("z", z).where(F.abs(F.col("z")) > z_limit)
+    return out.select("app_name",
+                      F.format_string("%04d-%02d", F.floor(F.col("mi") / 12).cast("int"),
+                                      (F.col("mi") % 12 + 1).cast("int")).alias("month"),
+                      F.col("n").alias("reviews"), numbers.nps("p", "d", "n").alias("nps_score"),
+                      numbers.nps("bp", "bd", "bn").alias("baseline_nps"), F.round("z", 2).alias("z_score"))
+
+
+APP_NPS_ANOMALIES_SQL = with_ctes(RATED_CTE) + """
+, m AS (
+    SELECT app_name, year(review_date) * 12 + month(review_date) - 1 AS mi, count(*) AS n,
+           count_if(derived_rating = 5) AS p, count_if(derived_rating <= 2) AS d
+    FROM rated WHERE review_date IS NOT NULL AND app_name IS NOT NULL GROUP BY 1, 2
+)
+, b AS (
+    SELECT a.app_name, a.mi, sum(b.n) AS bn, sum(b.p) AS bp, sum(b.d) AS bd
+    FROM m a JOIN m b ON a.app_name = b.app_name AND b.mi BETWEEN a.mi - 6 AND a.mi - 1
+    GROUP BY 1, 2
+)
+, j AS (
+    SELECT m.*, b.bn, b.bp, b.bd, (b.bp - b.bd) / b.bn AS mu,
+           (b.bp + b.bd) / b.bn - ((b.bp - b.bd) / b.bn) ** 2 AS v
+    FROM m JOIN b ON m.app_name = b.app_name AND m.mi = b.mi WHERE m.n >= 20 AND b.bn >= 50
+)
+, z AS (
+    SELECT *, CASE WHEN v > 0 THEN (100e0 * (p - d) / n - 100e0 * mu) / (100e0 * sqrt(v / n)) END AS z FROM j
+)
+SELECT app_name, printf('%04d-%02d', mi // 12, mi % 12 + 1) AS month, CAST(n AS BIGINT) AS reviews,
+       round(100e0 * (p - d) / n, 1) + 0e0 AS nps_score, round(100e0 * (bp - bd) / bn, 1) + 0e0 AS baseline_nps,
+       round(z, 2) + 0e0 AS z_score
+FROM z WHERE abs(z) > 3
+"""
