@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from reviewpulse.functions import numbers
 from reviewpulse.operators import sketches
 from reviewpulse.operators.tally import nps_score, tally, with_min_volume
 from reviewpulse.plans.sql_common import APPS_CTE, RATED_CTE, with_ctes
@@ -22,11 +23,12 @@ def heavy_hitter_apps(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """Apps holding at least ``share`` of all named reviews, with their counts.
 
     Counts are exact: a partially aggregated count per app is one small row
-    per app, cheaper than a sketch and never wrong.
+    per app, cheaper than a sketch and never wrong.  The total is summed from
+    those per-app rows, so the reviews are read once.
     """
     named = reviews.where(F.col("app_name").isNotNull())
-    total = named.agg(F.count(F.lit(1))).scalar()
     counts = named.groupBy("app_name").agg(F.count(F.lit(1)).alias("reviews"))
+    total = counts.agg(F.sum("reviews")).scalar()
     return counts.where(F.col("reviews") >= total * F.lit(share))
 
 
@@ -37,10 +39,28 @@ GROUP BY app_name HAVING count(*) >= 0.01 * (SELECT count(*) FROM rated WHERE ap
 
 
 def sampled_nps_estimate(reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Overall NPS estimated from an independent per-review sample."""
-    sample = sketches.bernoulli_sample(reviews, ["review_id"], fraction, seed)
-    t = tally(sample)
-    return t.select(F.col("reviews").alias("sample_reviews"), nps_score().alias("nps_estimate"))
+    """Overall NPS estimated from an independent per-review sample.
+
+    Each review is kept when a hash of its id (uniform in [0, 1)) falls
+    below ``fraction``, so reruns and retried tasks keep the same reviews.
+    One aggregation computes the sample's tally and, for the case of an
+    empty sample, the review with the smallest draw, which is then kept.
+    """
+    u = sketches.uniform_hash(["review_id"], seed)
+    s = F.col("derived_rating")
+    drawn = reviews.select(u.alias("u"), s)
+    kept = F.col("u") < fraction
+    agg = drawn.agg(
+        F.count_if(kept).alias("n"),
+        F.count_if(kept & (s == 5)).alias("p"),
+        F.count_if(kept & s.isin(1, 2)).alias("d"),
+        F.min("u").alias("u_min"),
+        F.min_by(s, F.col("u")).alias("s_min"))
+    fallback = (F.col("n") == 0) & F.col("u_min").isNotNull()
+    n = F.col("n") + fallback.cast("long")
+    p = F.col("p") + (fallback & (F.col("s_min") == 5)).cast("long")
+    d = F.col("d") + (fallback & F.col("s_min").isin(1, 2)).cast("long")
+    return agg.select(n.alias("sample_reviews"), numbers.nps(p, d, n).alias("nps_estimate"))
 
 
 def nps_bootstrap_intervals(reviews: DataFrame, min_reviews: int = 100, resamples: int = 200,

@@ -69,10 +69,10 @@ def check_domains(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_if(p.isNotNull() & (F.isnan(p) | (p < -1) | (p > 1))).alias("polarity"),
         F.count_if(q.isNotNull() & (F.isnan(q) | (q < 0) | (q > 1))).alias("subjectivity"),
     )
-    wide = type_rule.select("type", review_rules.select("sentiment").scalar().alias("sentiment"),
-                            review_rules.select("polarity").scalar().alias("polarity"),
-                            review_rules.select("subjectivity").scalar().alias("subjectivity"))
-    return wide.unpivot([], ["type", "sentiment", "polarity", "subjectivity"], "rule", "violations")
+    # Two single-row aggregates, each unpivoted and appended: one pass per table.
+    types = type_rule.unpivot([], ["type"], "rule", "violations")
+    review_long = review_rules.unpivot([], ["sentiment", "polarity", "subjectivity"], "rule", "violations")
+    return types.unionByName(review_long)
 
 
 CHECK_DOMAINS_SQL = """

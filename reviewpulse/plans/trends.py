@@ -208,17 +208,25 @@ def trend_series(reviews: DataFrame, start: str | None = None, end: str | None =
     m = (dated(reviews).withColumn("mi", periods.month_index("review_date"))
          .withColumn("month", periods.month_key("review_date")))
     t = tally(m, ["mi", "month"])
-    def index_of(key: str):
-        return F.lit(int(key[:4]) * 12 + int(key[5:7]) - 1)
-    lo = index_of(start) if start else m.agg(F.min("mi")).scalar()
-    hi = index_of(end) if end else m.agg(F.max("mi")).scalar()
-    kept = t.where((F.col("mi") >= lo) & (F.col("mi") <= hi) & (((F.col("mi") - lo) % step_months) == 0))
+    # Range bounds from the month rows themselves (one row per month, so a
+    # global window is small) - the reviews are read once.
+    everything = Window.partitionBy()
+    lo = F.lit(_month_index_of(start)) if start else F.min("mi").over(everything)
+    hi = F.lit(_month_index_of(end)) if end else F.max("mi").over(everything)
+    kept = (t.withColumn("lo", lo).withColumn("hi", hi)
+            .where((F.col("mi") >= F.col("lo")) & (F.col("mi") <= F.col("hi"))
+                   & (((F.col("mi") - F.col("lo")) % step_months) == 0)))
     return (kept.select("month",
                         periods.short_month_label(periods.month_start_from_key("month")).alias("label"),
                         nps_score().alias("nps_score"), F.col("reviews").alias("volume"))
             .orderBy("month"))
 
 
+def _month_index_of(key: str) -> int:
+    """Month index of a 'yyyy-MM' key, matching ``periods.month_index``."""
+    return int(key[:4]) * 12 + int(key[5:7]) - 1
+
+
 TREND_SERIES_SQL = with_ctes(RATED_CTE) + f"""
 , m AS (SELECT year(review_date) * 12 + month(review_date) - 1 AS mi, derived_rating
         FROM rated WHERE review_date IS NOT NULL)

@@ -27,14 +27,20 @@ def _text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def read_text_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = False) -> DataFrame:
+# Marker for NULL in exported files, so an empty text and a missing one stay
+# apart (uploads from users use the default: an empty field is NULL).
+EXPORT_NULL = "\\N"
+
+
+def read_text_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = False,
+                  null_value: str = "") -> DataFrame:
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-            .schema(_text_schema(names)).csv(path))
+            .option("nullValue", null_value).schema(_text_schema(names)).csv(path))
 
 
-def load_apps_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def load_apps_csv(spark: SparkSession, path: str, multi_line: bool = False, null_value: str = "") -> DataFrame:
     """Catalog rows from CSV files, typed to the catalog schema."""
-    raw = read_text_csv(spark, path, schema.CATALOG_COLUMNS, multi_line)
+    raw = read_text_csv(spark, path, schema.CATALOG_COLUMNS, multi_line, null_value)
     typed = []
     for f in schema.APP_CATALOG.fields:
         c = F.col(f.name)
@@ -46,9 +52,9 @@ def load_apps_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     return raw.select(*typed)
 
 
-def load_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def load_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True, null_value: str = "") -> DataFrame:
     """Review rows from CSV files, typed, NaN or junk polarity as NULL, with stars."""
-    raw = read_text_csv(spark, path, REVIEW_CSV_COLUMNS, multi_line)
+    raw = read_text_csv(spark, path, REVIEW_CSV_COLUMNS, multi_line, null_value)
     polarity = scoring.clean_polarity(F.trim("sentiment_polarity").try_cast("double"))
     typed = raw.select(
         F.col("review_id").try_cast("long").alias("review_id"), "app_name", "translated_review", "sentiment",
@@ -59,9 +65,10 @@ def load_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
         .select(*schema.STORED_REVIEW_COLUMNS)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, null_value: str = EXPORT_NULL) -> None:
     """Write CSV files with a header and doubled-quote escaping into a new folder."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**CSV_OPTIONS).option("nullValue", null_value).option("emptyValue", '""') \
+        .mode("errorifexists").csv(path)
 
 
 def review_csv_round_trip(spark: SparkSession, stored: DataFrame, folder: str) -> DataFrame:
@@ -70,4 +77,4 @@ def review_csv_round_trip(spark: SparkSession, stored: DataFrame, folder: str) -
                           else F.when(F.col(c).isNotNull(), F.format_string("%.17g", c)).alias(c)
                           for c in REVIEW_CSV_COLUMNS])
     write_csv(out, folder)
-    return load_reviews_csv(spark, folder, multi_line=True)
+    return load_reviews_csv(spark, folder, multi_line=True, null_value=EXPORT_NULL)

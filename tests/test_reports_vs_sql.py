@@ -72,6 +72,9 @@ REPORTS = {
     "import_file_audit": imports.IMPORT_FILE_AUDIT_SQL,
     "heavy_hitter_apps": estimates.HEAVY_HITTER_APPS_SQL,
     "promoter_to_detractor_shift": exploration.PROMOTER_TO_DETRACTOR_SHIFT_SQL,
+    "category_share_of_voice": segments.CATEGORY_SHARE_OF_VOICE_SQL,
+    "app_nps_anomalies": trends.APP_NPS_ANOMALIES_SQL,
+    "release_note_nps": releases.RELEASE_NOTE_NPS_SQL,
 }
 
 # Jobs that write stored tables or run streams; their result is still fixed.
@@ -110,3 +113,11 @@ def test_report_matches_sql(spark, cons, name, where):
 def test_stored_job_matches_sql(spark, cons, name):
     source, con = cons["odd"]
     assert_same(getattr(jobs, name)(spark, source), con, STORED[name])
+
+
+def test_anomalies_match_sql_at_lower_limit(spark, sf_mid):
+    """The anomaly rule fires rarely at 3 standard errors; compare at 2 as well."""
+    from reviewpulse.operators.dedup import rated_reviews
+    from reviewpulse.sources import tables
+    got = trends.app_nps_anomalies(rated_reviews(tables.read_reviews(spark, sf_mid)), z_limit=2.0)
+    assert_same(got, duck(sf_mid), trends.APP_NPS_ANOMALIES_SQL.replace("abs(z) > 3", "abs(z) > 2"))
