@@ -81,31 +81,36 @@ SELECT 'reviews', CAST(count(DISTINCT review_id) AS BIGINT) FROM app_reviews
 """
 
 
-def merge_reviews(current: DataFrame, incoming_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_reviews(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     """Merge newly arrived review rows into stored reviews.
 
-    ``current`` holds stored rows with ``loaded_at``; the latest incoming
-    version of each id replaces the stored one (its stars are recomputed),
-    new ids are inserted and all other rows are kept as they are.  Returns
-    the merged rows and a one-row summary of inserts, updates and unchanged.
+    ``current`` holds stored rows with ``loaded_at`` (ideally a table
+    bucketed by review_id, so only the incoming side is shuffled).  The
+    latest incoming version of each id replaces the stored one when it is
+    newer (its stars are recomputed), new ids are inserted and all other
+    rows are kept as they are.  Each merged row carries ``merge_action``:
+    'inserted', 'updated' or 'unchanged'.
     """
     incoming = latest_reviews(incoming_raw)
     incoming = (incoming.withColumn("sentiment_polarity", scoring.clean_polarity("sentiment_polarity"))
                 .withColumn("derived_rating", scoring.derive_rating("sentiment_polarity")))
     cols = schema.STORED_REVIEW_COLUMNS + ["loaded_at"]
-    cur = current.select(*cols).withColumn("_side", F.lit(1))
-    inc = incoming.select(*cols).withColumn("_side", F.lit(2))
-    both = cur.unionByName(inc)
-    # Per id keep the newest row; remember which sides the id was seen on.
-    merged = (both.groupBy("review_id")
-              .agg(F.max_by(F.struct(*[c for c in cols if c != "review_id"]), F.col("loaded_at")).alias("row"),
-                   F.bit_or("_side").alias("sides")))
-    rows = merged.select("review_id", "row.*", "sides")
-    summary = rows.agg(F.count_if(F.col("sides") == 2).alias("inserted"),
-                       F.count_if(F.col("sides") == 3).alias("updated"),
-                       F.count_if(F.col("sides") == 1).alias("unchanged"),
-                       F.count(F.lit(1)).alias("total"))
-    return rows.drop("sides"), summary
+    cur = current.select(*cols).alias("c")
+    inc = incoming.select(*cols).alias("i")
+    j = cur.join(inc, F.col("c.review_id") == F.col("i.review_id"), "full_outer")
+    has_c, has_i = F.col("c.review_id").isNotNull(), F.col("i.review_id").isNotNull()
+    take_new = has_i & (~has_c | (F.col("i.loaded_at") > F.col("c.loaded_at")))
+    action = (F.when(has_i & ~has_c, F.lit("inserted")).when(has_i & has_c, F.lit("updated"))
+              .otherwise(F.lit("unchanged")))
+    return j.select(*[F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols],
+                    action.alias("merge_action"))
+
+
+def merge_summary(merged: DataFrame) -> DataFrame:
+    """One row: inserted, updated, unchanged and total review ids of a merge."""
+    a = F.col("merge_action")
+    return merged.agg(F.count_if(a == "inserted").alias("inserted"), F.count_if(a == "updated").alias("updated"),
+                      F.count_if(a == "unchanged").alias("unchanged"), F.count(F.lit(1)).alias("total"))
 
 
 def utc_timestamp(text: str):
@@ -117,25 +122,27 @@ def utc_timestamp(text: str):
     return F.timestamp_micros(F.lit(micros))
 
 
-def review_batch_merge(store: ReviewStore, raw_reviews: DataFrame, cutoff: str = "2019-01-01 00:00:00") -> DataFrame:
+def review_batch_merge(store: ReviewStore, raw_reviews: DataFrame, cutoff: str = "2019-01-01 00:00:00",
+                       buckets: int | None = None) -> DataFrame:
     """Merge rows loaded at or after ``cutoff`` (UTC) into a store of earlier arrivals.
 
     The store is first built from the rows loaded before the cutoff, then the
     later rows are merged in; the summary counts inserted, updated and
-    unchanged review ids.
+    unchanged review ids.  The store is bucketed by review_id (``buckets``,
+    by default the session's shuffle partitions), so each merge shuffles only
+    the arriving rows.
     """
+    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     cutoff_ts = utc_timestamp(cutoff)
     before = raw_reviews.where(F.col("loaded_at") < cutoff_ts)
     after = raw_reviews.where(F.col("loaded_at") >= cutoff_ts)
     initial = latest_reviews(before)
     initial = (initial.withColumn("sentiment_polarity", scoring.clean_polarity("sentiment_polarity"))
                .withColumn("derived_rating", scoring.derive_rating("sentiment_polarity")))
-    path = store.write_files(initial.select(*schema.STORED_REVIEW_COLUMNS, "loaded_at"), "merge_reviews")
-    current = store.publish("merge_reviews", path)
-    merged, summary = merge_reviews(current, after)
-    summary_path = store.write_files(summary, "merge_summary")
-    store.publish("merge_reviews", store.write_files(merged, "merge_reviews"))
-    return store.spark.read.parquet(summary_path)
+    current = store.write_bucketed(initial.select(*schema.STORED_REVIEW_COLUMNS, "loaded_at"),
+                                   "merge_reviews", "review_id", buckets)
+    merged = store.write_bucketed(merge_reviews(current, after), "merge_reviews", "review_id", buckets)
+    return merge_summary(merged)
 
 
 REVIEW_BATCH_MERGE_SQL = """

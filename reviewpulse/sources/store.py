@@ -104,6 +104,20 @@ class ReviewStore:
         path = self.write_files(self.catalog_layout(apps), "apps")
         return self.publish("apps", path)
 
+    def write_bucketed(self, df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+        """Write a new version bucketed and sorted by ``key`` and publish it.
+
+        Joins on ``key`` against a bucketed table shuffle only the other side.
+        The version is registered under a temporary name first and renamed
+        over the old table only after the write succeeded.
+        """
+        staged = f"{table}__{new_version().replace('-', '_')}"
+        (df.write.format("parquet").mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+         .option("path", self.location(table)).saveAsTable(self.name(staged)))
+        self.drop(table)
+        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
+        return self.table(table)
+
     def append_reviews(self, reviews: DataFrame) -> None:
         """Add rows to the published review table (creating it if absent)."""
         if not self.exists("reviews"):
