@@ -447,3 +447,212 @@ def app_nps_anomalies(spark, source_dir):
 
 def release_note_nps(spark, source_dir):
     return releases.release_note_nps(_reviews(spark, source_dir), tables.read_releases(spark, source_dir))
+
+
+# Building blocks, each run on its own over whole tables --------------------------------------
+
+def _blocks():
+    from reviewpulse.plans import blocks
+    return blocks
+
+
+def load_apps_csv(spark, source_dir):
+    """The catalog source exported as CSV into the store folder and loaded back."""
+    from reviewpulse.sources import csv_io
+    from reviewpulse.sources.store import new_version
+    folder = f"{_store(spark).root}/exports/catalog_csv/{new_version()}"
+    return csv_io.catalog_csv_round_trip(spark, tables.read_catalog(spark, source_dir), folder)
+
+
+def load_reviews_csv(spark, source_dir):
+    """Every review row as loaded, exported as CSV and loaded back with its stars."""
+    from reviewpulse.sources import csv_io
+    from reviewpulse.sources.store import new_version
+    folder = f"{_store(spark).root}/exports/review_rows_csv/{new_version()}"
+    rows = tables.read_reviews(spark, source_dir).select(*csv_io.REVIEW_CSV_COLUMNS)
+    return csv_io.review_csv_round_trip(spark, rows, folder)
+
+
+def stage_raw_reviews(spark, source_dir):
+    return _blocks().stage_raw_reviews(tables.read_import_rows(spark, source_dir),
+                                       tables.read_reviews(spark, source_dir))
+
+
+def layout_tables(spark, source_dir):
+    """Rebuild the store in its lookup layout; rows per month partition."""
+    store = _store(spark)
+    review_store_rebuild(spark, source_dir)
+    return _blocks().partition_rows(store.table("reviews"))
+
+
+def scan_table(spark, source_dir):
+    """Load the catalog into the store and read it back by name under an alias."""
+    store = _store(spark)
+    catalog_load(spark, source_dir)
+    return _blocks().scan_table(spark, store, "apps", alias="a")
+
+
+def derive_rating(spark, source_dir):
+    return _blocks().derive_rating(_reviews(spark, source_dir))
+
+
+def sentiment_bucket(spark, source_dir):
+    return _blocks().sentiment_bucket(_reviews(spark, source_dir))
+
+
+def bucket_score(spark, source_dir):
+    return _blocks().bucket_score(_reviews(spark, source_dir))
+
+
+def filter_rated(spark, source_dir):
+    return _blocks().filter_rated(_reviews(spark, source_dir))
+
+
+def filter_dated(spark, source_dir):
+    return _blocks().filter_dated(_reviews(spark, source_dir))
+
+
+def filter_categorized(spark, source_dir):
+    return _blocks().filter_categorized(_apps(spark, source_dir))
+
+
+def filter_app_type(spark, source_dir):
+    return _blocks().filter_app_type(_apps(spark, source_dir))
+
+
+def nps_tier(spark, source_dir):
+    return _blocks().nps_tier(_reviews(spark, source_dir))
+
+
+def trend_label(spark, source_dir):
+    return _blocks().trend_label(_reviews(spark, source_dir))
+
+
+def performance_label(spark, source_dir):
+    return _blocks().performance_label(_reviews(spark, source_dir))
+
+
+def project_columns(spark, source_dir):
+    return _blocks().project_columns(_reviews(spark, source_dir))
+
+
+def chain_steps(spark, source_dir):
+    return _blocks().chain_steps(_reviews(spark, source_dir))
+
+
+def join_apps_inner(spark, source_dir):
+    return _blocks().join_apps_inner(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def join_apps_left(spark, source_dir):
+    return _blocks().join_apps_left(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def scalar_subqueries(spark, source_dir):
+    return _blocks().scalar_subqueries(tables.read_reviews(spark, source_dir), tables.read_catalog(spark, source_dir),
+                                       tables.read_import_rows(spark, source_dir),
+                                       tables.read_releases(spark, source_dir))
+
+
+def count_reviews(spark, source_dir):
+    return _blocks().count_reviews(tables.read_reviews(spark, source_dir))
+
+
+def bucket_counts(spark, source_dir):
+    return _blocks().bucket_counts(_reviews(spark, source_dir))
+
+
+def bucket_shares(spark, source_dir):
+    return _blocks().bucket_shares(_reviews(spark, source_dir))
+
+
+def nps_by(spark, source_dir):
+    return _blocks().nps_by(_reviews(spark, source_dir))
+
+
+def mean_scores(spark, source_dir):
+    return _blocks().mean_scores(_reviews(spark, source_dir))
+
+
+def count_distinct(spark, source_dir):
+    return _blocks().count_distinct(_reviews(spark, source_dir))
+
+
+def date_bounds(spark, source_dir):
+    return _blocks().date_bounds(_reviews(spark, source_dir))
+
+
+def group_by_keys(spark, source_dir):
+    return _blocks().group_by_keys(_reviews(spark, source_dir))
+
+
+def min_volume(spark, source_dir):
+    return _blocks().min_volume(_reviews(spark, source_dir))
+
+
+def mean_of_group_scores(spark, source_dir):
+    return _blocks().mean_of_group_scores(_reviews(spark, source_dir))
+
+
+def lag_score(spark, source_dir):
+    return _blocks().lag_score(_reviews(spark, source_dir))
+
+
+def score_delta(spark, source_dir):
+    return _blocks().score_delta(_reviews(spark, source_dir))
+
+
+def rank_best(spark, source_dir):
+    return _blocks().rank_best(_reviews(spark, source_dir))
+
+
+def rank_worst(spark, source_dir):
+    return _blocks().rank_worst(_reviews(spark, source_dir))
+
+
+def sort_by_key(spark, source_dir):
+    return _blocks().sort_by_key(_reviews(spark, source_dir))
+
+
+def sort_by_keys(spark, source_dir):
+    return _blocks().sort_by_keys(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def top_k(spark, source_dir):
+    return _blocks().top_k(_reviews(spark, source_dir))
+
+
+def bottom_k(spark, source_dir):
+    return _blocks().bottom_k(_reviews(spark, source_dir))
+
+
+def union_all(spark, source_dir):
+    return _blocks().union_all(tables.read_catalog(spark, source_dir), tables.read_reviews(spark, source_dir))
+
+
+def month_key(spark, source_dir):
+    return _blocks().month_key(_reviews(spark, source_dir))
+
+
+def date_parts(spark, source_dir):
+    return _blocks().date_parts(_reviews(spark, source_dir))
+
+
+def quarter_key(spark, source_dir):
+    return _blocks().quarter_key(_reviews(spark, source_dir))
+
+
+def truncate_date(spark, source_dir):
+    return _blocks().truncate_date(_reviews(spark, source_dir))
+
+
+def round_score(spark, source_dir):
+    return _blocks().round_score(_reviews(spark, source_dir))
+
+
+def format_percent(spark, source_dir):
+    return _blocks().format_percent(_reviews(spark, source_dir))
+
+
+def percent_of(spark, source_dir):
+    return _blocks().percent_of(_reviews(spark, source_dir))

@@ -78,3 +78,12 @@ def review_csv_round_trip(spark: SparkSession, stored: DataFrame, folder: str) -
                           for c in REVIEW_CSV_COLUMNS])
     write_csv(out, folder)
     return load_reviews_csv(spark, folder, multi_line=True, null_value=EXPORT_NULL)
+
+
+def catalog_csv_round_trip(spark: SparkSession, catalog: DataFrame, folder: str) -> DataFrame:
+    """Export catalog rows as CSV and load them back with ``load_apps_csv``."""
+    out = catalog.select(*[F.col(f.name).cast("string").alias(f.name) if not isinstance(f.dataType, T.DoubleType)
+                           else F.when(F.col(f.name).isNotNull(), F.format_string("%.17g", f.name)).alias(f.name)
+                           for f in schema.APP_CATALOG.fields])
+    write_csv(out, folder)
+    return load_apps_csv(spark, folder, multi_line=True, null_value=EXPORT_NULL)
