@@ -656,3 +656,8 @@ def format_percent(spark, source_dir):
 
 def percent_of(spark, source_dir):
     return _blocks().percent_of(_reviews(spark, source_dir))
+
+
+def new_vs_longterm_users_nps(spark, source_dir):
+    from reviewpulse.plans import exploration
+    return exploration.new_vs_longterm_users_nps(_reviews(spark, source_dir))
