@@ -121,17 +121,28 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(maxIter=50, regParam=0.01)])
-    train = labelled.where(F.col("qi") % 5 != 0)
-    test = labelled.where(F.col("qi") % 5 == 0)
+    latest = feats.where("is_latest")
+    quarter = F.concat((F.floor(F.col("qi") / 4)).cast("string"), F.lit("-Q"),
+                       (F.col("qi") % 4 + 1).cast("string")).alias("quarter")
+    # Out-of-time holdout: the latest fifth of labelled quarters is scored
+    # by a model trained on the quarters before it.
+    cutoff = labelled.agg(F.percentile_approx("qi", 0.8)).scalar()
+    train = labelled.where(F.col("qi") < cutoff) if cutoff is not None else labelled.limit(0)
+    test = labelled.where(F.col("qi") >= cutoff) if cutoff is not None else labelled.limit(0)
+    if train.isEmpty():
+        # Too little history to learn from: the latest quarters, unscored.
+        return latest.select("app_name", quarter, F.col("nps").alias("nps_score"),
+                             F.lit(None).cast("double").alias("drop_probability"),
+                             F.lit(None).cast("boolean").alias("predicted_drop"),
+                             F.lit(None).cast("double").alias("holdout_auc"))
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator().evaluate(model.transform(test))
-    latest = model.transform(feats.where("is_latest"))
+    auc = None
+    if not test.isEmpty() and test.select("label").distinct().count() == 2:
+        auc = round(BinaryClassificationEvaluator().evaluate(model.transform(test)), 4)
     p = vector_to_array("probability")[1]
-    return latest.select(
-        "app_name", F.concat((F.floor(F.col("qi") / 4)).cast("string"), F.lit("-Q"),
-                             (F.col("qi") % 4 + 1).cast("string")).alias("quarter"),
-        F.col("nps").alias("nps_score"), F.round(p, 4).alias("drop_probability"),
-        (p >= 0.5).alias("predicted_drop"), F.lit(round(auc, 4)).alias("holdout_auc"))
+    return model.transform(latest).select(
+        "app_name", quarter, F.col("nps").alias("nps_score"), F.round(p, 4).alias("drop_probability"),
+        (p >= 0.5).alias("predicted_drop"), F.lit(auc).cast("double").alias("holdout_auc"))
 
 
 _STARS_SQL = ("CASE WHEN sentiment_polarity IS NULL OR (lower(CAST(sentiment_polarity AS VARCHAR)) LIKE '%nan') THEN 1 "
