@@ -192,6 +192,11 @@ def genre_nps(spark, source_dir):
     return segments.genre_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def subjectivity_band_nps(spark, source_dir):
+    """NPS per band of review subjectivity (objective, mixed, subjective, unscored)."""
+    return scorecard.subjectivity_band_nps(_reviews(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -8,7 +8,7 @@ from reviewpulse.functions import numbers, scoring
 from reviewpulse.operators.tally import (avg_polarity, nps_score, pct, tally,
                                          with_min_volume)
 from reviewpulse.plans.sql_common import (AVG_POLARITY, D, N, NPS, P, PAS,
-                                          RATED_CTE, share, with_ctes)
+                                          RATED_CTE, is_nan, share, with_ctes)
 
 
 def bucketed_reviews(reviews: DataFrame) -> DataFrame:
@@ -246,3 +246,47 @@ POLARITY_HISTOGRAM_SQL = with_ctes(RATED_CTE) + """
 SELECT bin, round(-1 + bin / 10e0, 10) AS bin_low, CAST(count(*) AS BIGINT) AS reviews
 FROM b GROUP BY bin
 """
+
+
+# Subjectivity bands, lowest first: [0, 0.4) objective, [0.4, 0.6) mixed,
+# [0.6, 1] subjective; NULL, NaN or out-of-range scores are unscored.
+SUBJECTIVITY_BANDS = ("Objective", "Mixed", "Subjective", "Unscored")
+
+
+def subjectivity_band(col: str = "sentiment_subjectivity"):
+    s = F.col(col)
+    return (F.when(s.isNull() | F.isnan(s) | (s < 0) | (s > 1), F.lit("Unscored"))
+            .when(s < 0.4, F.lit("Objective"))
+            .when(s < 0.6, F.lit("Mixed"))
+            .otherwise(F.lit("Subjective")))
+
+
+def subjectivity_band_nps(reviews: DataFrame) -> DataFrame:
+    """NPS per band of how opinionated a review is (its subjectivity score).
+
+    Shows whether the score is carried by opinion-heavy reviews or by
+    factual ones.  One partial-aggregated tally per band, in band order.
+    """
+    order = F.array_position(F.array(*[F.lit(b) for b in SUBJECTIVITY_BANDS]), F.col("subjectivity_band"))
+    t = tally(reviews.withColumn("subjectivity_band", subjectivity_band()), ["subjectivity_band"])
+    return (t.select("subjectivity_band", F.col("reviews").alias("total_reviews"),
+                     pct("promoters").alias("pct_promoters"), pct("detractors").alias("pct_detractors"),
+                     nps_score().alias("nps_score"), avg_polarity().alias("avg_polarity"))
+            .orderBy(order))
+
+
+SUBJECTIVITY_BAND_NPS_SQL = with_ctes(RATED_CTE) + f"""
+, b AS (
+    SELECT *, CASE WHEN sentiment_subjectivity IS NULL OR {is_nan("sentiment_subjectivity")}
+                        OR sentiment_subjectivity < 0 OR sentiment_subjectivity > 1 THEN 'Unscored'
+                   WHEN sentiment_subjectivity < 0.4 THEN 'Objective'
+                   WHEN sentiment_subjectivity < 0.6 THEN 'Mixed'
+                   ELSE 'Subjective' END AS subjectivity_band
+    FROM rated
+)
+SELECT subjectivity_band, {N} AS total_reviews, {share("derived_rating = 5")} AS pct_promoters,
+       {share("derived_rating IN (1, 2)")} AS pct_detractors, {NPS} AS nps_score,
+       {AVG_POLARITY} AS avg_polarity
+FROM b GROUP BY subjectivity_band
+ORDER BY list_position(['Objective', 'Mixed', 'Subjective', 'Unscored'], subjectivity_band)
+"""
