@@ -60,3 +60,7 @@ def utc_date(ts="loaded_at") -> Column:
 def short_month_label(date) -> Column:
     """Chart label such as 'Jan 16'."""
     return F.date_format(_col(date), "MMM yy")
+
+
+# Short English day names, Monday first (ISO day numbers 1 to 7).
+WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")

@@ -102,6 +102,11 @@ def trend_series(spark, source_dir):
     return trends.trend_series(_reviews(spark, source_dir))
 
 
+def weekday_nps(spark, source_dir):
+    """NPS per day of the week the review was written."""
+    return trends.weekday_nps(_reviews(spark, source_dir))
+
+
 def daily_review_volume(spark, source_dir):
     return trends.daily_review_volume(_reviews(spark, source_dir))
 

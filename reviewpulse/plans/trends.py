@@ -14,7 +14,7 @@ from reviewpulse.functions import numbers, periods, scoring
 from reviewpulse.operators.tally import (TALLY_COLUMNS, avg_polarity, nps_score,
                                          rollup, tally, with_min_volume)
 from reviewpulse.plans.sql_common import (AVG_POLARITY, D, N, NPS, P, PAS,
-                                          RATED_CTE, with_ctes)
+                                          RATED_CTE, share, with_ctes)
 
 _MONTH_CTE = """
 m AS (
@@ -262,6 +262,33 @@ FROM rated WHERE review_date IS NOT NULL GROUP BY review_date ORDER BY review_da
 """
 
 
+def weekday_nps(reviews: DataFrame) -> DataFrame:
+    """NPS per day of the week a review was written, Monday (1) to Sunday (7).
+
+    Dated reviews only; seven partial-aggregated groups, so the shuffle
+    carries seven rows per map task.
+    """
+    d = dated(reviews).withColumn("weekday_index", (F.weekday("review_date") + 1).cast("int"))
+    t = tally(d, ["weekday_index"])
+    return (t.select("weekday_index",
+                     F.element_at(F.array(*[F.lit(n) for n in periods.WEEKDAY_NAMES]),
+                                  F.col("weekday_index")).alias("weekday"),
+                     F.col("reviews").alias("total_reviews"),
+                     numbers.share("promoters", "reviews").alias("pct_promoters"),
+                     numbers.share("detractors", "reviews").alias("pct_detractors"),
+                     nps_score().alias("nps_score"), avg_polarity().alias("avg_polarity"))
+            .orderBy("weekday_index"))
+
+
+WEEKDAY_NPS_SQL = with_ctes(RATED_CTE) + f"""
+SELECT CAST(isodow(review_date) AS INTEGER) AS weekday_index, strftime(review_date, '%a') AS weekday,
+       {N} AS total_reviews, {share("derived_rating = 5")} AS pct_promoters,
+       {share("derived_rating IN (1, 2)")} AS pct_detractors, {NPS} AS nps_score,
+       {AVG_POLARITY} AS avg_polarity
+FROM rated WHERE review_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1
+"""
+
+
 def app_monthly_nps(reviews: DataFrame) -> DataFrame:
     """NPS, volume and mean polarity per app and month (NULL name is one app)."""
     t = tally(dated(reviews).withColumn("month", periods.month_key("review_date")), ["app_name", "month"])

@@ -56,6 +56,7 @@ REPORTS = {
     "genre_nps": segments.GENRE_NPS_SQL,
     "content_rating_nps": segments.CONTENT_RATING_NPS_SQL,
     "subjectivity_band_nps": scorecard.SUBJECTIVITY_BAND_NPS_SQL,
+    "weekday_nps": trends.WEEKDAY_NPS_SQL,
     "install_band_nps": segments.INSTALL_BAND_NPS_SQL,
     "keyword_nps": keywords.KEYWORD_NPS_SQL,
     "dataset_snapshot": overview.DATASET_SNAPSHOT_SQL,
