@@ -202,6 +202,11 @@ def subjectivity_band_nps(spark, source_dir):
     return scorecard.subjectivity_band_nps(_reviews(spark, source_dir))
 
 
+def category_nps_significance(spark, source_dir):
+    """Each category's NPS gap to the all-category NPS, with its z-score."""
+    return segments.category_nps_significance(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -159,6 +159,62 @@ GROUP BY a.category HAVING count(*) >= 200 ORDER BY nps_score DESC
 """
 
 
+def nps_standard_error(promoters, detractors, total) -> F.Column:
+    """Standard error of an NPS in points: 100 * sqrt((p + d - (p - d)^2) / n)."""
+    p, d, n = (F.col(c).cast("double") for c in (promoters, detractors, total))
+    net = (p - d) / n
+    return F.lit(100.0) * F.sqrt(((p + d) / n - net * net) / n)
+
+
+def category_nps_significance(reviews: DataFrame, apps: DataFrame, min_reviews: int = 200,
+                              z_crit: float = 1.96) -> DataFrame:
+    """How far each named category's NPS sits from the all-category NPS, in standard errors.
+
+    The baseline pools every review of a listed app with a named category;
+    categories below the floor still count towards it.  ``z_score`` is the
+    gap over the category's own standard error; ``significant`` marks
+    ``|z| >= z_crit``.  Tallies go app -> category before any window, so the
+    baseline window runs over one row per category.
+    """
+    j = app_tally_with_listing(reviews, apps, "inner").where(F.col("category").isNotNull())
+    c = rollup(j, ["category"])
+    everything = Window.partitionBy()
+    c = (c.withColumn("_p", F.sum("promoters").over(everything))
+         .withColumn("_d", F.sum("detractors").over(everything))
+         .withColumn("_n", F.sum("reviews").over(everything)))
+    c = with_min_volume(c, min_reviews)
+    gap = (numbers.percent_of(F.col("promoters") - F.col("detractors"), "reviews")
+           - numbers.percent_of(F.col("_p") - F.col("_d"), "_n"))
+    se = nps_standard_error("promoters", "detractors", "reviews")
+    z = F.when(se > 0, gap / se)
+    return (c.select("category", F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"),
+                     numbers.nps("_p", "_d", "_n").alias("overall_nps"),
+                     F.round(gap, 1).alias("nps_gap"), F.round(se, 2).alias("std_error"),
+                     F.round(z, 2).alias("z_score"), (F.abs(z) >= z_crit).alias("significant"))
+            .orderBy(F.desc_nulls_last("z_score"), "category"))
+
+
+CATEGORY_NPS_SIGNIFICANCE_SQL = with_ctes(RATED_CTE, APPS_CTE) + f"""
+, c AS (
+    SELECT a.category, count(*) AS n, count_if(derived_rating = 5) AS p,
+           count_if(derived_rating IN (1, 2)) AS d
+    FROM rated r JOIN apps a ON r.app_name = a.app_name
+    WHERE a.category IS NOT NULL GROUP BY a.category
+), o AS (SELECT sum(n) AS n_all, sum(p) AS p_all, sum(d) AS d_all FROM c),
+s AS (
+    SELECT c.*, o.*, 100e0 * (p - d) / n - 100e0 * (p_all - d_all) / n_all AS gap,
+           100e0 * sqrt(((p + d) * 1e0 / n - ((p - d) * 1e0 / n) * ((p - d) * 1e0 / n)) / n) AS se
+    FROM c, o WHERE n >= 200
+)
+SELECT category, CAST(n AS BIGINT) AS total_reviews, round(100e0 * (p - d) / n, 1) + 0e0 AS nps_score,
+       round(100e0 * (p_all - d_all) / n_all, 1) + 0e0 AS overall_nps, round(gap, 1) + 0e0 AS nps_gap,
+       round(se, 2) + 0e0 AS std_error,
+       CASE WHEN se > 0 THEN round(gap / se, 2) + 0e0 END AS z_score,
+       CASE WHEN se > 0 THEN abs(gap / se) >= 1.96 END AS significant
+FROM s ORDER BY z_score DESC NULLS LAST, category
+"""
+
+
 def free_vs_paid(reviews: DataFrame, apps: DataFrame, types: tuple = ("Free", "Paid")) -> DataFrame:
     """NPS of reviews of free apps against paid apps (exact, case-sensitive types)."""
     j = app_tally_with_listing(reviews, apps, "inner").where(F.col("type").isin(*types))
