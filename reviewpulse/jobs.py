@@ -107,6 +107,11 @@ def weekday_nps(spark, source_dir):
     return trends.weekday_nps(_reviews(spark, source_dir))
 
 
+def app_decline_streaks(spark, source_dir):
+    """Each app's longest run of months with a falling NPS."""
+    return trends.app_decline_streaks(_reviews(spark, source_dir))
+
+
 def daily_review_volume(spark, source_dir):
     return trends.daily_review_volume(_reviews(spark, source_dir))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.functions import numbers, periods, scoring
+from reviewpulse.operators.dedup import keep_first
 from reviewpulse.operators.tally import (TALLY_COLUMNS, avg_polarity, nps_score,
                                          rollup, tally, with_min_volume)
 from reviewpulse.plans.sql_common import (AVG_POLARITY, D, N, NPS, P, PAS,
@@ -334,6 +335,57 @@ FROM t a LEFT JOIN t b ON a.app_name IS NOT DISTINCT FROM b.app_name AND b.qi =
 """
 
 
+def app_decline_streaks(reviews: DataFrame, min_reviews: int = 20, min_streak: int = 2) -> DataFrame:
+    """Each app's longest run of months in which NPS fell below the month before.
+
+    Only months with at least ``min_reviews`` reviews of the app count, and
+    a run follows those months in order (months below the floor are
+    skipped, not breaks).  Runs are found as islands: a running count of
+    non-falling months labels each run, so every window is partitioned by
+    app over its month rows.  Among equally long runs the latest is kept;
+    apps whose longest run is shorter than ``min_streak`` are left out.
+    """
+    m = (dated(reviews).where(F.col("app_name").isNotNull())
+         .withColumn("mi", periods.month_index("review_date"))
+         .withColumn("month", periods.month_key("review_date")))
+    t = with_min_volume(tally(m, ["app_name", "mi", "month"]), min_reviews).withColumn("nps_score", nps_score())
+    w = Window.partitionBy("app_name").orderBy("mi")
+    t = (t.withColumn("prev_nps", F.lag("nps_score").over(w))
+         .withColumn("declined", F.coalesce(F.col("nps_score") < F.col("prev_nps"), F.lit(False)))
+         .withColumn("run", F.sum((~F.col("declined")).cast("int")).over(w)))
+    runs = (t.where("declined").groupBy("app_name", "run")
+            .agg(F.count(F.lit(1)).alias("streak_months"), F.max("mi").alias("end_mi"),
+                 F.min_by("month", "mi").alias("first_month"), F.max_by("month", "mi").alias("last_month"),
+                 F.min_by("prev_nps", "mi").alias("nps_before"), F.max_by("nps_score", "mi").alias("nps_after")))
+    longest = keep_first(runs, ["app_name"], [F.desc("streak_months"), F.desc("end_mi")])
+    return (longest.where(F.col("streak_months") >= min_streak)
+            .select("app_name", "streak_months", "first_month", "last_month", "nps_before", "nps_after",
+                    F.round(F.col("nps_after") - F.col("nps_before"), 1).alias("nps_change")))
+
+
+APP_DECLINE_STREAKS_SQL = with_ctes(RATED_CTE) + f"""
+, m AS (
+    SELECT app_name, year(review_date) * 12 + month(review_date) - 1 AS mi,
+           strftime(review_date, '%Y-%m') AS month, derived_rating
+    FROM rated WHERE review_date IS NOT NULL AND app_name IS NOT NULL
+)
+, t AS (SELECT app_name, mi, month, {NPS} AS nps_score FROM m GROUP BY ALL HAVING count(*) >= 20)
+, l AS (SELECT *, lag(nps_score) OVER (PARTITION BY app_name ORDER BY mi) AS prev_nps FROM t)
+, f AS (SELECT *, coalesce(nps_score < prev_nps, false) AS declined FROM l)
+, g AS (SELECT *, sum(CASE WHEN declined THEN 0 ELSE 1 END) OVER (PARTITION BY app_name ORDER BY mi) AS run FROM f)
+, s AS (
+    SELECT app_name, run, count(*) AS streak_months, max(mi) AS end_mi,
+           arg_min(month, mi) AS first_month, arg_max(month, mi) AS last_month,
+           arg_min(prev_nps, mi) AS nps_before, arg_max(nps_score, mi) AS nps_after
+    FROM g WHERE declined GROUP BY app_name, run
+)
+, b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY streak_months DESC, end_mi DESC) = 1)
+SELECT app_name, CAST(streak_months AS BIGINT) AS streak_months, first_month, last_month, nps_before, nps_after,
+       round(nps_after - nps_before, 1) + 0e0 AS nps_change
+FROM b WHERE streak_months >= 2
+"""
+
+
 def approx_distinct_apps_by_month(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per month: exact review count and a HyperLogLog++ count of distinct apps.
 

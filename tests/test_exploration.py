@@ -93,3 +93,24 @@ def test_tenure_groups_match_sql(spark, odd):
     from reviewpulse import jobs
     from tests.oracle import assert_same, duck
     assert_same(jobs.new_vs_longterm_users_nps(spark, odd), duck(odd), exploration.NEW_VS_LONGTERM_USERS_NPS_SQL)
+
+
+def test_decline_streaks_skip_thin_months_and_keep_latest_tie(spark):
+    from tests.rows import bucket_rows
+    from reviewpulse.plans import trends
+
+    # Monthly (promoters, passives, detractors) per app; 20 reviews a month
+    # unless thin.  app_a: NPS 50, 40, 30 (run of 2), thin month, 60, 50, 20
+    # (run of 2, later, so kept); app_b only ever rises.
+    months = {
+        "app_a": [(12, 6, 2), (10, 8, 2), (8, 10, 2), (1, 0, 0), (13, 6, 1), (11, 8, 1), (6, 12, 2)],
+        "app_b": [(4, 8, 8), (6, 8, 6), (8, 8, 4)],
+    }
+    rows, next_id = [], 1
+    for app, counts in months.items():
+        for i, (p, n, d) in enumerate(counts):
+            rows += bucket_rows(app, p, n, d, start_id=next_id, date=dt.date(2020, 1 + i, 10))
+            next_id += p + n + d
+    out = trends.app_decline_streaks(rated_reviews(reviews_df(spark, rows))).collect()
+    assert [(r.app_name, r.streak_months, r.first_month, r.last_month, r.nps_before, r.nps_after)
+            for r in out] == [("app_a", 2, "2020-06", "2020-07", 60.0, 20.0)]
