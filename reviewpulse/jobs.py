@@ -212,6 +212,11 @@ def category_nps_significance(spark, source_dir):
     return segments.category_nps_significance(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def app_nps_percentiles(spark, source_dir):
+    """Each app's NPS percentile among the apps at the volume floor."""
+    return scorecard.app_nps_percentiles(_reviews(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.functions import numbers, scoring
 from reviewpulse.operators.tally import (avg_polarity, nps_score, pct, tally,
@@ -290,3 +290,36 @@ SELECT subjectivity_band, {N} AS total_reviews, {share("derived_rating = 5")} AS
 FROM b GROUP BY subjectivity_band
 ORDER BY list_position(['Objective', 'Mixed', 'Subjective', 'Unscored'], subjectivity_band)
 """
+
+
+def app_nps_percentiles(reviews: DataFrame, min_reviews: int = 50) -> DataFrame:
+    """Each app at the floor with the percentile of its NPS among those apps.
+
+    ``percentile`` is ``100 * (apps scoring strictly lower) / (apps - 1)``
+    (0 for the lowest, 100 for the highest; 0 when only one app qualifies).
+    NPS is rounded to one decimal, so there are at most 2001 distinct
+    scores: apps are counted per score, the running count is taken over
+    that small histogram and broadcast back - no window ever holds the apps.
+    """
+    scores = app_scores(reviews, min_reviews).select("app_name", F.col("reviews").alias("total_reviews"),
+                                                     nps_score().alias("nps_score"))
+    counts = scores.groupBy(F.col("nps_score").alias("_score")).agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy()
+    hist = counts.select("_score", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_below"),
+                         F.sum("_n").over(every).alias("_apps"))
+    pctl = F.when(F.col("_apps") > 1, F.round(100.0 * F.col("_below") / (F.col("_apps") - 1), 1)).otherwise(0.0)
+    return (scores.join(F.broadcast(hist), F.col("nps_score") == F.col("_score"))
+            .select("app_name", "total_reviews", "nps_score", F.col("_apps").alias("apps_ranked"),
+                    pctl.alias("percentile")))
+
+
+APP_NPS_PERCENTILES_SQL = with_ctes(RATED_CTE) + f"""
+, s AS (SELECT app_name, {N} AS total_reviews, {NPS} AS nps_score FROM rated
+        GROUP BY app_name HAVING count(*) >= 50)
+SELECT app_name, total_reviews, nps_score, CAST(count(*) OVER () AS BIGINT) AS apps_ranked,
+       CASE WHEN count(*) OVER () > 1
+            THEN round(100e0 * (rank() OVER (ORDER BY nps_score) - 1) / (count(*) OVER () - 1), 1) + 0e0
+            ELSE 0e0 END AS percentile
+FROM s
+"""
