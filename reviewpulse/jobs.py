@@ -217,6 +217,11 @@ def app_nps_percentiles(spark, source_dir):
     return scorecard.app_nps_percentiles(_reviews(spark, source_dir))
 
 
+def review_length_band_nps(spark, source_dir):
+    """NPS per band of review text length."""
+    return scorecard.review_length_band_nps(_reviews(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

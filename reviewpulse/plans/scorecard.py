@@ -323,3 +323,37 @@ SELECT app_name, total_reviews, nps_score, CAST(count(*) OVER () AS BIGINT) AS a
             ELSE 0e0 END AS percentile
 FROM s
 """
+
+
+# Review text length bands in characters, shortest first: under 50 short,
+# 50 to 199 medium, 200 or more long; a review without text is its own band.
+LENGTH_BANDS = ("Short", "Medium", "Long", "No text")
+
+
+def review_length_band_nps(reviews: DataFrame) -> DataFrame:
+    """NPS per band of review text length, whole texts counted in characters."""
+    n = F.char_length("translated_review")
+    band = (F.when(n.isNull(), F.lit("No text")).when(n < 50, F.lit("Short"))
+            .when(n < 200, F.lit("Medium")).otherwise(F.lit("Long")))
+    order = F.array_position(F.array(*[F.lit(b) for b in LENGTH_BANDS]), F.col("length_band"))
+    t = tally(reviews.withColumn("length_band", band), ["length_band"])
+    return (t.select("length_band", F.col("reviews").alias("total_reviews"),
+                     pct("promoters").alias("pct_promoters"), pct("detractors").alias("pct_detractors"),
+                     nps_score().alias("nps_score"), avg_polarity().alias("avg_polarity"))
+            .orderBy(order))
+
+
+REVIEW_LENGTH_BAND_NPS_SQL = with_ctes(RATED_CTE) + f"""
+, b AS (
+    SELECT *, CASE WHEN translated_review IS NULL THEN 'No text'
+                   WHEN length(translated_review) < 50 THEN 'Short'
+                   WHEN length(translated_review) < 200 THEN 'Medium'
+                   ELSE 'Long' END AS length_band
+    FROM rated
+)
+SELECT length_band, {N} AS total_reviews, {share("derived_rating = 5")} AS pct_promoters,
+       {share("derived_rating IN (1, 2)")} AS pct_detractors, {NPS} AS nps_score,
+       {AVG_POLARITY} AS avg_polarity
+FROM b GROUP BY length_band
+ORDER BY list_position(['Short', 'Medium', 'Long', 'No text'], length_band)
+"""
