@@ -15,6 +15,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def nps_standard_error(promoters, detractors, total) -> Column:
+    """Standard error of an NPS in points: ``100 * sqrt((p + d - (p - d)^2) / n)``
+    with ``p`` and ``d`` the promoter and detractor fractions."""
+    p, d, n = (_col(c).cast("double") for c in (promoters, detractors, total))
+    net = (p - d) / n
+    return F.lit(100.0) * F.sqrt(((p + d) / n - net * net) / n)
+
+
 def percent_of(part, whole) -> Column:
     """``100 * part / whole`` as a double; NULL when ``whole`` is 0."""
     return F.try_divide(F.lit(100.0) * _col(part), _col(whole))

@@ -222,6 +222,11 @@ def review_length_band_nps(spark, source_dir):
     return scorecard.review_length_band_nps(_reviews(spark, source_dir))
 
 
+def app_nps_confidence(spark, source_dir):
+    """Per app: NPS with a 95% normal-approximation interval."""
+    return scorecard.app_nps_confidence(_reviews(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -357,3 +357,35 @@ SELECT length_band, {N} AS total_reviews, {share("derived_rating = 5")} AS pct_p
 FROM b GROUP BY length_band
 ORDER BY list_position(['Short', 'Medium', 'Long', 'No text'], length_band)
 """
+
+
+def app_nps_confidence(reviews: DataFrame, min_reviews: int = 50, z: float = 1.96) -> DataFrame:
+    """Per app at the floor: NPS with a normal-approximation interval.
+
+    The interval is ``nps +/- z * standard error`` from the app's bucket
+    counts, clipped to [-100, 100] - a closed-form companion to the
+    bootstrap intervals, computed from the same one-row-per-app tally.
+    """
+    t = app_scores(reviews, min_reviews)
+    raw = numbers.percent_of(F.col("promoters") - F.col("detractors"), "reviews")
+    se = numbers.nps_standard_error("promoters", "detractors", "reviews")
+    return t.select("app_name", F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"),
+                    F.round(se, 2).alias("std_error"),
+                    F.round(F.greatest(raw - z * se, F.lit(-100.0)), 1).alias("nps_low"),
+                    F.round(F.least(raw + z * se, F.lit(100.0)), 1).alias("nps_high"))
+
+
+APP_NPS_CONFIDENCE_SQL = with_ctes(RATED_CTE) + f"""
+, t AS (
+    SELECT app_name, count(*) AS n, count_if(derived_rating = 5) AS p, count_if(derived_rating IN (1, 2)) AS d
+    FROM rated GROUP BY app_name HAVING count(*) >= 50
+), s AS (
+    SELECT *, 100e0 * (p - d) / n AS raw,
+           100e0 * sqrt(((p + d) * 1e0 / n - ((p - d) * 1e0 / n) * ((p - d) * 1e0 / n)) / n) AS se
+    FROM t
+)
+SELECT app_name, CAST(n AS BIGINT) AS total_reviews, round(raw, 1) + 0e0 AS nps_score,
+       round(se, 2) + 0e0 AS std_error, round(greatest(raw - 1.96 * se, -100e0), 1) + 0e0 AS nps_low,
+       round(least(raw + 1.96 * se, 100e0), 1) + 0e0 AS nps_high
+FROM s
+"""

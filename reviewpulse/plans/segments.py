@@ -159,13 +159,6 @@ GROUP BY a.category HAVING count(*) >= 200 ORDER BY nps_score DESC
 """
 
 
-def nps_standard_error(promoters, detractors, total) -> F.Column:
-    """Standard error of an NPS in points: 100 * sqrt((p + d - (p - d)^2) / n)."""
-    p, d, n = (F.col(c).cast("double") for c in (promoters, detractors, total))
-    net = (p - d) / n
-    return F.lit(100.0) * F.sqrt(((p + d) / n - net * net) / n)
-
-
 def category_nps_significance(reviews: DataFrame, apps: DataFrame, min_reviews: int = 200,
                               z_crit: float = 1.96) -> DataFrame:
     """How far each named category's NPS sits from the all-category NPS, in standard errors.
@@ -185,7 +178,7 @@ def category_nps_significance(reviews: DataFrame, apps: DataFrame, min_reviews:
     c = with_min_volume(c, min_reviews)
     gap = (numbers.percent_of(F.col("promoters") - F.col("detractors"), "reviews")
            - numbers.percent_of(F.col("_p") - F.col("_d"), "_n"))
-    se = nps_standard_error("promoters", "detractors", "reviews")
+    se = numbers.nps_standard_error("promoters", "detractors", "reviews")
     z = F.when(se > 0, gap / se)
     return (c.select("category", F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"),
                      numbers.nps("_p", "_d", "_n").alias("overall_nps"),
