@@ -227,6 +227,11 @@ def app_nps_confidence(spark, source_dir):
     return scorecard.app_nps_confidence(_reviews(spark, source_dir))
 
 
+def category_rank_movement(spark, source_dir):
+    """Each app's NPS rank within its category per quarter and its change."""
+    return segments.category_rank_movement(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -30,3 +30,27 @@ def rank_by(df: DataFrame, score: str, descending: bool = True, name: str = "ran
     """
     order = F.desc(score) if descending else F.asc(score)
     return df.withColumn(name, F.rank().over(Window.orderBy(order)))
+
+
+def rank_within(df: DataFrame, keys: list[str], score: str, descending: bool = True,
+                name: str = "rank", count_name: str | None = None) -> DataFrame:
+    """Competition rank of each row's ``score`` within its ``keys`` group.
+
+    Rows are counted per group and score first; the running count over that
+    histogram (one row per distinct score in the group) gives each score its
+    rank, and an equi-join on the group and score hands it back.  A group
+    holding a large share of the rows is still a short histogram, so no
+    window ever holds the rows themselves.  ``count_name`` adds the group's
+    row count.
+    """
+    hist = df.groupBy(*keys, F.col(score).alias("_score")).agg(F.count(F.lit(1)).alias("_n"))
+    order = F.desc_nulls_last("_score") if descending else F.asc_nulls_last("_score")
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    cols = [*[F.col(k).alias(f"_k_{k}") for k in keys], "_score",
+            (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias(name)]
+    if count_name:
+        cols.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(count_name))
+    ranks = hist.select(*cols)
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col(score).eqNullSafe(F.col("_score"))]
+    joined = df.join(ranks, cond, "left")
+    return joined.drop(*[f"_k_{k}" for k in keys], "_score")

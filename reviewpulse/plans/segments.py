@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from reviewpulse.functions import numbers, periods, scoring
 from reviewpulse.operators.tally import (avg_polarity, avg_stars, nps_score, pct,
                                          rollup, tally, with_min_volume)
-from reviewpulse.operators.topk import bottom_k, rank_by, top_k
+from reviewpulse.operators.topk import bottom_k, rank_by, rank_within, top_k
 from reviewpulse.plans.sql_common import (APPS_CTE, AVG_POLARITY, N, NPS,
                                           RATED_CTE, share, with_ctes)
 
@@ -411,13 +411,15 @@ WHERE r.review_date IS NOT NULL GROUP BY 1, 2
 def category_app_ranks(reviews: DataFrame, apps: DataFrame, min_reviews: int = 50) -> DataFrame:
     """Rank apps by NPS within their (named) category, apps at the floor only.
 
-    The window is partitioned by category over one row per app.
+    Ranks come from a per-category histogram of scores (``rank_within``),
+    so a category holding most of the apps is no larger a window.
     """
     j = with_min_volume(app_tally_with_listing(reviews, apps, "inner"), min_reviews)
-    j = j.where(F.col("category").isNotNull()).withColumn("nps_score", nps_score())
-    w = Window.partitionBy("category").orderBy(F.desc("nps_score"))
-    return j.select("category", "app_name", F.col("reviews").alias("total_reviews"), "nps_score",
-                    F.rank().over(w).alias("category_rank"))
+    j = j.where(F.col("category").isNotNull()).select(
+        "category", "app_name", F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"))
+    ranked = rank_within(j, ["category"], "nps_score", name="category_rank")
+    return ranked.select("category", "app_name", "total_reviews", "nps_score",
+                         F.col("category_rank").cast("int").alias("category_rank"))
 
 
 CATEGORY_APP_RANKS_SQL = with_ctes(RATED_CTE, APPS_CTE) + f"""
@@ -430,6 +432,49 @@ SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY nps_score DESC) AS IN
 """
 
 
+def category_rank_movement(reviews: DataFrame, apps: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Each app's NPS rank within its category per quarter, and how it moved.
+
+    Apps of a named category with at least ``min_reviews`` reviews in the
+    quarter are ranked (competition rank, best first).  ``prev_rank`` is
+    the rank in the immediately preceding quarter when the app was ranked
+    then; ``rank_change`` is positive when the app climbed.
+    """
+    q = (reviews.where(F.col("review_date").isNotNull())
+         .withColumn("qi", periods.quarter_index("review_date"))
+         .withColumn("quarter", periods.quarter_key("review_date")))
+    j = with_min_volume(app_tally_with_listing(q, apps, "inner", ("qi", "quarter")), min_reviews)
+    j = j.where(F.col("category").isNotNull()).select("category", "qi", "quarter", "app_name",
+                                                      nps_score().alias("nps_score"))
+    ranked = rank_within(j, ["category", "qi"], "nps_score", name="category_rank", count_name="apps_ranked")
+    prev = ranked.select("app_name", "category", (F.col("qi") + 1).alias("qi"),
+                         F.col("category_rank").alias("prev_rank"))
+    out = ranked.join(prev, ["app_name", "category", "qi"], "left")
+    return out.select("category", "quarter", "app_name", "nps_score", "apps_ranked", "category_rank",
+                      "prev_rank", (F.col("prev_rank") - F.col("category_rank")).alias("rank_change"))
+
+
+CATEGORY_RANK_MOVEMENT_SQL = with_ctes(RATED_CTE, APPS_CTE) + f"""
+, q AS (
+    SELECT r.app_name, a.category, year(r.review_date) * 4 + quarter(r.review_date) - 1 AS qi,
+           CAST(year(r.review_date) AS VARCHAR) || '-Q' || CAST(quarter(r.review_date) AS VARCHAR) AS quarter,
+           r.derived_rating
+    FROM rated r JOIN apps a ON r.app_name = a.app_name
+    WHERE r.review_date IS NOT NULL AND a.category IS NOT NULL
+)
+, t AS (SELECT category, qi, quarter, app_name, {NPS} AS nps_score FROM q GROUP BY ALL HAVING count(*) >= 20)
+, k AS (
+    SELECT *, rank() OVER (PARTITION BY category, qi ORDER BY nps_score DESC) AS category_rank,
+           count(*) OVER (PARTITION BY category, qi) AS apps_ranked
+    FROM t
+)
+SELECT a.category, a.quarter, a.app_name, a.nps_score, CAST(a.apps_ranked AS BIGINT) AS apps_ranked,
+       CAST(a.category_rank AS BIGINT) AS category_rank, CAST(b.category_rank AS BIGINT) AS prev_rank,
+       CAST(b.category_rank - a.category_rank AS BIGINT) AS rank_change
+FROM k a LEFT JOIN k b ON a.app_name = b.app_name AND a.category = b.category AND b.qi = a.qi - 1
+"""
+
+
 def genre_nps(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """NPS per genre; an app listing several genres counts toward each once."""
     j = app_tally_with_listing(reviews, apps, "inner")
