@@ -63,3 +63,20 @@ def test_catalog_csv_keeps_awkward_text(spark, scratch):
                                           "android_ver string")
     back = csv_io.catalog_csv_round_trip(spark, catalog, f"{scratch}/catalog_csv")
     assert sorted(back.collect(), key=str) == sorted(catalog.collect(), key=str)
+
+
+def test_rank_within_equals_partitioned_window_rank(spark):
+    from reviewpulse.operators.topk import rank_within
+
+    # Made-up groups with ties, a NULL group and a NULL score.
+    rows = [("x", "a", 10.0), ("x", "b", 10.0), ("x", "c", -5.5), ("x", "d", None), ("x", "e", 99.9),
+            ("y", "f", -5.5), ("y", "g", 0.0), (None, "h", 3.0), (None, "i", 3.0), (None, "j", 7.0)]
+    df = spark.createDataFrame(rows, "grp string, app_name string, nps_score double")
+    for descending in (True, False):
+        order = F.desc_nulls_last("nps_score") if descending else F.asc_nulls_last("nps_score")
+        w = Window.partitionBy("grp")
+        want = {r.app_name: (r.rank, r.n) for r in df.select(
+            "app_name", F.rank().over(w.orderBy(order)).alias("rank"), F.count(F.lit(1)).over(w).alias("n")).collect()}
+        got = {r.app_name: (r.rank, r.n) for r in
+               rank_within(df, ["grp"], "nps_score", descending, count_name="n").collect()}
+        assert got == want
