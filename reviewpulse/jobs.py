@@ -232,6 +232,11 @@ def category_rank_movement(spark, source_dir):
     return segments.category_rank_movement(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def category_sentiment_correlation(spark, source_dir):
+    """Per category: correlation of review polarity with subjectivity."""
+    return segments.category_sentiment_correlation(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

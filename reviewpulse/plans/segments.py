@@ -475,6 +475,56 @@ FROM k a LEFT JOIN k b ON a.app_name = b.app_name AND a.category = b.category AN
 """
 
 
+def category_sentiment_correlation(reviews: DataFrame, apps: DataFrame, min_pairs: int = 30) -> DataFrame:
+    """Per named category: Pearson correlation of review polarity with subjectivity.
+
+    Pairs count when polarity lies in [-1, 1] and subjectivity in [0, 1]
+    (NaN and out-of-range scores are left out).  The sums behind the
+    correlation are additive, so they are taken per app before the catalog
+    join and summed per category afterwards; categories need ``min_pairs``.
+    """
+    x, y = F.col("sentiment_polarity"), F.col("sentiment_subjectivity")
+    pairs = reviews.where(x.isNotNull() & ~F.isnan(x) & (x >= -1) & (x <= 1)
+                          & y.isNotNull() & ~F.isnan(y) & (y >= 0) & (y <= 1))
+    sums = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+    per_app = pairs.groupBy("app_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+    c = (per_app.join(apps, "app_name").where(F.col("category").isNotNull())
+         .groupBy("category").agg(*[F.sum(k).alias(k) for k in sums]).where(F.col("n") >= min_pairs))
+    n = F.col("n").cast("double")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    return (c.select("category", F.col("n").alias("pairs"),
+                     F.round(F.col("sx") / n, 3).alias("mean_polarity"),
+                     F.round(F.col("sy") / n, 3).alias("mean_subjectivity"),
+                     F.round(corr, 3).alias("correlation"))
+            .orderBy(F.desc_nulls_last("correlation"), "category"))
+
+
+CATEGORY_SENTIMENT_CORRELATION_SQL = with_ctes(RATED_CTE, APPS_CTE) + """
+, p AS (
+    SELECT r.app_name, r.sentiment_polarity AS x, r.sentiment_subjectivity AS y
+    FROM rated r
+    WHERE r.sentiment_polarity BETWEEN -1 AND 1
+      AND r.sentiment_subjectivity BETWEEN 0 AND 1 AND NOT isnan(r.sentiment_subjectivity)
+), c AS (
+    SELECT a.category, count(*) AS n, sum(x) AS sx, sum(y) AS sy
+    , sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy
+    FROM p JOIN apps a ON p.app_name = a.app_name
+    WHERE a.category IS NOT NULL GROUP BY a.category HAVING count(*) >= 30
+)
+SELECT category, CAST(n AS BIGINT) AS pairs, round(sx / n, 3) + 0e0 AS mean_polarity,
+       round(sy / n, 3) + 0e0 AS mean_subjectivity,
+       CASE WHEN n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+            THEN round((n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)), 3) + 0e0
+       END AS correlation
+FROM c ORDER BY correlation DESC NULLS LAST, category
+"""
+
+
 def genre_nps(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """NPS per genre; an app listing several genres counts toward each once."""
     j = app_tally_with_listing(reviews, apps, "inner")
