@@ -114,3 +114,14 @@ def test_decline_streaks_skip_thin_months_and_keep_latest_tie(spark):
     out = trends.app_decline_streaks(rated_reviews(reviews_df(spark, rows))).collect()
     assert [(r.app_name, r.streak_months, r.first_month, r.last_month, r.nps_before, r.nps_after)
             for r in out] == [("app_a", 2, "2020-06", "2020-07", 60.0, 20.0)]
+
+
+def test_drop_forecast_scores_latest_quarters_out_of_time(spark, sf_mid):
+    from reviewpulse import jobs
+    out = jobs.nps_drop_forecast(spark, sf_mid).collect()
+    assert out and len({r.app_name for r in out}) == len(out)
+    assert all(0.0 <= r.drop_probability <= 1.0 for r in out)
+    assert all(r.predicted_drop == (r.drop_probability >= 0.5) for r in out if abs(r.drop_probability - 0.5) > 1e-4)
+    # The model, trained on earlier quarters, ranks the later held-out ones
+    # better than chance.
+    assert {r.holdout_auc for r in out} == {out[0].holdout_auc} and out[0].holdout_auc > 0.6
