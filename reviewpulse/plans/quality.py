@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reviewpulse.functions import periods
 from reviewpulse.plans.sql_common import RATED_CTE, with_ctes
 
 # Documented domains of the categorical columns.

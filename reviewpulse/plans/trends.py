@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.functions import numbers, periods, scoring
 from reviewpulse.operators.dedup import keep_first
-from reviewpulse.operators.tally import (TALLY_COLUMNS, avg_polarity, nps_score,
+from reviewpulse.operators.tally import (avg_polarity, nps_score,
                                          rollup, tally, with_min_volume)
 from reviewpulse.plans.sql_common import (AVG_POLARITY, D, N, NPS, P, PAS,
                                           RATED_CTE, share, with_ctes)
