@@ -27,9 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="Spark master; by default the one spark-submit gives")
+    parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     df = getattr(jobs, args.report)(spark, args.source_dir)
     if args.out:
         writer = df.write.mode("errorifexists")

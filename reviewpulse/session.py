@@ -16,10 +16,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "reviewpulse", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's default settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's default settings.
+
+    ``master=None`` leaves the master to ``spark-submit`` (a cluster run).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
