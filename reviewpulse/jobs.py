@@ -237,6 +237,11 @@ def category_sentiment_correlation(spark, source_dir):
     return segments.category_sentiment_correlation(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def category_review_concentration(spark, source_dir):
+    """Per category: the top app's share of reviews and the HHI of review shares."""
+    return segments.category_review_concentration(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

@@ -525,6 +525,46 @@ FROM c ORDER BY correlation DESC NULLS LAST, category
 """
 
 
+def category_review_concentration(reviews: DataFrame, apps: DataFrame) -> DataFrame:
+    """How concentrated each named category's reviews are on few apps.
+
+    Per category: listed apps with reviews, total reviews, the app with the
+    most reviews (ties: least name) and its share, and the
+    Herfindahl-Hirschman index of review shares (10000 when one app holds
+    every review).  The index is ``10000 * sum(n_i^2) / N^2``, summed from
+    per-app counts, so no category's apps are ever sorted or gathered.
+    """
+    per_app = app_tally_with_listing(reviews, apps, "inner").where(F.col("category").isNotNull())
+    n = F.col("reviews")
+    c = per_app.groupBy("category").agg(
+        F.count(F.lit(1)).alias("apps"), F.sum(n).alias("total_reviews"),
+        F.sum(n * n).alias("_sq"),
+        F.min_by("app_name", F.struct((-n).alias("k"), F.col("app_name").alias("name"))).alias("top_app"),
+        F.max(n).alias("_top"))
+    total = F.col("total_reviews").cast("double")
+    return (c.select("category", "apps", "total_reviews", "top_app",
+                     numbers.share("_top", "total_reviews").alias("top_app_share_pct"),
+                     F.round(F.lit(10000.0) * F.col("_sq") / (total * total), 1).alias("hhi"))
+            .orderBy(F.desc("hhi"), "category"))
+
+
+CATEGORY_REVIEW_CONCENTRATION_SQL = with_ctes(RATED_CTE, APPS_CTE) + """
+, t AS (
+    SELECT a.category, r.app_name, count(*) AS n
+    FROM rated r JOIN apps a ON r.app_name = a.app_name
+    WHERE a.category IS NOT NULL GROUP BY a.category, r.app_name
+), top AS (
+    SELECT category, app_name AS top_app FROM t
+    QUALIFY row_number() OVER (PARTITION BY category ORDER BY n DESC, app_name) = 1
+)
+SELECT t.category, CAST(count(*) AS BIGINT) AS apps, CAST(sum(n) AS BIGINT) AS total_reviews, top.top_app,
+       round(100e0 * max(n) / sum(n), 1) + 0e0 AS top_app_share_pct,
+       round(10000e0 * sum(n * n) / (CAST(sum(n) AS DOUBLE) * CAST(sum(n) AS DOUBLE)), 1) + 0e0 AS hhi
+FROM t JOIN top ON t.category = top.category
+GROUP BY t.category, top.top_app ORDER BY hhi DESC, t.category
+"""
+
+
 def genre_nps(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """NPS per genre; an app listing several genres counts toward each once."""
     j = app_tally_with_listing(reviews, apps, "inner")

@@ -57,6 +57,7 @@ REPORTS = {
     "content_rating_nps": segments.CONTENT_RATING_NPS_SQL,
     "subjectivity_band_nps": scorecard.SUBJECTIVITY_BAND_NPS_SQL,
     "weekday_nps": trends.WEEKDAY_NPS_SQL,
+    "category_review_concentration": segments.CATEGORY_REVIEW_CONCENTRATION_SQL,
     "category_sentiment_correlation": segments.CATEGORY_SENTIMENT_CORRELATION_SQL,
     "category_rank_movement": segments.CATEGORY_RANK_MOVEMENT_SQL,
     "app_nps_confidence": scorecard.APP_NPS_CONFIDENCE_SQL,
