@@ -242,6 +242,11 @@ def category_review_concentration(spark, source_dir):
     return segments.category_review_concentration(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def price_band_nps(spark, source_dir):
+    """NPS per price band of the listed apps."""
+    return segments.price_band_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

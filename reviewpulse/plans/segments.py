@@ -565,6 +565,48 @@ GROUP BY t.category, top.top_app ORDER BY hhi DESC, t.category
 """
 
 
+# Price bands of a listing, cheapest first: free (price 0), under $2,
+# $2 to $4.99, $5 and up; a price that is not a plain amount is unknown.
+PRICE_BANDS = ("Free", "Under $2", "$2 to $4.99", "$5 and up", "Unknown")
+
+
+def price_band(price: str = "price"):
+    amount = F.nullif(F.regexp_extract(F.trim(F.col(price)), r"^\$?([0-9]+(\.[0-9]+)?)$", 1), F.lit(""))
+    p = amount.try_cast("decimal(12,2)")
+    return (F.when(p.isNull(), F.lit("Unknown")).when(p == 0, F.lit("Free"))
+            .when(p < 2, F.lit("Under $2")).when(p < 5, F.lit("$2 to $4.99")).otherwise(F.lit("$5 and up")))
+
+
+def price_band_nps(reviews: DataFrame, apps: DataFrame) -> DataFrame:
+    """NPS of reviews of listed apps per price band, with the apps in each band."""
+    j = app_tally_with_listing(reviews, apps, "inner").withColumn("price_band", price_band())
+    c = rollup(j, ["price_band"], extra=[F.count(F.lit(1)).alias("apps")])
+    order = F.array_position(F.array(*[F.lit(b) for b in PRICE_BANDS]), F.col("price_band"))
+    return (c.select("price_band", "apps", F.col("reviews").alias("total_reviews"),
+                     pct("promoters").alias("pct_promoters"), pct("detractors").alias("pct_detractors"),
+                     nps_score().alias("nps_score"))
+            .orderBy(order))
+
+
+PRICE_BAND_NPS_SQL = with_ctes(RATED_CTE, APPS_CTE) + f"""
+, priced AS (
+    SELECT app_name, TRY_CAST(NULLIF(regexp_extract(trim(price), '^\\$?([0-9]+(\\.[0-9]+)?)$', 1), '')
+                              AS DECIMAL(12, 2)) AS p
+    FROM apps
+), b AS (
+    SELECT app_name, CASE WHEN p IS NULL THEN 'Unknown' WHEN p = 0 THEN 'Free' WHEN p < 2 THEN 'Under $2'
+                          WHEN p < 5 THEN '$2 to $4.99' ELSE '$5 and up' END AS price_band
+    FROM priced
+)
+SELECT b.price_band, CAST(count(DISTINCT r.app_name) AS BIGINT) AS apps, {N} AS total_reviews,
+       {share("derived_rating = 5")} AS pct_promoters, {share("derived_rating IN (1, 2)")} AS pct_detractors,
+       {NPS} AS nps_score
+FROM rated r JOIN b ON r.app_name = b.app_name
+GROUP BY b.price_band
+ORDER BY list_position(['Free', 'Under $2', '$2 to $4.99', '$5 and up', 'Unknown'], b.price_band)
+"""
+
+
 def genre_nps(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """NPS per genre; an app listing several genres counts toward each once."""
     j = app_tally_with_listing(reviews, apps, "inner")
