@@ -247,6 +247,11 @@ def price_band_nps(spark, source_dir):
     return segments.price_band_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 
 
+def version_nps(spark, source_dir):
+    """NPS per app version in effect on each review's date."""
+    return releases.version_nps(_reviews(spark, source_dir), tables.read_releases(spark, source_dir))
+
+
 def content_rating_nps(spark, source_dir):
     return segments.content_rating_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
 

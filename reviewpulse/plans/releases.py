@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.functions import numbers
 from reviewpulse.operators.tally import nps_score, tally, with_min_volume
@@ -198,3 +198,59 @@ RELEASE_NOTE_NPS_SQL = with_ctes(RATED_CTE) + """
 )
 SELECT *, round(nps_after - nps_before, 1) + 0e0 AS nps_change FROM o
 """
+
+
+def version_nps(reviews: DataFrame, releases: DataFrame) -> DataFrame:
+    """NPS per app version: each review counts toward the version in effect
+    on its review date (the app's latest release on or before that day).
+
+    An as-of join without pairs: reviews are tallied per app and day, the
+    day rows and the (deduplicated) release rows of an app are put in one
+    date order - a release before the reviews of its own day - and the
+    last release seen is carried forward over the day rows.  Windows are
+    partitioned by app over calendar days and releases, never over reviews.
+    Releases logged twice count once; of several releases on one day the
+    greatest version name (NULL lowest) is in effect.  Reviews before an
+    app's first release form a row with NULL version and release date.
+    """
+    days = tally(reviews.where(F.col("review_date").isNotNull() & F.col("app_name").isNotNull()),
+                 ["app_name", "review_date"])
+    rel = (releases.where(F.col("app_name").isNotNull() & F.col("release_date").isNotNull())
+           .groupBy("app_name", "release_date")
+           .agg(F.max_by("version_name", F.struct(F.col("version_name").isNotNull(), "version_name"))
+                .alias("version_name")))
+    events = (days.select("app_name", F.col("review_date").alias("day"), F.lit(1).alias("kind"),
+                          F.lit(None).cast("struct<release_date:date,version_name:string>").alias("release"),
+                          "reviews", "promoters", "detractors")
+              .unionByName(rel.select("app_name", F.col("release_date").alias("day"), F.lit(0).alias("kind"),
+                                      F.struct("release_date", "version_name").alias("release"),
+                                      F.lit(None).cast("long").alias("reviews"),
+                                      F.lit(None).cast("long").alias("promoters"),
+                                      F.lit(None).cast("long").alias("detractors"))))
+    w = (Window.partitionBy("app_name").orderBy("day", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_effect = (events.withColumn("current", F.last("release", ignorenulls=True).over(w))
+                 .where(F.col("kind") == 1))
+    per_version = (in_effect.groupBy("app_name", F.col("current.release_date").alias("release_date"),
+                                     F.col("current.version_name").alias("version_name"))
+                   .agg(F.sum("reviews").alias("reviews"), F.sum("promoters").alias("promoters"),
+                        F.sum("detractors").alias("detractors")))
+    return per_version.select("app_name", "version_name", "release_date",
+                              F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"))
+
+
+VERSION_NPS_SQL = with_ctes(RATED_CTE) + f"""
+, rel AS (
+    SELECT app_name, release_date,
+           arg_max(version_name, (version_name IS NOT NULL, version_name)) AS version_name
+    FROM app_releases WHERE app_name IS NOT NULL AND release_date IS NOT NULL
+    GROUP BY app_name, release_date
+), r AS (
+    SELECT app_name, review_date, derived_rating FROM rated
+    WHERE review_date IS NOT NULL AND app_name IS NOT NULL
+)
+SELECT r.app_name, rel.version_name, rel.release_date, CAST(count(*) AS BIGINT) AS total_reviews,
+       {NPS} AS nps_score
+FROM r ASOF LEFT JOIN rel ON r.app_name = rel.app_name AND r.review_date >= rel.release_date
+GROUP BY r.app_name, rel.version_name, rel.release_date
+"""

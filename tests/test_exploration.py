@@ -125,3 +125,27 @@ def test_drop_forecast_scores_latest_quarters_out_of_time(spark, sf_mid):
     # The model, trained on earlier quarters, ranks the later held-out ones
     # better than chance.
     assert {r.holdout_auc for r in out} == {out[0].holdout_auc} and out[0].holdout_auc > 0.6
+
+
+def test_version_in_effect_is_latest_release_on_or_before_review_day(spark):
+    from reviewpulse import schema
+    from reviewpulse.plans import releases
+
+    # Made-up release log: a duplicate line, two releases on one day, a NULL version.
+    rel = spark.createDataFrame([
+        ("app_a", dt.date(2021, 1, 10), "1.0", None), ("app_a", dt.date(2021, 1, 10), "1.0", None),
+        ("app_a", dt.date(2021, 2, 1), "1.1", None), ("app_a", dt.date(2021, 2, 1), "1.2", "fixes"),
+        ("app_a", dt.date(2021, 3, 1), None, None)], schema.APP_RELEASES)
+    rows = [review(1, "app_a", 0.8, dt.date(2021, 1, 5)),     # before the first release
+            review(2, "app_a", 0.8, dt.date(2021, 1, 10)),    # release day counts for the new version
+            review(3, "app_a", -0.8, dt.date(2021, 1, 31)),
+            review(4, "app_a", 0.8, dt.date(2021, 2, 1)),
+            review(5, "app_a", -0.8, dt.date(2021, 3, 2)),
+            review(6, "app_b", 0.8, dt.date(2021, 3, 2))]     # app without releases
+    out = releases.version_nps(rated_reviews(reviews_df(spark, rows)), rel).collect()
+    got = {(r.app_name, r.version_name, r.release_date): (r.total_reviews, r.nps_score) for r in out}
+    assert got == {("app_a", None, None): (1, 100.0),
+                   ("app_a", "1.0", dt.date(2021, 1, 10)): (2, 0.0),
+                   ("app_a", "1.2", dt.date(2021, 2, 1)): (1, 100.0),
+                   ("app_a", None, dt.date(2021, 3, 1)): (1, -100.0),
+                   ("app_b", None, None): (1, 100.0)}

@@ -57,6 +57,7 @@ REPORTS = {
     "content_rating_nps": segments.CONTENT_RATING_NPS_SQL,
     "subjectivity_band_nps": scorecard.SUBJECTIVITY_BAND_NPS_SQL,
     "weekday_nps": trends.WEEKDAY_NPS_SQL,
+    "version_nps": releases.VERSION_NPS_SQL,
     "price_band_nps": segments.PRICE_BAND_NPS_SQL,
     "category_review_concentration": segments.CATEGORY_REVIEW_CONCENTRATION_SQL,
     "category_sentiment_correlation": segments.CATEGORY_SENTIMENT_CORRELATION_SQL,
