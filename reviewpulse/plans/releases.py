@@ -212,6 +212,8 @@ def version_nps(reviews: DataFrame, releases: DataFrame) -> DataFrame:
     Releases logged twice count once; of several releases on one day the
     greatest version name (NULL lowest) is in effect.  Reviews before an
     app's first release form a row with NULL version and release date.
+    ``prev_version_nps`` and ``nps_change`` compare with the app's previous
+    reviewed version (a window over the app's version rows).
     """
     days = tally(reviews.where(F.col("review_date").isNotNull() & F.col("app_name").isNotNull()),
                  ["app_name", "review_date"])
@@ -235,8 +237,12 @@ def version_nps(reviews: DataFrame, releases: DataFrame) -> DataFrame:
                                      F.col("current.version_name").alias("version_name"))
                    .agg(F.sum("reviews").alias("reviews"), F.sum("promoters").alias("promoters"),
                         F.sum("detractors").alias("detractors")))
-    return per_version.select("app_name", "version_name", "release_date",
-                              F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"))
+    scored = per_version.select("app_name", "version_name", "release_date",
+                                F.col("reviews").alias("total_reviews"), nps_score().alias("nps_score"))
+    # Change from the app's previous reviewed version (one row per version).
+    prev = F.lag("nps_score").over(Window.partitionBy("app_name").orderBy(F.asc_nulls_first("release_date")))
+    return (scored.withColumn("prev_version_nps", prev)
+            .withColumn("nps_change", F.round(F.col("nps_score") - F.col("prev_version_nps"), 1)))
 
 
 VERSION_NPS_SQL = with_ctes(RATED_CTE) + f"""
@@ -248,9 +254,14 @@ VERSION_NPS_SQL = with_ctes(RATED_CTE) + f"""
 ), r AS (
     SELECT app_name, review_date, derived_rating FROM rated
     WHERE review_date IS NOT NULL AND app_name IS NOT NULL
+), v AS (
+    SELECT r.app_name, rel.version_name, rel.release_date, CAST(count(*) AS BIGINT) AS total_reviews,
+           {NPS} AS nps_score
+    FROM r ASOF LEFT JOIN rel ON r.app_name = rel.app_name AND r.review_date >= rel.release_date
+    GROUP BY r.app_name, rel.version_name, rel.release_date
 )
-SELECT r.app_name, rel.version_name, rel.release_date, CAST(count(*) AS BIGINT) AS total_reviews,
-       {NPS} AS nps_score
-FROM r ASOF LEFT JOIN rel ON r.app_name = rel.app_name AND r.review_date >= rel.release_date
-GROUP BY r.app_name, rel.version_name, rel.release_date
+SELECT *, lag(nps_score) OVER (PARTITION BY app_name ORDER BY release_date NULLS FIRST) AS prev_version_nps,
+       round(nps_score - lag(nps_score) OVER (PARTITION BY app_name ORDER BY release_date NULLS FIRST), 1) + 0e0
+           AS nps_change
+FROM v
 """

@@ -144,6 +144,10 @@ def test_version_in_effect_is_latest_release_on_or_before_review_day(spark):
             review(6, "app_b", 0.8, dt.date(2021, 3, 2))]     # app without releases
     out = releases.version_nps(rated_reviews(reviews_df(spark, rows)), rel).collect()
     got = {(r.app_name, r.version_name, r.release_date): (r.total_reviews, r.nps_score) for r in out}
+    changes = {(r.app_name, r.version_name, r.release_date): (r.prev_version_nps, r.nps_change) for r in out}
+    assert changes[("app_a", "1.0", dt.date(2021, 1, 10))] == (100.0, -100.0)
+    assert changes[("app_a", None, dt.date(2021, 3, 1))] == (100.0, -200.0)
+    assert changes[("app_b", None, None)] == (None, None)
     assert got == {("app_a", None, None): (1, 100.0),
                    ("app_a", "1.0", dt.date(2021, 1, 10)): (2, 0.0),
                    ("app_a", "1.2", dt.date(2021, 2, 1)): (1, 100.0),
