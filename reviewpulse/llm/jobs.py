@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.llm import decontamination, quality_rules, ring_shards, token_counts
+from reviewpulse.llm import (decontamination, jaccard_regions, language_evidence, license_rules, quality_rules,
+                             ring_shards, streaming_bpe, token_counts)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -45,3 +46,23 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document lies inside passages of the benchmark."""
     return decontamination.contamination_report(_table(spark, source_dir, "documents"),
                                                 _table(spark, source_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document from its text, its declaration and its source."""
+    return language_evidence.language_report(_table(spark, source_dir, "documents"))
+
+
+def encoding_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    return streaming_bpe.round_trip_report(_table(spark, source_dir, "documents"), tokenizer_definition())
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document's sentences declare."""
+    return license_rules.license_scan(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near duplicates of every document."""
+    return jaccard_regions.near_duplicate_report(_table(spark, source_dir, "documents"))
