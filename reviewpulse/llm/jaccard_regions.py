@@ -6,9 +6,11 @@ first cut into regions around single shingles, taken in one global order with
 the corpus's frequent shingles last: a document's home is its first shingle,
 and how far down the order a partner's home may lie follows from the distance
 limit, so each document is replicated over that window and no other.  A region
-with few documents joins pair by pair.  A crowded one, which holds near copies
-of one text, elects pivots: documents close to a pivot are settled by it, and
-only those outside its component go on as the next pivots, until none is left.
+elects pivots first, and documents close to one are settled by it.  What is
+still apart joins pair by pair in small regions.  Crowded ones, which hold near
+copies of one text, are parted into Voronoi cells around further pivots, where
+documents near a border are replicated to the cells beyond it, and cells are
+parted again until each fits one task.
 
 Equal sets are joined first and count as one document.  Of the pairs that
 remain, those already in one component need no comparison, so the work follows
@@ -37,8 +39,12 @@ FREQUENT_ENTRIES = 1 << 18
 """Most entries of the table of frequent shingles."""
 CROWDED = 256
 """Documents of a region from which on it elects pivots."""
+FIRST_PIVOTS = 4
+"""Pivots of every region in the first round."""
 PIVOTS = 16
-"""Pivots that a crowded region elects at a time."""
+"""Pivots that part a cell which is too large for one task."""
+CELL = 2048
+"""Documents of a cell that one task joins."""
 SHARED = 3
 """Shingles that near documents must share inside their windows, which are longer by as many."""
 
@@ -155,6 +161,10 @@ class _Links:
                  .filter((100 + self.percent) * F.size(F.array_intersect("one", "other"))
                          >= self.percent * (F.col("n") + F.col("m")))
                  .select(F.col("x").alias("a"), F.col("y").alias("b")))
+        self.join(links)
+
+    def join(self, links: DataFrame) -> None:
+        """Join the components of linked documents ``a``, ``b``."""
         if self.labels is not None:
             links = links.union(self.labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
         self.labels = components(links)
@@ -167,23 +177,111 @@ class _Links:
 
 
 def _region_pairs(regions: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that meet in enough small regions."""
-    other = regions.select("site", F.col("x").alias("y"), F.col("n").alias("m"))
+    """Pairs of documents of different components that meet in enough small regions."""
+    other = regions.select("site", F.col("x").alias("y"), F.col("n").alias("m"), F.col("label").alias("of_y"))
     least = F.least(F.lit(SHARED), F.ceil(F.lit(percent) * F.greatest("n", "m") / 100))
-    return (regions.join(other, "site").filter((F.col("x") > F.col("y")) & _in_reach(percent))
+    return (regions.join(other, "site").filter((F.col("x") > F.col("y")) & (F.col("label") != F.col("of_y"))
+                                               & _in_reach(percent))
             .groupBy("x", "y", "n", "m").agg(F.count("*").alias("common")).filter(F.col("common") >= least)
             .select("x", "y", "common"))
 
 
-def _pivot_pairs(regions: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Every document of a crowded region with the pivots elected among its candidates."""
-    pivots = (candidates.groupBy("site", F.pmod(F.xxhash64("x"), F.lit(PIVOTS)).alias("part"))
-              .agg(F.min(F.struct("x", "n")).alias("pivot"))
-              .select("site", F.col("pivot.x").alias("y"), F.col("pivot.n").alias("m")))
+def _elect(candidates: DataFrame, pivots: int, *region: str) -> DataFrame:
+    """Up to ``pivots`` documents of each region, spread by hash, the same ones in neighbouring regions."""
+    return (candidates.groupBy(*region, F.pmod(F.xxhash64("x"), F.lit(pivots)).alias("part"))
+            .agg(F.min(F.struct("x", "n")).alias("pivot"))
+            .select(*region, F.col("pivot.x").alias("y"), F.col("pivot.n").alias("m")))
+
+
+def _pivot_pairs(regions: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Every document of a region with the pivots there."""
     return (regions.join(pivots, "site").filter((F.col("x") != F.col("y")) & _in_reach(percent))
             .groupBy(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).agg(F.count("*").alias("common")))
 
 
+def _voronoi_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Split each ``cell`` among pivots: a document goes to its nearest pivot and to those within its window.
+
+    If documents x and y with pivots p and q are linked, then d(x, q) <= d(x, p) + 2 * limit, so that
+    every linked pair still meets in a cell.
+    """
+    pivots = _elect(cells, PIVOTS, "cell").join(
+        sets.select(F.col("row").alias("y"), F.col("shingles").alias("other")), "y")
+    common = F.size(F.array_intersect("shingles", "other"))
+    reached = cells.join(sets.select(F.col("row").alias("x"), "shingles"), "x").join(pivots, "cell").select(
+        "cell", "x", "n", "y", (1 - common / (F.col("n") + F.col("m") - common)).alias("distance"))
+    nearest = reached.groupBy("cell", "x").agg(F.min("distance").alias("nearest"))
+    # A thousandth more than the limit keeps rounding from parting a pair.
+    return (reached.join(nearest, ["cell", "x"])
+            .filter(F.col("distance") - F.col("nearest") <= 2 * (1 - percent / 100) + 0.001)
+            .select(F.xxhash64("cell", "y").alias("cell"), "x", "n"))
+
+
+def _blocks(cells: DataFrame) -> DataFrame:
+    """Cut cells that pivots can't part into blocks, and pair every two blocks in a cell of their own."""
+    count = F.ceil(2 * F.col("crowd") / CELL).cast("int")
+    own = F.pmod(F.xxhash64(F.lit("block"), "x"), count).cast("int")
+    with_all = F.transform(F.sequence(F.lit(0), count - 1),
+                           lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
+    return cells.select(F.explode(with_all).alias("cell"), "x", "n")
+
+
+def _sized(cells: DataFrame) -> DataFrame:
+    cells = staged(cells, "cells")
+    return cells.join(cells.groupBy("cell").agg(F.count("*").alias("crowd")), "cell")
+
+
+def _bounded_cells(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Crowded regions, split again and again until a cell has about ``CELL`` documents at most."""
+    cells = _sized(crowded.select(F.col("site").alias("cell"), "x", "n"))
+    done = cells.filter(F.col("crowd") <= CELL).select("cell", "x", "n")
+    rows = None
+    while not (large := cells.filter(F.col("crowd") > CELL)).isEmpty():
+        before, rows = rows, large.count()
+        if before is not None and rows > before // 2:
+            return done.union(_blocks(large))
+        cells = _sized(_voronoi_cells(large.select("cell", "x", "n"), sets, percent))
+        done = done.union(cells.filter(F.col("crowd") <= CELL).select("cell", "x", "n"))
+    return done
+
+
+def cell_links(n: np.ndarray, shingles: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each document of a cell the first one that links lead to, from all distances within the cell."""
+    count = len(n)
+    owner = np.repeat(np.arange(count), [len(s) for s in shingles])
+    _, column, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    kept = times[column] > 1
+    owner, column = owner[kept], (np.cumsum(times > 1) - 1)[column[kept]]
+    common = np.zeros((count, count), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, 2048):
+        now = (column >= low) & (column < low + 2048)
+        held = np.zeros((count, 2048), np.float32)
+        held[owner[now], column[now] - low] = 1
+        common += held @ held.T
+    linked = (100 + percent) * common >= percent * (n[:, None] + n[None, :]).astype(np.float32)
+    np.fill_diagonal(linked, True)
+    label = np.arange(count)
+    while True:
+        least = np.array([label[row].min() for row in linked])
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _joined_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` - ``b`` that connect whatever is connected within a cell."""
+    def join(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        x = cell.column("x").to_numpy()
+        first = cell_links(cell.column("n").to_numpy(), [s.values.to_numpy() for s in cell.column("shingles")], percent)
+        own = first != np.arange(len(x))
+        return pa.table({"a": x[own], "b": x[first[own]]})
+
+    return (cells.distinct().join(sets.select(F.col("row").alias("x"), "shingles"), "x")
+            .groupBy("cell").applyInArrow(join, "a long, b long"))
+
+
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document row: ``doc_id``, ``text_key``, set size ``n``, ``label`` and ``component_id``, its least document.
 
@@ -201,24 +299,15 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     crowd = placed.groupBy("site").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     placed = staged(placed.join(crowd, "site"), "shared-regions")
     links = _Links(sets, percent)
-    crowded = placed.filter(F.col("crowd") > CROWDED)
-    links.settle(staged(_region_pairs(placed.filter(F.col("crowd") <= CROWDED), percent)
-                        .union(_pivot_pairs(crowded, crowded, percent))
-                        .groupBy("x", "y").agg(F.sum("common").alias("common")), "near-pairs"))
-    tried = crowded.select("site", "x").limit(0)
-    while True:
-        # A region is done when all its documents are in one component; the others' documents become pivots.
-        labelled = staged(links.label(crowded, "x", "label"), "crowded-regions")
-        main = (labelled.groupBy("site", "label").agg(F.count("*").alias("members"))
-                .groupBy("site").agg(F.max_by("label", F.struct("members", "label")).alias("main")))
-        outside = labelled.join(main, "site").filter("label <> main").join(tried, ["site", "x"], "left_anti")
-        if outside.isEmpty():
-            break
-        part = F.pmod(F.xxhash64("x"), F.lit(PIVOTS))
-        pivots = staged(outside.groupBy("site", part).agg(F.min(F.struct("x", "n")).alias("pivot"))
-                        .select("site", "pivot.x", "pivot.n"), "pivots")
-        tried = tried.union(pivots.select("site", "x"))
-        links.compare(links.apart(_pivot_pairs(crowded, pivots, percent)).select("x", "y"))
+    # Most near copies are near to the same few pivots; what these settle needs no other comparison.
+    links.compare(_pivot_pairs(placed, _elect(placed, FIRST_PIVOTS, "site"), percent)
+                  .filter(F.col("common") >= SHARED).select("x", "y"))
+    labelled = staged(links.label(placed, "x", "label"), "labelled-regions")
+    parted = labelled.groupBy("site").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    labelled = labelled.join(parted.filter("least < most").select("site"), "site")
+    links.settle(staged(_region_pairs(labelled.filter(F.col("crowd") <= CROWDED), percent), "near-pairs"))
+    cells = _bounded_cells(labelled.filter(F.col("crowd") > CROWDED), sets, percent)
+    links.join(_joined_cells(cells, sets, percent))
 
     labelled = links.label(equal.withColumnRenamed("set", "x"), "x", "label")
     members = (sketches.select("row", "doc_id", "text_key", "n", "print_a", "print_b")
