@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reviewpulse.llm import (decontamination, jaccard_regions, language_evidence, license_rules, quality_rules,
-                             ring_shards, streaming_bpe, token_counts)
+from reviewpulse.llm import (cross_entropy, decontamination, jaccard_regions, language_evidence, license_rules,
+                             quality_rules, ring_shards, streaming_bpe, token_counts, token_store)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -66,3 +66,14 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near duplicates of every document."""
     return jaccard_regions.near_duplicate_report(_table(spark, source_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document, written to an indexed store and read back from it."""
+    return token_store.stored_digest(_table(spark, source_dir, "documents"), tokenizer_definition())
+
+
+def quality_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good, against the whole corpus."""
+    good = _table(spark, source_dir, "labels").filter(F.col("quality") == 1)
+    return cross_entropy.loss_differences(_table(spark, source_dir, "documents"), good)

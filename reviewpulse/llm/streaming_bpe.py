@@ -31,7 +31,7 @@ from reviewpulse.llm.pretokens import PretokenTable, Vocabulary, cut_texts
 BLOCK_BYTES = 1 << 20
 """Bytes of one text that are encoded at a time."""
 ROUND_TRIP = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-ENCODED = "doc_id long, ids array<int>"
+ENCODED = "doc_id long, n_tokens long, ids array<int>, decodes_to_text boolean"
 _NEVER = np.int64(1 << 30)
 _PLACE = np.int64((1 << 32) - 1)
 
@@ -272,20 +272,28 @@ def round_trip_report(documents: DataFrame, definition: str) -> DataFrame:
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
-    """``doc_id`` and the token ids of every document."""
+    """Token ids of every document, and whether decoding them gives its text again."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch):
-                ids, counts = [], np.zeros(part.num_rows, np.int64)
-                for first, some, bounds in codec(shared.value).encode(part.column("text")):
+                tool, texts = codec(shared.value), part.column("text").fill_null("").to_pylist()
+                ids, counts = [], np.zeros(len(texts), np.int64)
+                decoded = [[] for _ in texts]
+                machines = [utf8_machine() for _ in texts]
+                for first, some, bounds in tool.encode(part.column("text")):
                     ids.append(some)
-                    counts[first:first + len(bounds) - 1] += np.diff(bounds)
+                    for k, (begin, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                        counts[first + k] += end - begin
+                        decoded[first + k].append(tool.decode(some[begin:end], machines[first + k], final=False))
                 bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32())
+                exact = ["".join(parts) + machine.decode(b"", True) == text
+                         for parts, machine, text in zip(decoded, machines, texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(bounds, values)], ["doc_id", "ids"])
+                    [part.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(bounds, values), pa.array(exact)],
+                    ["doc_id", "n_tokens", "ids", "decodes_to_text"])
 
     return documents.select(documents["doc_id"].cast("long"), documents["text"].cast("string")).mapInArrow(
         encoded, ENCODED)
