@@ -101,7 +101,8 @@ def loss_differences(documents: DataFrame, targets: DataFrame) -> DataFrame:
     """
     rows = documents.select(documents["doc_id"].cast("long").alias("doc_id"), documents["text"].cast("string").alias("text"))
     wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
-    counts = sequence_counts(rows.join(wanted, "doc_id", "left").select(
+    # Always dealt by key: the plan, and what it moves, stay the same however many targets there are.
+    counts = sequence_counts(rows.join(wanted.hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("target", F.lit(False)).alias("target")))
     background, target = map(probabilities, counts)
     difference = np.log(background) - np.log(target) if counts[1].any() else np.zeros(len(background))

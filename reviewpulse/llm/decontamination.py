@@ -127,7 +127,7 @@ class WindowIndex:
         new[1:] = ((item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (shift[1:] != shift[:-1])
                    | (at[1:] != at[:-1] + 1))
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(item)) - 1
+        last = np.append(first[1:], len(item))[:len(first)] - 1
         return text[first], item[first], at[first], at[last] - at[first] + length[last]
 
 
