@@ -40,12 +40,14 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of one source table arriving in ``source_dir``, as a stream."""
-    reader = (spark.readStream.schema(schema.TABLE_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Files of one source table arriving in ``source_dir``, as a stream.
+
+    A name that starts with the table's may be a single file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema.TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -39,6 +39,17 @@ def test_ingest_resumes_without_loss_or_doubles(spark, odd):
     assert got == want
 
 
+def test_streams_read_tables_stored_as_folders(spark, odd):
+    from reviewpulse import jobs
+    land = tempfile.mkdtemp(prefix="folders-")
+    for name in ("app_reviews", "review_import_rows"):
+        spark.read.parquet(tables.table_path(odd, name)).repartition(3).write.parquet(f"{land}/{name}.parquet")
+    for job in (jobs.review_stream_ingest, jobs.stream_import_staging):
+        want = rows_of_spark(job(spark, odd))
+        assert want and rows_of_spark(job(spark, land)) == want
+        assert rows_of_spark(job(spark, land)) == want  # a restart finds nothing new
+
+
 def test_running_tally_matches_batch(spark, odd):
     from reviewpulse import jobs
     land = landing_folder(spark, odd, parts=4)
