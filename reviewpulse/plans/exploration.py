@@ -100,13 +100,15 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
     t = t.select("app_name", "qi", "reviews", nps_score().alias("nps"),
                  (F.col("detractors") / F.col("reviews")).alias("detractor_share"),
                  F.coalesce((F.col("polarity_sum") / F.col("polarity_n")).cast("double"), F.lit(0.0)).alias("polarity"))
-    rel = (releases.select("app_name", periods.quarter_index("release_date").alias("qi")).distinct()
+    # A release may be logged twice.
+    rel = (releases.select("app_name", "release_date", "version_name").distinct()
+           .select("app_name", periods.quarter_index("release_date").alias("qi"))
            .groupBy("app_name", "qi").agg(F.count(F.lit(1)).alias("releases")))
     w = Window.partitionBy("app_name").orderBy("qi")
     feats = (t.join(rel, ["app_name", "qi"], "left").fillna({"releases": 0})
              .withColumn("prev_nps", F.lag("nps").over(w))
              .withColumn("change", F.coalesce(F.col("nps") - F.col("prev_nps"), F.lit(0.0)))
-             .withColumn("next_nps", F.lead("nps").over(w))
+             .withColumn("next_nps", F.when(F.lead("qi").over(w) == F.col("qi") + 1, F.lead("nps").over(w)))
              .withColumn("is_latest", F.lead("qi").over(w).isNull()))
     listing = apps.select("app_name", F.when(F.isnan("rating") | (F.col("rating") > 5), None)
                           .otherwise(F.col("rating")).alias("store_rating"),
@@ -139,6 +141,7 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
     auc = None
     if not test.isEmpty() and test.select("label").distinct().count() == 2:
         auc = round(BinaryClassificationEvaluator().evaluate(model.transform(test)), 4)
+    model = pipeline.fit(labelled)  # the forecast learns from the held-out quarters too
     p = vector_to_array("probability")[1]
     return model.transform(latest).select(
         "app_name", quarter, F.col("nps").alias("nps_score"), F.round(p, 4).alias("drop_probability"),

@@ -71,12 +71,14 @@ def update_gap_nps_correlation(reviews: DataFrame, releases: DataFrame, min_revi
     j = app_nps(reviews, min_reviews).join(release_gaps(releases), "app_name", "inner")
     x, y = F.col("mean_gap"), F.col("nps_score")
     a = j.agg(F.count(F.lit(1)).alias("apps"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-              F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+              F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+              # Sums of squares keep rounding noise when all values are equal.
+              ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"))
     n = F.col("apps")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    r = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    r = F.when(F.col("varies") & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     return a.select("apps", r.alias("correlation"))
 
 

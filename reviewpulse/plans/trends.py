@@ -386,7 +386,7 @@ FROM b WHERE streak_months >= 2
 """
 
 
-def approx_distinct_apps_by_month(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_apps_by_month(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month: exact review count and a HyperLogLog++ count of distinct apps.
 
     The sketch merges across partitions, so no app list is ever gathered.

@@ -16,17 +16,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "reviewpulse", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's default settings.
 
-    ``master=None`` leaves the master to ``spark-submit`` (a cluster run).
+    ``master=None`` leaves the master to ``spark-submit`` (a cluster run), and
+    without ``shuffle_partitions`` the cluster's own setting holds.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
