@@ -27,7 +27,8 @@ from reviewpulse.llm import textarrays as ta
 from reviewpulse.llm.pretokens import PretokenTable, Vocabulary, pretoken_rows
 
 OVER_LIMIT = 512
-MAX_STATES = 400_000
+MAX_STATES = 120_000
+"""Compiled states, of about 2 KB each, after which compiling starts anew; results don't depend on it."""
 COUNTS = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 
