@@ -1,8 +1,8 @@
 """Entry points: one function per report, taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the source tables as Parquet datasets named
-``app_reviews.parquet``, ``app_catalog.parquet``, ``review_import_rows.parquet``
-and ``app_releases.parquet``.  Each job reads only the tables it needs,
+``app_reviews.parquet``, ``app_catalog.parquet``, ``review_import_rows.parquet``,
+``app_releases.parquet``, ``review_authors.parquet`` and ``app_installs.parquet``.  Each job reads only the tables it needs,
 keeps the latest version of every review, cuts the catalog to one listing
 per app and hands the DataFrames to the report in ``reviewpulse.plans``.
 Nothing is collected: every job returns a lazy DataFrame.
@@ -350,14 +350,26 @@ def review_batch_merge(spark, source_dir):
 
 
 def import_staging(spark, source_dir):
-    """Type upload lines, store the quarantine, append typed rows to the review table."""
+    """Type upload lines, store the quarantine, add the typed rows to the review table once."""
     from reviewpulse.plans import imports
-    store = _store(spark)
-    raw = tables.read_import_rows(spark, source_dir)
-    store.publish("import_quarantine", store.write_files(imports.quarantined_lines(raw), "import_quarantine"))
-    staged = imports.stage_import_rows(raw)
-    store.append_reviews(staged)
-    return staged
+    return imports.take_in_lines(_store(spark), tables.read_import_rows(spark, source_dir))
+
+
+def upload_to_scores_run(spark, source_dir):
+    from reviewpulse.plans import imports
+    return imports.upload_to_scores_run(_store(spark), tables.read_reviews(spark, source_dir),
+                                        tables.read_import_rows(spark, source_dir))
+
+
+def app_month_scores_refresh(spark, source_dir):
+    from reviewpulse.plans import refresh
+    return refresh.app_month_scores_refresh(_store(spark), tables.read_reviews(spark, source_dir))
+
+
+def app_name_repair_run(spark, source_dir):
+    from reviewpulse.plans import names
+    return names.app_name_repair_run(_store(spark), tables.read_reviews(spark, source_dir),
+                                     tables.read_catalog(spark, source_dir))
 
 
 def import_file_audit(spark, source_dir):
@@ -466,8 +478,29 @@ def polarity_from_text_model(spark, source_dir):
 # Exploration ---------------------------------------------------------------------------------
 
 def promoter_to_detractor_shift(spark, source_dir):
-    from reviewpulse.plans import exploration
-    return exploration.promoter_to_detractor_shift(tables.read_reviews(spark, source_dir))
+    """Users who turned from promoters of an app into detractors; their share is stored as ``promoter_shift_share``."""
+    from reviewpulse.plans import users
+    store = _store(spark)
+    promoters = users.promoters_over_time(_reviews(spark, source_dir), tables.read_authors(spark, source_dir))
+    promoters = spark.read.parquet(store.write_files(promoters, "promoters_over_time"))
+    store.publish("promoter_shift_share", store.write_files(users.shift_share(promoters), "promoter_shift_share"))
+    return users.shifted(promoters)
+
+
+def removal_after_review(spark, source_dir):
+    from reviewpulse.plans import users
+    return users.removal_after_review(_reviews(spark, source_dir), tables.read_authors(spark, source_dir),
+                                      tables.read_installs(spark, source_dir), _apps(spark, source_dir))
+
+
+def rival_switching(spark, source_dir):
+    from reviewpulse.plans import users
+    return users.rival_switching(_reviews(spark, source_dir), tables.read_authors(spark, source_dir),
+                                 _apps(spark, source_dir))
+
+
+def complaint_terms(spark, source_dir):
+    return keywords.complaint_terms(_reviews(spark, source_dir))
 
 
 def app_trajectory_clusters(spark, source_dir):
@@ -719,5 +752,6 @@ def percent_of(spark, source_dir):
 
 
 def new_vs_longterm_users_nps(spark, source_dir):
-    from reviewpulse.plans import exploration
-    return exploration.new_vs_longterm_users_nps(_reviews(spark, source_dir))
+    from reviewpulse.plans import users
+    return users.new_vs_longterm_users_nps(_reviews(spark, source_dir), tables.read_authors(spark, source_dir),
+                                           tables.read_installs(spark, source_dir))

@@ -1,6 +1,5 @@
 """Exploratory reports whose output is a judgement rather than a fixed figure:
-sentiment shifts of re-sent reviews, app trajectory clusters and a
-next-quarter NPS drop forecast."""
+app trajectory clusters and a next-quarter NPS drop forecast."""
 
 from __future__ import annotations
 
@@ -17,33 +16,6 @@ from reviewpulse.operators.tally import nps_score, tally
 from reviewpulse.plans.sql_common import RATED_CTE, with_ctes
 
 
-def promoter_to_detractor_shift(raw_reviews: DataFrame) -> DataFrame:
-    """Per app: reviews re-sent by their author with a new score, and how
-    many moved from promoter to detractor (and back).
-
-    The tables carry no reviewer id, so a reviewer's change of mind is read
-    from the versions of one review: the first and the latest version sent
-    under the same review_id.  Versions are reduced per review_id with
-    ``min_by`` / ``max_by`` (partial aggregation), never gathered.
-    """
-    stars = scoring.derive_rating("sentiment_polarity")
-    versions = raw_reviews.select("review_id", "app_name", "loaded_at", stars.alias("stars"))
-    per_review = versions.groupBy("review_id").agg(
-        F.min_by("stars", "loaded_at").alias("first_stars"),
-        F.max_by("stars", "loaded_at").alias("last_stars"),
-        F.max_by("app_name", "loaded_at").alias("app_name"),
-        F.count_distinct("loaded_at").alias("versions"))
-    resent = per_review.where(F.col("versions") >= 2)
-    first_b = scoring.sentiment_bucket("first_stars")
-    last_b = scoring.sentiment_bucket("last_stars")
-    out = resent.groupBy("app_name").agg(
-        F.count(F.lit(1)).alias("resent_reviews"),
-        F.count_if((first_b == scoring.PROMOTER) & (last_b == scoring.DETRACTOR)).alias("promoter_to_detractor"),
-        F.count_if((first_b == scoring.DETRACTOR) & (last_b == scoring.PROMOTER)).alias("detractor_to_promoter"),
-        F.count_if(first_b != last_b).alias("changed_bucket"))
-    return out.withColumn("shift_rate", F.round(F.col("promoter_to_detractor") / F.col("resent_reviews"), 4))
-
-
 def app_trajectory_clusters(reviews: DataFrame, k: int = 4, segments: int = 12, min_months: int = 6,
                             seed: int = 11) -> DataFrame:
     """Group apps by the shape of their monthly NPS over their own lifetime.
@@ -146,133 +118,3 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
     return model.transform(latest).select(
         "app_name", quarter, F.col("nps").alias("nps_score"), F.round(p, 4).alias("drop_probability"),
         (p >= 0.5).alias("predicted_drop"), F.lit(auc).cast("double").alias("holdout_auc"))
-
-
-_STARS_SQL = ("CASE WHEN sentiment_polarity IS NULL OR (lower(CAST(sentiment_polarity AS VARCHAR)) LIKE '%nan') THEN 1 "
-              "WHEN sentiment_polarity >= 0.5 THEN 5 WHEN sentiment_polarity >= 0.1 THEN 4 "
-              "WHEN sentiment_polarity >= -0.1 THEN 3 WHEN sentiment_polarity >= -0.5 THEN 2 ELSE 1 END")
-
-PROMOTER_TO_DETRACTOR_SHIFT_SQL = f"""
-WITH v AS (SELECT review_id, app_name, loaded_at, {_STARS_SQL} AS stars FROM app_reviews),
-pr AS (
-    SELECT review_id, arg_min(stars, loaded_at) AS f, arg_max(stars, loaded_at) AS l,
-           arg_max_null(app_name, loaded_at) AS app_name, count(DISTINCT loaded_at) AS versions
-    FROM v GROUP BY review_id
-),
-b AS (
-    SELECT app_name, CASE WHEN f = 5 THEN 'P' WHEN f >= 3 THEN 'N' ELSE 'D' END AS fb,
-           CASE WHEN l = 5 THEN 'P' WHEN l >= 3 THEN 'N' ELSE 'D' END AS lb
-    FROM pr WHERE versions >= 2
-)
-SELECT app_name, CAST(count(*) AS BIGINT) AS resent_reviews,
-       CAST(count_if(fb = 'P' AND lb = 'D') AS BIGINT) AS promoter_to_detractor,
-       CAST(count_if(fb = 'D' AND lb = 'P') AS BIGINT) AS detractor_to_promoter,
-       CAST(count_if(fb <> lb) AS BIGINT) AS changed_bucket,
-       round(count_if(fb = 'P' AND lb = 'D') / count(*), 4) + 0e0 AS shift_rate
-FROM b GROUP BY app_name
-"""
-
-
-# Phrases by which a reviewer states how long they have used the app.
-NEW_USER_CUES = ("just installed", "just downloaded", "not sure yet", "so far", "first impression",
-                 "first time", "new user", "new to this app")
-LONG_TERM_CUES = ("since version", "since the", "same as before", "after update", "after the update",
-                  "for years", "used to", "long time", "ever since", "anymore")
-
-
-def _cue_pattern(cues) -> str:
-    # Whole phrases: not preceded or followed by a letter or digit of any script.
-    return r"(^|[^\p{L}\p{Nd}])(" + "|".join(cues) + r")([^\p{L}\p{Nd}]|$)"
-
-
-def new_vs_longterm_users_nps(reviews: DataFrame, min_reviews: int = 10,
-                              new_cues=NEW_USER_CUES, long_cues=LONG_TERM_CUES) -> DataFrame:
-    """NPS of reviewers new to an app against long-term users, overall and per app.
-
-    The tables carry no reviewer id, so tenure is read from what the review
-    says: "just installed", "not sure yet" mark a new user; "since version",
-    "same as before", "after update" a long-term one.  Texts holding cues of
-    both kinds are counted as mixed and scored in neither group.  The whole
-    text is searched with two JVM-side regular expressions; reviews are then
-    tallied per app and tenure (a partial aggregate, so a hot app is combined
-    on the map side) and the groups are set side by side.
-
-    Rows: one ``overall`` row (``app_name`` NULL) and one ``app`` row per app
-    with at least ``min_reviews`` reviews in each group.
-    """
-    body = F.coalesce(F.col("translated_review"), F.lit(""))
-    is_new = body.rlike("(?iu)" + _cue_pattern(new_cues))
-    is_long = body.rlike("(?iu)" + _cue_pattern(long_cues))
-    tenure = (F.when(is_new & ~is_long, "new").when(is_long & ~is_new, "longterm")
-              .when(is_new & is_long, "mixed"))
-    stars = F.col("derived_rating")
-    per_app = (reviews.select("app_name", stars.alias("stars"), tenure.alias("tenure"))
-               .where(F.col("tenure").isNotNull())
-               .groupBy("app_name", "tenure")
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("stars") == 5).alias("p"),
-                    F.count_if(F.col("stars").isin(1, 2)).alias("d")))
-
-    def side_by_side(df, by):
-        def part(group, col):
-            return F.coalesce(F.sum(F.when(F.col("tenure") == group, F.col(col))), F.lit(0))
-        aggs = [part(g, c).alias(f"{g}_{c}") for g in ("new", "longterm", "mixed") for c in ("n", "p", "d")]
-        return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-    def scored(df):
-        return df.select(
-            "scope", "app_name",
-            F.col("new_n").alias("new_reviews"), numbers.nps("new_p", "new_d", "new_n").alias("new_nps"),
-            F.col("longterm_n").alias("longterm_reviews"),
-            numbers.nps("longterm_p", "longterm_d", "longterm_n").alias("longterm_nps"),
-            F.round(numbers.nps("longterm_p", "longterm_d", "longterm_n")
-                    - numbers.nps("new_p", "new_d", "new_n"), 1).alias("nps_gap"),
-            F.col("mixed_n").alias("mixed_reviews"))
-
-    overall = side_by_side(per_app, []).select(F.lit("overall").alias("scope"),
-                                               F.lit(None).cast("string").alias("app_name"), "*")
-    apps = (side_by_side(per_app, ["app_name"])
-            .where((F.col("new_n") >= min_reviews) & (F.col("longterm_n") >= min_reviews))
-            .select(F.lit("app").alias("scope"), "*"))
-    return scored(overall).unionByName(scored(apps))
-
-
-def _duck_cues(cues) -> str:
-    return "'(?i)" + _cue_pattern(cues).replace("'", "''") + "'"
-
-
-NEW_VS_LONGTERM_USERS_NPS_SQL = with_ctes(RATED_CTE) + f"""
-, t AS (
-    SELECT app_name, derived_rating AS stars,
-           regexp_matches(coalesce(translated_review, ''), {_duck_cues(NEW_USER_CUES)}) AS is_new,
-           regexp_matches(coalesce(translated_review, ''), {_duck_cues(LONG_TERM_CUES)}) AS is_long
-    FROM rated
-)
-, c AS (
-    SELECT app_name, CASE WHEN is_new AND NOT is_long THEN 'new' WHEN is_long AND NOT is_new THEN 'longterm'
-                          WHEN is_new AND is_long THEN 'mixed' END AS tenure, stars
-    FROM t
-)
-, g AS (
-    SELECT 'overall' AS scope, CAST(NULL AS VARCHAR) AS app_name,
-           count_if(tenure = 'new') AS new_n, count_if(tenure = 'new' AND stars = 5) AS new_p,
-           count_if(tenure = 'new' AND stars IN (1, 2)) AS new_d,
-           count_if(tenure = 'longterm') AS longterm_n, count_if(tenure = 'longterm' AND stars = 5) AS longterm_p,
-           count_if(tenure = 'longterm' AND stars IN (1, 2)) AS longterm_d, count_if(tenure = 'mixed') AS mixed_n
-    FROM c
-    UNION ALL
-    SELECT 'app', app_name,
-           count_if(tenure = 'new'), count_if(tenure = 'new' AND stars = 5), count_if(tenure = 'new' AND stars IN (1, 2)),
-           count_if(tenure = 'longterm'), count_if(tenure = 'longterm' AND stars = 5),
-           count_if(tenure = 'longterm' AND stars IN (1, 2)), count_if(tenure = 'mixed')
-    FROM c GROUP BY app_name
-    HAVING count_if(tenure = 'new') >= 10 AND count_if(tenure = 'longterm') >= 10
-)
-SELECT scope, app_name, CAST(new_n AS BIGINT) AS new_reviews,
-       round(100e0 * (new_p - new_d) / nullif(new_n, 0), 1) + 0e0 AS new_nps,
-       CAST(longterm_n AS BIGINT) AS longterm_reviews,
-       round(100e0 * (longterm_p - longterm_d) / nullif(longterm_n, 0), 1) + 0e0 AS longterm_nps,
-       round(round(100e0 * (longterm_p - longterm_d) / nullif(longterm_n, 0), 1)
-             - round(100e0 * (new_p - new_d) / nullif(new_n, 0), 1), 1) + 0e0 AS nps_gap,
-       CAST(mixed_n AS BIGINT) AS mixed_reviews
-FROM g
-"""

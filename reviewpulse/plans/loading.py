@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from reviewpulse import schema
-from reviewpulse.functions import scoring
+from reviewpulse.functions import periods, scoring
 from reviewpulse.operators.dedup import current_listings, latest_reviews
 from reviewpulse.plans.sql_common import APPS_CTE, RATED_CTE, with_ctes
 from reviewpulse.sources.store import ReviewStore
@@ -65,6 +65,7 @@ def review_store_rebuild(store: ReviewStore, catalog: DataFrame, raw_reviews: Da
     """
     apps_path = store.write_files(store.catalog_layout(current_listings(catalog)), "apps")
     reviews_path = store.write_files(store.review_layout(stored_reviews(raw_reviews)), "reviews", "review_month")
+    store.drop("import_lines")
     store.drop("reviews")
     store.drop("apps")
     apps = store.publish("apps", apps_path)
@@ -81,38 +82,6 @@ SELECT 'reviews', CAST(count(DISTINCT review_id) AS BIGINT) FROM app_reviews
 """
 
 
-def merge_reviews(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
-    """Merge newly arrived review rows into stored reviews.
-
-    ``current`` holds stored rows with ``loaded_at`` (ideally a table
-    bucketed by review_id, so only the incoming side is shuffled).  The
-    latest incoming version of each id replaces the stored one when it is
-    newer (its stars are recomputed), new ids are inserted and all other
-    rows are kept as they are.  Each merged row carries ``merge_action``:
-    'inserted', 'updated' or 'unchanged'.
-    """
-    incoming = latest_reviews(incoming_raw)
-    incoming = (incoming.withColumn("sentiment_polarity", scoring.clean_polarity("sentiment_polarity"))
-                .withColumn("derived_rating", scoring.derive_rating("sentiment_polarity")))
-    cols = schema.STORED_REVIEW_COLUMNS + ["loaded_at"]
-    cur = current.select(*cols).alias("c")
-    inc = incoming.select(*cols).alias("i")
-    j = cur.join(inc, F.col("c.review_id") == F.col("i.review_id"), "full_outer")
-    has_c, has_i = F.col("c.review_id").isNotNull(), F.col("i.review_id").isNotNull()
-    take_new = has_i & (~has_c | (F.col("i.loaded_at") > F.col("c.loaded_at")))
-    action = (F.when(has_i & ~has_c, F.lit("inserted")).when(has_i & has_c, F.lit("updated"))
-              .otherwise(F.lit("unchanged")))
-    return j.select(*[F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols],
-                    action.alias("merge_action"))
-
-
-def merge_summary(merged: DataFrame) -> DataFrame:
-    """One row: inserted, updated, unchanged and total review ids of a merge."""
-    a = F.col("merge_action")
-    return merged.agg(F.count_if(a == "inserted").alias("inserted"), F.count_if(a == "updated").alias("updated"),
-                      F.count_if(a == "unchanged").alias("unchanged"), F.count(F.lit(1)).alias("total"))
-
-
 def utc_timestamp(text: str):
     """A timestamp literal for a UTC wall-clock time, whatever the session zone."""
     moment = dt.datetime.fromisoformat(text)
@@ -122,27 +91,35 @@ def utc_timestamp(text: str):
     return F.timestamp_micros(F.lit(micros))
 
 
-def review_batch_merge(store: ReviewStore, raw_reviews: DataFrame, cutoff: str = "2019-01-01 00:00:00",
-                       buckets: int | None = None) -> DataFrame:
-    """Merge rows loaded at or after ``cutoff`` (UTC) into a store of earlier arrivals.
+def merge_arrivals(store: ReviewStore, arrivals: DataFrame) -> DataFrame:
+    """Merge review rows that arrived after everything stored into the review table.
 
-    The store is first built from the rows loaded before the cutoff, then the
-    later rows are merged in; the summary counts inserted, updated and
-    unchanged review ids.  The store is bucketed by review_id (``buckets``,
-    by default the session's shuffle partitions), so each merge shuffles only
-    the arriving rows.
+    The latest arriving version of a review replaces the stored one, in its
+    new month if the date changed; new reviews are added.  Only the months
+    that lose or gain a row are written again.  One row is returned: the
+    review ids inserted, updated and unchanged, and their total.
     """
-    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    cutoff_ts = utc_timestamp(cutoff)
-    before = raw_reviews.where(F.col("loaded_at") < cutoff_ts)
-    after = raw_reviews.where(F.col("loaded_at") >= cutoff_ts)
-    initial = latest_reviews(before)
-    initial = (initial.withColumn("sentiment_polarity", scoring.clean_polarity("sentiment_polarity"))
-               .withColumn("derived_rating", scoring.derive_rating("sentiment_polarity")))
-    current = store.write_bucketed(initial.select(*schema.STORED_REVIEW_COLUMNS, "loaded_at"),
-                                   "merge_reviews", "review_id", buckets)
-    merged = store.write_bucketed(merge_reviews(current, after), "merge_reviews", "review_id", buckets)
-    return merge_summary(merged)
+    stored = store.table("reviews")
+    incoming = stored_reviews(arrivals).withColumn("review_month", periods.month_key("review_date"))
+    held = stored.select("review_id", F.col("review_month").alias("held_in"), F.lit(True).alias("held"))
+    incoming = store.spark.read.parquet(store.write_files(incoming.join(held, "review_id", "left"), "merge_arrivals"))
+    touched = (incoming.select(F.col("review_month").alias("month"))
+               .union(incoming.where("held").select("held_in")).distinct())
+    kept = (stored.join(touched, F.col("review_month").eqNullSafe(F.col("month")), "left_semi")
+            .join(incoming.select("review_id"), "review_id", "left_anti"))
+    merged = kept.select(*schema.STORED_REVIEW_COLUMNS).union(incoming.select(*schema.STORED_REVIEW_COLUMNS))
+    store.replace_partitions("reviews", store.review_layout(merged), "review_month", touched)
+    total = store.table("reviews").agg(F.count(F.lit(1))).scalar()
+    return (incoming.agg(F.count_if(F.col("held").isNull()).alias("inserted"), F.count("held").alias("updated"))
+            .select("inserted", "updated", (total - F.col("inserted") - F.col("updated")).alias("unchanged"),
+                    total.alias("total")))
+
+
+def review_batch_merge(store: ReviewStore, raw_reviews: DataFrame, cutoff: str = "2019-01-01 00:00:00") -> DataFrame:
+    """Store the reviews loaded before ``cutoff`` (UTC), then merge the later rows into them."""
+    since = utc_timestamp(cutoff)
+    store.write_reviews(stored_reviews(raw_reviews.where(F.col("loaded_at") < since)))
+    return merge_arrivals(store, raw_reviews.where(F.col("loaded_at") >= since))
 
 
 REVIEW_BATCH_MERGE_SQL = """

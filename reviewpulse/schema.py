@@ -56,6 +56,21 @@ APP_RELEASES = T.StructType([
     T.StructField("release_notes", T.StringType()),
 ])
 
+# Which user wrote each review.
+REVIEW_AUTHORS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+])
+
+# One row per installation of an app by a user.
+APP_INSTALLS = T.StructType([
+    T.StructField("install_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("app_name", T.StringType()),
+    T.StructField("installed_on", T.DateType()),
+    T.StructField("removed_on", T.DateType()),
+])
+
 # The stored review table: the review columns plus the derived stars.
 STORED_REVIEW_COLUMNS = [
     "review_id", "app_name", "translated_review", "sentiment",
@@ -69,4 +84,6 @@ TABLE_SCHEMAS = {
     "app_catalog": APP_CATALOG,
     "review_import_rows": REVIEW_IMPORT_ROWS,
     "app_releases": APP_RELEASES,
+    "review_authors": REVIEW_AUTHORS,
+    "app_installs": APP_INSTALLS,
 }

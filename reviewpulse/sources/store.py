@@ -28,6 +28,9 @@ from reviewpulse.session import warehouse_root
 
 DEFAULT_DATABASE = "review_store"
 
+# The folder name Spark gives the partition of NULL keys.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def new_version() -> str:
     """A unique, time-ordered folder name for one write."""
@@ -80,6 +83,31 @@ class ReviewStore:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
         return self.table(table)
 
+    def replace_partitions(self, table: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
+        """Give the partitions named in ``touched`` the content of ``rows``.
+
+        Only these partitions are written, to a new folder that the table's
+        partitions are then pointed at; all others keep their files.
+        ``touched`` is one text column of partition values, a few per table.
+        Partitions without rows any more leave the table.
+        """
+        values = [r[0] for r in touched.distinct().collect()]
+        if not values:
+            return
+        path = self.write_files(rows, table, key)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        filled = {r[0] for r in written.select(key).distinct().collect()}
+        for value in values:
+            folder = NULL_PARTITION if value is None else value
+            part = f"PARTITION ({key} = '{folder}')"
+            name = self.name(table)
+            if value in filled:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part}")
+                self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{path}/{key}={folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
+        self.spark.catalog.refreshTable(self.name(table))
+
     # -- layouts ---------------------------------------------------------------
     def review_layout(self, reviews: DataFrame) -> DataFrame:
         """Stored review rows: the review columns, stars and the month partition key."""
@@ -97,31 +125,20 @@ class ReviewStore:
         return apps.select(*schema.CATALOG_COLUMNS).orderBy(F.asc_nulls_first("category"), "app_name")
 
     def write_reviews(self, reviews: DataFrame) -> DataFrame:
+        """Replace the review table; the log of upload lines it held starts anew."""
         path = self.write_files(self.review_layout(reviews), "reviews", "review_month")
+        self.drop("import_lines")
         return self.publish("reviews", path, partitioned=True)
 
     def write_catalog(self, apps: DataFrame) -> DataFrame:
         path = self.write_files(self.catalog_layout(apps), "apps")
         return self.publish("apps", path)
 
-    def write_bucketed(self, df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
-        """Write a new version bucketed and sorted by ``key`` and publish it.
-
-        Joins on ``key`` against a bucketed table shuffle only the other side.
-        The version is registered under a temporary name first and renamed
-        over the old table only after the write succeeded.
-        """
-        staged = f"{table}__{new_version().replace('-', '_')}"
-        (df.write.format("parquet").mode("errorifexists").bucketBy(buckets, key).sortBy(key)
-         .option("path", self.location(table)).saveAsTable(self.name(staged)))
-        self.drop(table)
-        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
-        return self.table(table)
-
     def append_reviews(self, reviews: DataFrame) -> None:
         """Add rows to the published review table (creating it if absent)."""
         if not self.exists("reviews"):
-            self.write_reviews(reviews)
+            path = self.write_files(self.review_layout(reviews), "reviews", "review_month")
+            self.publish("reviews", path, partitioned=True)
             return
         rows = self.review_layout(reviews)
         rows.write.mode("append").insertInto(self.name("reviews"))

@@ -35,3 +35,13 @@ def read_import_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_releases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release log of catalog apps."""
     return read_table(spark, source_dir, "app_releases")
+
+
+def read_authors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user behind each review."""
+    return read_table(spark, source_dir, "review_authors")
+
+
+def read_installs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installations of apps by users."""
+    return read_table(spark, source_dir, "app_installs")

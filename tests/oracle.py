@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("app_reviews", "app_catalog", "review_import_rows", "app_releases")
+SOURCE_TABLES = ("app_reviews", "app_catalog", "review_import_rows", "app_releases",
+                 "review_authors", "app_installs")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

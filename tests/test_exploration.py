@@ -46,17 +46,6 @@ def test_near_duplicates_group_within_app_only(spark):
         assert _jaccard(texts[x], texts[y]) >= 0.5
 
 
-def test_promoter_to_detractor_shift(spark):
-    later = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [review(1, "a", 0.9), review(1, "a", -0.9, loaded=later),
-            review(2, "a", -0.9), review(2, "a", 0.9, loaded=later),
-            review(3, "a", 0.9), review(3, "a", 0.9),
-            review(4, "b", 0.9)]
-    out = {r.app_name: r for r in exploration.promoter_to_detractor_shift(reviews_df(spark, rows)).collect()}
-    assert set(out) == {"a"}
-    assert (out["a"].resent_reviews, out["a"].promoter_to_detractor, out["a"].detractor_to_promoter) == (2, 1, 1)
-
-
 def test_trajectory_clusters_cover_apps_with_history(spark, sf_small):
     from reviewpulse import jobs
     out = jobs.app_trajectory_clusters(spark, sf_small).collect()
@@ -64,37 +53,6 @@ def test_trajectory_clusters_cover_apps_with_history(spark, sf_small):
     assert len({r.app_name for r in out}) == len(out)
 
 
-def test_tenure_groups_follow_stated_tenure(spark):
-    # Made-up review texts stating how long the reviewer has used the app.
-    rows = [
-        review(1, "a", 0.9, text="Not sure yet, just installed."),               # new, promoter
-        review(2, "a", -0.9, text="JUST INSTALLED and it crashed"),               # new, detractor
-        review(3, "a", 0.9, text="Works as always since version 2.1"),           # long-term, promoter
-        review(4, "a", 0.9, text="Same as before. Fine."),                       # long-term, promoter
-        review(5, "a", 0.0, text="So far, since the 17th."),                     # both: mixed
-        review(6, "a", 0.9, text="just installedness is not a word"),            # no whole phrase
-        review(7, "a", 0.9, text="éjust installed"),                              # letter before the phrase
-        review(8, "a", 0.9, text=None),                                           # no text
-        review(9, "b", -0.9, text="after update it broke"),                      # long-term, other app
-        review(9, "b", 0.9, text="after update it is fine again",                 # re-sent: replaces id 9
-               loaded=dt.datetime(2030, 1, 1)),
-    ]
-    out = exploration.new_vs_longterm_users_nps(rated_reviews(reviews_df(spark, rows)), min_reviews=2)
-    got = {(r.scope, r.app_name): r.asDict() for r in out.collect()}
-    overall = got[("overall", None)]
-    assert (overall["new_reviews"], overall["new_nps"]) == (2, 0.0)
-    assert (overall["longterm_reviews"], overall["longterm_nps"], overall["nps_gap"]) == (3, 100.0, 100.0)
-    assert overall["mixed_reviews"] == 1
-    assert set(got) == {("overall", None), ("app", "a")}
-    assert (got[("app", "a")]["longterm_reviews"], got[("app", "a")]["longterm_nps"]) == (2, 100.0)
-
-
-def test_tenure_groups_match_sql(spark, odd):
-    from reviewpulse import jobs
-    from tests.oracle import assert_same, duck
-    assert_same(jobs.new_vs_longterm_users_nps(spark, odd), duck(odd), exploration.NEW_VS_LONGTERM_USERS_NPS_SQL)
-
-
 def test_decline_streaks_skip_thin_months_and_keep_latest_tie(spark):
     from tests.rows import bucket_rows
     from reviewpulse.plans import trends

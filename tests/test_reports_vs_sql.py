@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from reviewpulse import jobs
-from reviewpulse.plans import (estimates, exploration, imports, keywords, loading, overview, quality,
-                               releases, scorecard, segments, trends)
+from reviewpulse.plans import (estimates, imports, keywords, loading, names, overview, quality, refresh,
+                               releases, scorecard, segments, trends, users)
 from reviewpulse.streaming import tallies
 from tests.oracle import assert_same, duck
 
@@ -83,7 +83,14 @@ REPORTS = {
     "release_window_nps": releases.RELEASE_WINDOW_NPS_SQL,
     "import_file_audit": imports.IMPORT_FILE_AUDIT_SQL,
     "heavy_hitter_apps": estimates.HEAVY_HITTER_APPS_SQL,
-    "promoter_to_detractor_shift": exploration.PROMOTER_TO_DETRACTOR_SHIFT_SQL,
+    "promoter_to_detractor_shift": users.PROMOTER_TO_DETRACTOR_SHIFT_SQL,
+    "new_vs_longterm_users_nps": users.NEW_VS_LONGTERM_USERS_NPS_SQL,
+    "removal_after_review": users.REMOVAL_AFTER_REVIEW_SQL,
+    "rival_switching": users.RIVAL_SWITCHING_SQL,
+    "complaint_terms": keywords.COMPLAINT_TERMS_SQL,
+    "app_name_repair_run": names.APP_NAME_REPAIR_RUN_SQL,
+    "app_month_scores_refresh": refresh.APP_MONTH_SCORES_REFRESH_SQL,
+    "upload_to_scores_run": imports.UPLOAD_TO_SCORES_RUN_SQL,
     "category_share_of_voice": segments.CATEGORY_SHARE_OF_VOICE_SQL,
     "app_nps_anomalies": trends.APP_NPS_ANOMALIES_SQL,
     "release_note_nps": releases.RELEASE_NOTE_NPS_SQL,
@@ -95,7 +102,6 @@ STORED = {
     "review_load": loading.REVIEW_LOAD_SQL,
     "review_store_rebuild": loading.REVIEW_STORE_REBUILD_SQL,
     "review_batch_merge": loading.REVIEW_BATCH_MERGE_SQL,
-    "import_staging": imports.IMPORT_STAGING_SQL,
     "nps_bucketing_run": scorecard.APP_SCORECARD_SQL,
     "monthly_trends_run": trends.MONTHLY_NPS_TREND_SQL,
     "app_rankings_run": segments.TOP_APPS_SQL,
