@@ -72,7 +72,7 @@ def app_month_scores_refresh(store: ReviewStore, raw_reviews: DataFrame,
 def _state_sql(condition: str) -> str:
     return f"""
     SELECT app_name, strftime(review_date, '%Y-%m') AS month, count(*) AS n,
-           count_if(p >= 0.5) AS pro, count_if(p IS NULL OR p < -0.1) AS det
+           count(*) FILTER (p >= 0.5) AS pro, count(*) FILTER (p IS NULL OR p < -0.1) AS det
     FROM (SELECT *, CASE WHEN NOT {is_nan('sentiment_polarity')} THEN sentiment_polarity END AS p
           FROM app_reviews WHERE {condition}
           QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) = 1)

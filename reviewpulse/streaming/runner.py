@@ -25,19 +25,6 @@ def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{stream_key(source_dir)}"
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed to the
-    shared folder) unless the session already names a provider; per-review
-    state grows with the number of reviews and must not live on the heap."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def read_table_stream(spark: SparkSession, source_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of one source table arriving in ``source_dir``, as a stream.

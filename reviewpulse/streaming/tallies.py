@@ -1,216 +1,152 @@
-"""Running tallies over a review stream, with re-sent reviews replacing old versions.
-
-Stage 1 keeps, per review_id, the version currently counted (its arrival
-time, app, month and stars) in Spark's state store and turns every newer
-version into two change rows: -1 for the version it replaces and +1 for
-itself.  Older or repeated versions change nothing.  The change rows go to
-a file sink, so each is committed exactly once.
-
-Stage 2 reads the change log as a stream and keeps one small aggregate row
-per key (app, month or app-day) in the state store; each micro-batch
-publishes the full, current result.  Because every figure is a sum of
-signed changes, the final result is the same however the arrivals were
-split into batches or the job was stopped and resumed.
+"""Running figures over a review stream, with re-sent reviews replacing old versions.
+
+Each stream appends a few columns of every arriving review version to an
+arrival log.  What a batch adds to the log depends only on the batch, so one
+that is processed again after a failure repeats rows and never changes them;
+readers take equal rows once.
 """
 
 from __future__ import annotations
 
-import uuid
-from typing import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reviewpulse.functions import numbers, periods, scoring
 from reviewpulse.plans.sql_common import D, N, NPS, P, RATED_CTE, with_ctes
 from reviewpulse.streaming.runner import run_available
 
-CHANGE_SCHEMA = ("review_id long, sign int, app_name string, month string, "
-                 "derived_rating int, loaded_us long")
-STATE_SCHEMA = "loaded_us long, app_name string, month string, derived_rating int"
+VERSION_SCHEMA = "review_id long, app_name string, review_date date, stars int, loaded_at timestamp"
+TALLY_SCHEMA = "app_name string, reviews long, promoters long, detractors long, batch long"
+
+
+def versions(reviews: DataFrame) -> DataFrame:
+    """The columns of a review version that scores depend on."""
+    return reviews.select("review_id", "app_name", "review_date",
+                          scoring.derive_rating("sentiment_polarity").alias("stars"), "loaded_at")
+
+
+def log_arrivals(reviews: DataFrame, root: str) -> DataFrame:
+    """Append the available review versions to ``<root>/arrivals``; return the log, copies taken once."""
+    run_available(versions(reviews).writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{root}/arrivals").option("checkpointLocation", f"{root}/_checkpoint_arrivals")
+                  .trigger(availableNow=True).start())
+    log = reviews.sparkSession.read.schema(VERSION_SCHEMA).parquet(f"{root}/arrivals")
+    return log.dropDuplicates(["review_id", "loaded_at"])
 
 
-def review_changes(reviews: DataFrame) -> DataFrame:
-    """Signed change rows from a stream of review versions (stage 1).
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys ``path`` does not hold yet; return all it holds."""
+    spark = rows.sparkSession
+    try:
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(*keys), keys, "left_anti")
+    except AnalysisException:  # nothing was written there yet
+        pass
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-    The state function is defined here so it is shipped to the Python
-    workers by value, with no need to install this package on executors.
+
+def tally_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per app, what newly arrived versions add to its counts, less the versions they replace.
+
+    Only the latest version of a review counts; one older than a version
+    already counted changes nothing.
     """
-    def _change_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per review_id: retract the counted version when a newer one arrives."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["loaded_us"].idxmax()]
-        out = []
-        if state.exists:
-            old_loaded, old_app, old_month, old_stars = state.get
-            if newest["loaded_us"] <= old_loaded:
-                return
-            out.append((key[0], -1, old_app, old_month, old_stars, old_loaded))
-        app = None if pd.isna(newest["app_name"]) else newest["app_name"]
-        month = None if pd.isna(newest["month"]) else newest["month"]
-        stars = int(newest["derived_rating"])
-        loaded = int(newest["loaded_us"])
-        out.append((key[0], 1, app, month, stars, loaded))
-        state.update((loaded, app, month, stars))
-        yield pd.DataFrame(out, columns=["review_id", "sign", "app_name", "month", "derived_rating", "loaded_us"])
-
-    slim = reviews.select(
-        "review_id", "app_name",
-        periods.month_key("review_date").alias("month"),
-        scoring.derive_rating("sentiment_polarity").alias("derived_rating"),
-        F.unix_micros("loaded_at").alias("loaded_us"))
-    return slim.groupBy("review_id").applyInPandasWithState(
-        _change_rows, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_change_log(reviews: DataFrame, root: str):
-    """Stage 1 query: write signed change rows to ``<root>/changes``."""
-    return (review_changes(reviews).writeStream.format("parquet")
-            .option("path", f"{root}/changes").option("checkpointLocation", f"{root}/_checkpoint_changes")
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def _publish_full(spark: SparkSession, root: str, table: str):
-    """foreachBatch sink writing the complete result of each batch as a new version."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch writes a second attempt beside the first; readers
-        # take one attempt, so replays never double a result.
-        path = f"{root}/{table}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(path)
-    return write
-
-
-def latest_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The most recent complete result written by ``_publish_full``."""
-    versions = spark.read.parquet(f"{root}/{table}")
-    last = versions.agg(F.max(F.struct("batch", "attempt"))).scalar()
-    return versions.where(F.struct("batch", "attempt") == last).drop("batch", "attempt")
-
-
-def app_tally_from_changes(changes: DataFrame) -> DataFrame:
-    """Stage 2 aggregate: per app, signed sums of reviews and buckets."""
-    s = F.col("sign")
-    return changes.groupBy("app_name").agg(
-        F.sum(s).alias("reviews"),
-        F.sum(F.when(F.col("derived_rating") == 5, s).otherwise(0)).alias("promoters"),
-        F.sum(F.when(F.col("derived_rating").isin(1, 2), s).otherwise(0)).alias("detractors"))
+    def latest(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("review_id").agg(F.max(F.struct("loaded_at", "app_name", "stars")).alias(name))
+
+    both = latest(arrived, "new").join(
+        latest(earlier.join(arrived.select("review_id").distinct(), "review_id", "left_semi"), "old"), "review_id", "left")
+    newer = both.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+    signed = newer.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")),
+        F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))).alias("c")).select("c.sign", "c.v.*")
+    sign = F.col("sign").cast("long")
+    return signed.where(F.col("stars").isNotNull()).groupBy("app_name").agg(
+        F.sum(sign).alias("reviews"),
+        F.sum(F.when(F.col("stars") == 5, sign).otherwise(0)).alias("promoters"),
+        F.sum(F.when(F.col("stars").isin(1, 2), sign).otherwise(0)).alias("detractors"))
 
 
 def stream_app_tally(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
-    """Running per-app tally and NPS, re-sent reviews replacing earlier versions."""
-    run_available(start_change_log(reviews, root))
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{root}/changes")
-    q = (app_tally_from_changes(changes).writeStream.outputMode("complete")
-         .option("checkpointLocation", f"{root}/_checkpoint_tally")
-         .foreachBatch(_publish_full(spark, root, "tally")).trigger(availableNow=True).start())
-    run_available(q)
-    t = latest_published(spark, root, "tally").where(F.col("reviews") > 0)
-    return t.select("app_name", F.col("reviews").cast("long").alias("reviews"),
-                    F.col("promoters").cast("long").alias("promoters"),
-                    F.col("detractors").cast("long").alias("detractors"),
-                    numbers.nps("promoters", "detractors", "reviews").alias("nps_score"))
-
-
-def month_deadline_us(month="month", grace_days: int = 60):
-    """Arrival deadline of a month, in epoch microseconds: the first day of
-    the next month plus ``grace_days``, at 00:00 UTC."""
-    start = periods.month_start_from_key(month)
-    close = F.date_add(F.add_months(start, 1), grace_days)
-    return F.unix_date(close).cast("long") * F.lit(86_400_000_000)
-
-
-def monthly_from_changes(changes: DataFrame, grace_days: int = 60) -> DataFrame:
-    """Stage 2 aggregate: per month, on-time and late signed counts."""
-    s = F.col("sign")
-    on_time = F.col("loaded_us") < month_deadline_us("month", grace_days)
-    dated = changes.where(F.col("month").isNotNull())
-    return dated.groupBy("month").agg(
-        F.sum(F.when(on_time, s).otherwise(0)).alias("reviews"),
-        F.sum(F.when(on_time & (F.col("derived_rating") == 5), s).otherwise(0)).alias("promoters"),
-        F.sum(F.when(on_time & F.col("derived_rating").isin(1, 2), s).otherwise(0)).alias("detractors"),
-        F.sum(F.when(~on_time, s).otherwise(0)).alias("late_dropped"),
-        F.max("loaded_us").alias("last_arrival_us"))
-
-
-def _publish_months(spark: SparkSession, root: str, grace_days: int):
-    """Write the full monthly table, then append the months that have just
-    closed (arrivals have passed their deadline) to the closed-month log,
-    each month once."""
-    full_write = _publish_full(spark, root, "monthly")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        full_write(batch, batch_id)
-        full = latest_published(spark, root, "monthly")
-        arrived = full.agg(F.max("last_arrival_us")).scalar()
-        closed = full.where(month_deadline_us("month", grace_days) <= arrived)
-        closed_dir = f"{root}/closed_months"
-        try:
-            emitted = spark.read.parquet(closed_dir).select("month")
-            closed = closed.join(emitted, "month", "left_anti")
-        except AnalysisException:
-            pass
-        closed.write.mode("append").parquet(closed_dir)
-    return write
+    """Running per-app tally and NPS, re-sent reviews replacing earlier versions.
+
+    Every batch joins its review ids with the versions logged before it and
+    stores the change of each app's counts; the tally is the sum of changes.
+    """
+    arrivals, changes = f"{root}/versions", f"{root}/tally_changes"
 
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(arrivals)
+        log = spark.read.schema(VERSION_SCHEMA + ", batch long").parquet(arrivals)
+        changed = tally_changes(log.where(F.col("batch") == batch_id), log.where(F.col("batch") < batch_id))
+        changed.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(changes)
 
-def stream_monthly_nps(spark: SparkSession, reviews: DataFrame, root: str, grace_days: int = 60) -> DataFrame:
-    """Monthly NPS from a review stream; rows arriving after a month's
-    deadline are left out of its score and counted in ``late_dropped``."""
-    run_available(start_change_log(reviews, root))
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{root}/changes")
-    q = (monthly_from_changes(changes, grace_days).writeStream.outputMode("complete")
-         .option("checkpointLocation", f"{root}/_checkpoint_monthly")
-         .foreachBatch(_publish_months(spark, root, grace_days)).trigger(availableNow=True).start())
-    run_available(q)
-    m = latest_published(spark, root, "monthly").where((F.col("reviews") > 0) | (F.col("late_dropped") > 0))
-    return m.select("month", F.col("reviews").cast("long").alias("reviews"),
-                    numbers.nps("promoters", "detractors", "reviews").alias("nps_score"),
-                    F.col("late_dropped").cast("long").alias("late_dropped"))
-
-
-def detractor_days(rows: DataFrame, min_reviews: int) -> DataFrame:
-    """App-days of arrivals meeting the alert rule, from de-duplicated rows."""
-    rated = rows.where(F.col("app_name").isNotNull()).withColumn(
-        "derived_rating", scoring.derive_rating("sentiment_polarity"))
-    days = (rated.groupBy("app_name", F.window("loaded_at", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("reviews"),
-                 F.count_if(F.col("derived_rating").isin(1, 2)).alias("detractors")))
-    alerts = days.where((F.col("reviews") >= min_reviews) & (F.col("detractors") * 2 >= F.col("reviews")))
-    return alerts.select("app_name", periods.utc_date(F.col("w.start")).alias("day"), "reviews", "detractors")
+    run_available(versions(reviews).writeStream.foreachBatch(count_batch)
+                  .option("checkpointLocation", f"{root}/_checkpoint_tally").trigger(availableNow=True).start())
+    counts = ["reviews", "promoters", "detractors"]
+    tally = (spark.read.schema(TALLY_SCHEMA).parquet(changes).dropDuplicates(["batch", "app_name"])
+             .groupBy("app_name").agg(*[F.sum(c).alias(c) for c in counts]).where(F.col("reviews") > 0))
+    return tally.select("app_name", *counts, numbers.nps("promoters", "detractors", "reviews").alias("nps_score"))
 
 
-def stream_detractor_alerts(spark: SparkSession, reviews: DataFrame, root: str,
-                            min_reviews: int = 20, delay_days: int = 1,
-                            source: DataFrame | None = None) -> DataFrame:
+def closing_time(month_start="month_start", grace_days: int = 60):
+    """When a month closes: ``grace_days`` after the first day of the next month, 00:00 UTC."""
+    closing_day = F.date_add(F.add_months(month_start, 1), grace_days)
+    return F.timestamp_seconds(F.unix_date(closing_day).cast("long") * 86_400)
+
+
+def month_scores(log: DataFrame, grace_days: int = 60) -> DataFrame:
+    """Every month as it stood at its closing, or stands now, and its late reviews.
+
+    A version counts for its month if it came before the closing and no
+    newer version of the review did.
+    """
+    following = F.lead("loaded_at").over(Window.partitionBy("review_id").orderBy("loaded_at"))
+    dated = (log.withColumn("replaced_at", following).where(F.col("review_date").isNotNull())
+             .withColumn("month_start", F.trunc("review_date", "month"))
+             .withColumn("closes_at", closing_time(grace_days=grace_days)))
+    late = F.col("loaded_at") >= F.col("closes_at")
+    counted = ~late & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= F.col("closes_at")))
+    # Per review and month first: late versions of one review are one late review.
+    per_review = dated.groupBy("month_start", "closes_at", "review_id").agg(
+        F.max(F.when(counted, F.col("stars"))).alias("stars"), F.bool_or(late).alias("late"))
+    return per_review.groupBy("month_start", "closes_at").agg(
+        F.count("stars").alias("reviews"), F.count_if(F.col("stars") == 5).alias("promoters"),
+        F.count_if(F.col("stars").isin(1, 2)).alias("detractors"), F.count_if("late").alias("late_dropped"))
+
+
+def stream_monthly_nps(spark: SparkSession, reviews: DataFrame, root: str, grace_days: int = 60) -> DataFrame:
+    """Monthly NPS from a review stream, each month scored once, when it closes.
+
+    Scores of closed months are kept in ``<root>/closed_months`` and stay as
+    they are; reviews that arrive for them later are counted in
+    ``late_dropped``.  Months still open are scored as they stand.
+    """
+    log = log_arrivals(reviews, root)
+    months = month_scores(log, grace_days)
+    now = log.agg(F.max("loaded_at")).scalar()
+    score = ["month_start", "reviews", "promoters", "detractors"]
+    closed = append_new(months.where(F.col("closes_at") <= now).select(*score), f"{root}/closed_months", ["month_start"])
+    current = months.where(F.col("closes_at") > now).select(*score)
+    scored = closed.union(current).join(months.select("month_start", "late_dropped"), "month_start")
+    return scored.where((F.col("reviews") > 0) | (F.col("late_dropped") > 0)).select(
+        periods.month_key("month_start").alias("month"), "reviews",
+        numbers.nps("promoters", "detractors", "reviews").alias("nps_score"), "late_dropped")
+
+
+def stream_detractor_alerts(spark: SparkSession, reviews: DataFrame, root: str, min_reviews: int = 20) -> DataFrame:
     """Alerts for app-days of arrivals with at least ``min_reviews`` reviews
     of which at least half are detractors.
 
-    Exact copies (same review_id and loaded_at) count once; a re-sent review
-    counts again on its own arrival day.  Days are windows on arrival time;
-    with a watermark ``delay_days`` behind the latest arrival, each app-day
-    is emitted once, when its day has closed, to an append-only file sink -
-    a restart never repeats one.  When the input is finite (``source`` holds
-    the same rows as the stream), its end closes the days still open: they
-    are computed from the last ``delay_days + 1`` whole days of arrivals and
-    returned with the emitted ones.
+    A re-sent review counts again on its own arrival day.  Days are judged
+    once the available input is logged; each alert is written to
+    ``<root>/alerts`` once, and a later run adds only alerts for other app-days.
     """
-    rows = (reviews.withWatermark("loaded_at", f"{delay_days} days")
-            .dropDuplicatesWithinWatermark(["review_id", "loaded_at"]))
-    q = (detractor_days(rows, min_reviews).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint_alerts")
-         .trigger(availableNow=True).start())
-    run_available(q)
-    emitted = spark.read.parquet(f"{root}/alerts")
-    if source is None:
-        return emitted
-    arrival_day = periods.utc_date("loaded_at")
-    cut = F.date_sub(source.agg(F.max(arrival_day)).scalar(), delay_days + 1)
-    tail = source.where(arrival_day >= cut).dropDuplicates(["review_id", "loaded_at"])
-    still_open = detractor_days(tail, min_reviews).join(
-        emitted.select("app_name", "day"), ["app_name", "day"], "left_anti")
-    return emitted.unionByName(still_open)
+    log = log_arrivals(reviews, root).where(F.col("app_name").isNotNull())
+    days = log.groupBy("app_name", periods.utc_date("loaded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("stars").isin(1, 2)).alias("detractors"))
+    alerts = days.where((F.col("reviews") >= min_reviews) & (F.col("detractors") * 2 >= F.col("reviews")))
+    return append_new(alerts, f"{root}/alerts", ["app_name", "day"])
 
 
 STREAM_APP_TALLY_SQL = with_ctes(RATED_CTE) + f"""
@@ -218,17 +154,28 @@ SELECT app_name, {N} AS reviews, {P} AS promoters, {D} AS detractors, {NPS} AS n
 FROM rated GROUP BY app_name
 """
 
-STREAM_MONTHLY_NPS_SQL = with_ctes(RATED_CTE) + """
-, m AS (
-    SELECT strftime(review_date, '%Y-%m') AS month, derived_rating,
-           loaded_at < CAST(date_trunc('month', review_date) + INTERVAL 1 MONTH + INTERVAL 60 DAY AS DATE)::TIMESTAMP AT TIME ZONE 'UTC' AS on_time
-    FROM rated WHERE review_date IS NOT NULL
+STREAM_MONTHLY_NPS_SQL = """
+WITH v AS (
+    SELECT DISTINCT ON (review_id, loaded_at) review_id, loaded_at, review_date,
+           CASE WHEN lower(CAST(sentiment_polarity AS VARCHAR)) NOT LIKE '%nan' THEN sentiment_polarity END AS p
+    FROM app_reviews
+), m AS (
+    SELECT DISTINCT date_trunc('month', review_date) AS m,
+           CAST(date_trunc('month', review_date) + INTERVAL 1 MONTH + INTERVAL 60 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS closes_at
+    FROM v WHERE review_date IS NOT NULL
+), standing AS (
+    SELECT m.m, arg_max_null(date_trunc('month', v.review_date), v.loaded_at) AS in_month, arg_max_null(v.p, v.loaded_at) AS p
+    FROM m JOIN v ON v.loaded_at < m.closes_at GROUP BY m.m, v.review_id
+), s AS (
+    SELECT m, count(*) AS n, count(*) FILTER (p >= 0.5) AS pro, count(*) FILTER (p IS NULL OR p < -0.1) AS det
+    FROM standing WHERE in_month = m GROUP BY m
+), l AS (
+    SELECT m.m, count(DISTINCT review_id) AS late
+    FROM m JOIN v ON date_trunc('month', v.review_date) = m.m AND v.loaded_at >= m.closes_at GROUP BY m.m
 )
-SELECT month, CAST(count_if(on_time) AS BIGINT) AS reviews,
-       round(100e0 * (count_if(on_time AND derived_rating = 5) - count_if(on_time AND derived_rating <= 2))
-             / nullif(count_if(on_time), 0), 1) + 0e0 AS nps_score,
-       CAST(count_if(NOT on_time) AS BIGINT) AS late_dropped
-FROM m GROUP BY month
+SELECT strftime(m, '%Y-%m') AS month, CAST(coalesce(n, 0) AS BIGINT) AS reviews,
+       round(100e0 * (pro - det) / n, 1) + 0e0 AS nps_score, CAST(coalesce(late, 0) AS BIGINT) AS late_dropped
+FROM s FULL JOIN l USING (m)
 """
 
 STREAM_DETRACTOR_ALERTS_SQL = """
