@@ -451,7 +451,7 @@ def heavy_hitter_apps(spark, source_dir):
 
 def sampled_nps_estimate(spark, source_dir):
     from reviewpulse.plans import estimates
-    return estimates.sampled_nps_estimate(_reviews(spark, source_dir))
+    return estimates.sampled_nps_estimate(tables.read_reviews(spark, source_dir))
 
 
 def nps_bootstrap_intervals(spark, source_dir):

@@ -23,19 +23,6 @@ def uniform_hash(cols: list[str], seed: int) -> F.Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def bernoulli_sample(df: DataFrame, key: list[str], fraction: float, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (decided by a
-    hash of its key, so re-runs and retried tasks keep the same rows).
-
-    The row with the smallest draw is always kept, so a non-empty input never
-    gives an empty sample.
-    """
-    u = uniform_hash(key, seed)
-    drawn = df.withColumn("_u", u)
-    smallest = drawn.agg(F.min("_u")).scalar()
-    return drawn.where((F.col("_u") < fraction) | (F.col("_u") == smallest)).drop("_u")
-
-
 def multinomial_bootstrap(tallies: DataFrame, key: str = "app_name", resamples: int = 200,
                           seed: int = 7, level: float = 0.95) -> DataFrame:
     """Bootstrap NPS intervals from per-group bucket counts.

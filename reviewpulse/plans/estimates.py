@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from reviewpulse.functions import numbers
 from reviewpulse.operators import sketches
+from reviewpulse.operators.dedup import rated_reviews
 from reviewpulse.operators.tally import nps_score, tally, with_min_volume
 from reviewpulse.plans.sql_common import RATED_CTE, with_ctes
 
@@ -38,29 +39,18 @@ GROUP BY app_name HAVING count(*) >= 0.01 * (SELECT count(*) FROM rated WHERE ap
 """
 
 
-def sampled_nps_estimate(reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sampled_nps_estimate(raw_reviews: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Overall NPS estimated from an independent per-review sample.
 
-    Each review is kept when a hash of its id (uniform in [0, 1)) falls
-    below ``fraction``, so reruns and retried tasks keep the same reviews.
-    One aggregation computes the sample's tally and, for the case of an
-    empty sample, the review with the smallest draw, which is then kept.
+    A review is drawn when a hash of its id (uniform in [0, 1)) falls below
+    ``fraction``, so all its versions are drawn together, before the latest
+    is picked, and reruns draw the same reviews.  If none is drawn, the one
+    with the smallest hash is taken.
     """
-    u = sketches.uniform_hash(["review_id"], seed)
-    s = F.col("derived_rating")
-    drawn = reviews.select(u.alias("u"), s)
-    kept = F.col("u") < fraction
-    agg = drawn.agg(
-        F.count_if(kept).alias("n"),
-        F.count_if(kept & (s == 5)).alias("p"),
-        F.count_if(kept & s.isin(1, 2)).alias("d"),
-        F.min("u").alias("u_min"),
-        F.min_by(s, F.col("u")).alias("s_min"))
-    fallback = (F.col("n") == 0) & F.col("u_min").isNotNull()
-    n = F.col("n") + fallback.cast("long")
-    p = F.col("p") + (fallback & (F.col("s_min") == 5)).cast("long")
-    d = F.col("d") + (fallback & F.col("s_min").isin(1, 2)).cast("long")
-    return agg.select(n.alias("sample_reviews"), numbers.nps(p, d, n).alias("nps_estimate"))
+    drawn = raw_reviews.withColumn("u", sketches.uniform_hash(["review_id"], seed))
+    smallest = drawn.agg(F.min("u")).scalar()
+    sample = rated_reviews(drawn.where((F.col("u") < fraction) | ((F.col("u") == smallest) & (smallest >= fraction))))
+    return tally(sample).select(F.col("reviews").alias("sample_reviews"), nps_score().alias("nps_estimate"))
 
 
 def nps_bootstrap_intervals(reviews: DataFrame, min_reviews: int = 100, resamples: int = 200,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every reviewpulse session wants: UTC so calendar dates of arrival
 # times do not move with the host, AQE so joins and partition counts are
@@ -54,6 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder, for several outputs to read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root of managed tables (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

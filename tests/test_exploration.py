@@ -46,6 +46,28 @@ def test_near_duplicates_group_within_app_only(spark):
         assert _jaccard(texts[x], texts[y]) >= 0.5
 
 
+def test_near_duplicates_find_pairs_at_the_threshold(spark):
+    """Made-up pairs of 3-shingle likeness 0.62 (16 shared of 26) amid one popular app."""
+    rows = []
+    for n in range(150):
+        words = [f"w{n}x{i}" for i in range(23)]
+        other = words[:18] + [f"v{n}x{i}" for i in range(5)]
+        rows += [review(2 * n + 1, "a", 0.1, text=" ".join(words)), review(2 * n + 2, "a", 0.1, text=" ".join(other))]
+    assert 0.6 <= _jaccard(rows[0][2], rows[1][2]) < 0.65
+    out = duplicates.near_duplicate_reviews(rated_reviews(reviews_df(spark, rows))).collect()
+    assert len(out) >= 0.95 * 300
+    assert all(r.group_id == (r.review_id - 1) // 2 * 2 + 1 for r in out)
+
+
+def test_long_chains_of_links_form_one_group(spark):
+    from reviewpulse.session import checkpoint_root
+    checkpoint_root(spark)
+    ids = [(i * 389) % 1009 for i in range(1, 1009)]  # a chain through shuffled ids
+    links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(5001, 5000)], "a long, b long")
+    got = {r.text_id: r.label for r in duplicates.connected_groups(links).collect()}
+    assert got == {**{i: 1 for i in ids}, 5000: 5000, 5001: 5000}
+
+
 def test_trajectory_clusters_cover_apps_with_history(spark, sf_small):
     from reviewpulse import jobs
     out = jobs.app_trajectory_clusters(spark, sf_small).collect()
