@@ -6,17 +6,22 @@ declares, the suffix of its address, and its host.  Priors are smoothed down a
 hierarchy, all documents -> suffix -> host, so a host with few documents leans
 on its suffix.  The trigram model is fitted on the documents themselves, with
 their declared languages as labels, and all counts come from grouped
-aggregation over whole tables.
+aggregation over whole tables.  The languages are those that the documents
+declare, and one more hypothesis stands for all others: a text whose trigrams
+are about as unusual in its best language as foreign texts are is in none of them.
 
 Defined results: a null or empty text, and one without a letter, is rejected
-whatever its source says; an unknown or missing declaration is evidence of its
-own kind; a null host counts as one host without a name; repeated rows are
+whatever its source says, and so is one in a language that no document
+declares; without any declaration no language can be learnt and every text is
+rejected; a missing declaration, or one that names no language, is evidence of
+its own kind; a null host counts as one host without a name; repeated rows are
 judged one by one; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from reviewpulse.llm import textarrays as ta
 from reviewpulse.llm.staging import staged
 
-LANGUAGES = ("de", "en", "es", "fr")
+NO_LANGUAGE = ("mis", "mul", "und", "zxx")
+"""Codes that stand for several languages, an unknown one or none."""
 BUCKETS = 1 << 14
 """Trigrams are counted by hash in so many buckets, which bounds the model."""
 TEXT_WEIGHT = 0.2
@@ -33,6 +39,8 @@ TEXT_WEIGHT = 0.2
 SMOOTHING = 20.0
 """Documents that a level's parent in the prior hierarchy is worth."""
 MIN_CONFIDENCE = 0.6
+OWN_SPREAD = 1.0
+"""Mean log-probability by which texts of one language differ among themselves; so far off, none counts as foreign."""
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[0x41:0x5B] += 32
@@ -57,42 +65,73 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), ta.per_text(kept, offsets)
 
 
-def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
-    """Log-probability of each trigram bucket in each language, from all rows of (text, declared)."""
+def declared_language(declared: Column) -> Column:
+    """Language code that a declaration such as ``en-US`` begins with; ``other`` if it names none, ``none`` for null."""
+    code = F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2,3})(?![a-z0-9])", 1)
+    return F.when(declared.isNull(), "none").when((code == "") | code.isin(*NO_LANGUAGE), "other").otherwise(code)
+
+
+@dataclass(frozen=True)
+class TrigramModel:
+    languages: list[str]
+    logs: np.ndarray
+    """Log-probability of each trigram bucket in each language."""
+    strange: np.ndarray
+    """Mean log-probability per language below which a text is rather in none of them."""
+
+
+def fit_trigrams(labelled: DataFrame) -> TrigramModel:
+    """The trigrams of each declared language, from all rows of (text, declared)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), BUCKETS), np.int64)
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in ta.slices(batch):
                 buckets, bounds = trigrams(part.column("text"))
-                label = np.array([languages.index(d) for d in part.column("declared").to_pylist()], np.int64)
+                codes, label = np.unique(part.column("declared").to_numpy(zero_copy_only=False).astype(str),
+                                         return_inverse=True)
                 own = np.repeat(label, np.diff(bounds))
-                counts += np.bincount(own * BUCKETS + buckets, minlength=counts.size).reshape(counts.shape)
-        language, bucket = np.nonzero(counts)
-        yield pa.RecordBatch.from_pydict({"language": language, "bucket": bucket, "n": counts[language, bucket]})
-
-    rows = (labelled.select("text", "declared").filter(F.col("declared").isin(*languages))
-            .mapInArrow(counted, "language long, bucket long, n long")
-            .groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect())  # at most languages * BUCKETS rows
-    counts = np.full((len(languages), BUCKETS), 0.5)
-    for row in rows:
-        counts[row["language"], row["bucket"]] += row["n"]
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-
+                for k, code in enumerate(codes.tolist()):
+                    found = np.bincount(buckets[own == k], minlength=BUCKETS)
+                    counts[code] = counts[code] + found if code in counts else found
+        for code, found in counts.items():
+            seen = np.flatnonzero(found)
+            yield pa.RecordBatch.from_pydict({"language": pa.array([code] * len(seen), pa.string()), "bucket": seen,
+                                              "n": found[seen]})
+
+    table = (labelled.select("text", "declared").filter(~F.col("declared").isin("other", "none"))
+             .mapInArrow(counted, "language string, bucket long, n long")
+             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())  # at most BUCKETS rows a language
+    languages, label = np.unique(np.array(table.column("language").to_pylist(), str), return_inverse=True)
+    counts = np.zeros((len(languages), BUCKETS))
+    counts[label, table.column("bucket").to_numpy()] = table.column("n").to_numpy()
+    logs = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
+    # Mean score in each language (columns) of the texts of each language and of evenly dealt trigrams (rows).
+    shares = np.vstack([counts / counts.sum(axis=1, keepdims=True), np.full(BUCKETS, 1 / BUCKETS)])
+    means = shares @ logs.T
+    strange = [means[k, k] - max((means[k, k] - np.median(np.delete(means[:, k], k))) / 2, OWN_SPREAD)
+               for k in range(len(languages))]
+    return TrigramModel(languages.tolist(), logs.astype(np.float32), np.array(strange))
+
+
+def text_evidence(model: TrigramModel):
+    """A column function: weighted log-likelihood of a text in each language and in none of them; null without letters."""
+    size = len(model.languages) + 1
 
-def text_evidence(model: np.ndarray):
-    """A column function: weighted log-likelihood of a text in each language; null without letters."""
     @F.arrow_udf("array<float>")
     def score(texts: pa.Array) -> pa.Array:
         out, empty = [], []
         for part in ta.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
             buckets, bounds = trigrams(part.column("text"))
-            total = np.concatenate([np.zeros((len(model), 1)), np.cumsum(model[:, buckets], axis=1, dtype=np.float64)],
-                                   axis=1)
-            out.append(TEXT_WEIGHT * (total[:, bounds[1:]] - total[:, bounds[:-1]]).T)
+            scores = np.empty((len(bounds) - 1, size))
+            for k, logs in enumerate(model.logs):
+                total = np.concatenate([[0.0], np.cumsum(logs[buckets], dtype=np.float64)])
+                scores[:, k] = total[bounds[1:]] - total[bounds[:-1]]
+            scores[:, -1] = np.diff(bounds) * model.strange[scores[:, :-1].argmax(axis=1)]
+            out.append(TEXT_WEIGHT * scores)
             empty.append(np.diff(bounds) == 0)
-        scores = np.concatenate(out) if out else np.zeros((0, len(model)))
+        scores = np.concatenate(out) if out else np.zeros((0, size))
         none = np.concatenate(empty) if empty else np.zeros(0, bool)
-        ends = np.arange(len(scores) + 1) * len(model)
+        ends = np.arange(len(scores) + 1) * size
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(scores.ravel(), pa.float32()),
                                         mask=pa.array(none))
 
@@ -115,22 +154,24 @@ def declared_in_markup(html: Column) -> Column:
     return F.when(code != "", code)
 
 
-def _shares(counts: str, parent: Column, languages: tuple[str, ...]) -> Column:
+def _shares(counts: str, parent: Column) -> Column:
     """Smoothed share of each language among the counts, leaning on the parent's shares."""
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
     return F.zip_with(counts, parent, lambda n, p: (n + SMOOTHING * p) / (total + SMOOTHING))
 
 
 def with_language(rows: DataFrame, text: Column, declared: Column, host: Column,
-                  languages: tuple[str, ...] = LANGUAGES, prefix: str = "_seen_") -> DataFrame:
+                  prefix: str = "_seen_") -> DataFrame:
     """``rows`` with two more columns: ``<prefix>language`` (null if rejected) and ``<prefix>confidence``."""
     name = lambda x: f"{prefix}{x}"
     evidence = {
-        "declared": F.when(F.lower(declared).isin(*languages), F.lower(declared)).otherwise(
-            F.when(declared.isNull(), "none").otherwise("other")),
+        "declared": declared_language(declared),
         "host": F.coalesce(host, F.lit("")), "suffix": address_suffix(host)}
-    model = fit_trigrams(rows.select(text.alias("text"), evidence["declared"].alias("declared")), languages)
+    model = fit_trigrams(rows.select(text.alias("text"), evidence["declared"].alias("declared")))
+    if not model.languages:
+        return rows.withColumns({name("confidence"): F.lit(0.0), name("language"): F.lit(None).cast("string")})
     score = text_evidence(model)
+    classes = range(len(model.languages) + 1)  # the last one: none of the languages
 
     # First pass: the language that the text alone suggests, counted per host and per declaration.
     alone = staged(rows.select(score(text).alias("scores"), *(v.alias(k) for k, v in evidence.items()))
@@ -139,23 +180,24 @@ def with_language(rows: DataFrame, text: Column, declared: Column, host: Column,
                        (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("language"))
                    .count(), "language-counts")
     tally = F.array(*(F.sum(F.when(F.col("language") == k, F.col("count")).otherwise(0)).cast("double")
-                      for k in range(len(languages))))
-    even = F.array(*(F.lit(1.0 / len(languages)) for _ in languages))
-    overall = alone.agg(tally.alias("n")).select(_shares("n", even, languages).alias("overall"))
+                      for k in classes))
+    even = F.array(*(F.lit(1.0 / len(classes)) for _ in classes))
+    overall = alone.agg(tally.alias("n")).select(_shares("n", even).alias("overall"))
     suffixes = alone.groupBy("suffix").agg(tally.alias("n")).join(F.broadcast(overall)).select(
-        "suffix", _shares("n", F.col("overall"), languages).alias("parent"))
+        "suffix", _shares("n", F.col("overall")).alias("parent"))
     hosts = alone.groupBy("suffix", "host").agg(tally.alias("n")).join(suffixes, "suffix").select(
-        F.col("host").alias(name("host")), _shares("n", F.col("parent"), languages).alias(name("prior")))
-    # How often a text of each language carries each declaration: a few rows, one per known declaration.
+        F.col("host").alias(name("host")), _shares("n", F.col("parent")).alias(name("prior")))
+    # How often a text of each language carries each declaration: a row per declared language and two more.
     seen = {r["declared"]: r["n"] for r in alone.groupBy("declared").agg(tally.alias("n")).collect()}
-    kinds = [*languages, "other", "none"]
-    by_language = np.array([seen.get(kind, [0.0] * len(languages)) for kind in kinds]) + 1.0
+    kinds = [*model.languages, "other", "none"]
+    by_language = np.array([seen.get(kind, [0.0] * len(classes)) for kind in kinds]) + 1.0
     by_language /= by_language.sum(axis=0)
-    told = F.create_map(*(x for kind, row in zip(kinds, by_language.tolist())
-                          for x in (F.lit(kind), F.array(*map(F.lit, row)))))
+    told = rows.sparkSession.createDataFrame(list(zip(kinds, by_language.tolist())),
+                                             f"`{name('declared')}` string, `{name('told')}` array<double>")
 
-    judged = rows.withColumns({name("scores"): score(text), name("host"): evidence["host"],
-                               name("told"): told[evidence["declared"]]}).join(hosts, name("host"), "left")
+    judged = (rows.withColumns({name("scores"): score(text), name("host"): evidence["host"],
+                                name("declared"): evidence["declared"]})
+              .join(F.broadcast(told), name("declared"), "left").join(hosts, name("host"), "left"))
     logs = F.zip_with(
         F.zip_with(name("scores"), F.coalesce(name("prior"), even), lambda s, p: s.cast("double") + F.log(p)),
         name("told"), lambda s, t: s + F.log(t))
@@ -163,10 +205,10 @@ def with_language(rows: DataFrame, text: Column, declared: Column, host: Column,
     top = F.array_max(name("logs"))
     total = F.aggregate(name("logs"), F.lit(0.0), lambda a, x: a + F.exp(x - top))
     confidence = F.coalesce(1 / total, F.lit(0.0))
-    best = F.element_at(F.array(*map(F.lit, languages)), F.array_position(name("logs"), top).cast("int"))
+    best = F.element_at(F.array(*map(F.lit, [*model.languages, None])), F.array_position(name("logs"), top).cast("int"))
     return judged.withColumn(name("confidence"), confidence).withColumn(
         name("language"), F.when(F.col(name("confidence")) >= MIN_CONFIDENCE, best)).drop(
-        *(name(x) for x in ("scores", "host", "told", "prior", "logs")))
+        *(name(x) for x in ("scores", "host", "declared", "told", "prior", "logs")))
 
 
 def language_report(documents: DataFrame) -> DataFrame:

@@ -122,6 +122,35 @@ def test_languages(spark, no_documents):
     assert language_evidence.language_report(no_documents).count() == 0
 
 
+# Made up for the test: texts in languages that no document declares, and letters without a language.
+FOREIGN = [
+    "quando il sole tramonta dietro le colline la gente del paese esce in piazza per parlare della giornata ",
+    "kiedy słońce zachodzi za wzgórzami mieszkańcy wychodzą na rynek żeby porozmawiać o minionym dniu ",
+    "когда солнце садится за холмы люди выходят на площадь поговорить о прошедшем дне ",
+    "xqvz kwjp fmbq qtrh gzxv bnkw pqlm zjdr txfk kqvb hwzj pcxn qgmd fvzq ",
+]
+
+
+def test_texts_in_other_languages_are_rejected(spark):
+    table = [(10 * k + i, text * (2 + i), f"{code}-XX" if i % 2 else code, f"site{k}.{code}")
+             for k, (code, text) in enumerate(LANGUAGES.items()) for i in range(8)]
+    foreign = [(900 + k, text * 2, declared, "site0.en") for k, text in enumerate(FOREIGN) for declared in (None, "en")]
+    schema = "doc_id long, text string, lang string, source string"
+    found = language_evidence.language_report(spark.createDataFrame(table + foreign[::2], schema)).collect()
+    assert {r["doc_id"]: r["language"] for r in found} == {r[0]: r[2][:2] for r in table} | {r[0]: None for r in foreign}
+    # A language counts as soon as documents declare it.
+    italian = [(950 + i, FOREIGN[0] * (2 + i), "it", "site9.it") for i in range(8)]
+    found = language_evidence.language_report(spark.createDataFrame(table + italian, schema)).collect()
+    assert {r["language"] for r in found if r["doc_id"] >= 950} == {"it"}
+
+
+def test_no_language_is_known_without_declarations(spark):
+    table = [(k, text * 3, (None, "und")[k % 2], "a") for k, text in enumerate(LANGUAGES.values())]
+    found = language_evidence.language_report(
+        spark.createDataFrame(table, "doc_id long, text string, lang string, source string")).collect()
+    assert [(r["language"], r["kept"]) for r in found] == [(None, False)] * len(table)
+
+
 def test_markup_and_address(spark):
     page = spark.createDataFrame([('<!DOCTYPE html><HTML class="a" lang="de-AT">', "https://Blog.Example.at/x?y"),
                                   ("<html><p lang=fr>", None)], "html string, url string")
