@@ -1,7 +1,7 @@
 """One entry point per corpus operator: ``(spark, source_dir) -> DataFrame`` over whole tables.
 
 ``source_dir`` holds ``documents.parquet`` and, where a job needs them,
-``benchmark.parquet`` and ``labels.parquet``.  Tokenizer files come from the
+``benchmark.parquet``, ``labels.parquet`` and ``pages.parquet``.  Tokenizer files come from the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -48,9 +48,9 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 _table(spark, source_dir, "benchmark"))
 
 
-def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Language of every document from its text, its declaration and its source."""
-    return language_evidence.language_report(_table(spark, source_dir, "documents"))
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every web page from its text, its markup and its address."""
+    return language_evidence.page_language_report(_table(spark, source_dir, "pages"))
 
 
 def encoding_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

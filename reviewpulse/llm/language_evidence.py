@@ -20,12 +20,15 @@ judged one by one; an empty table gives no rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from reviewpulse.llm import textarrays as ta
 from reviewpulse.llm.staging import staged
@@ -42,6 +45,8 @@ MIN_CONFIDENCE = 0.6
 OWN_SPREAD = 1.0
 """Mean log-probability by which texts of one language differ among themselves; so far off, none counts as foreign."""
 
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*>", re.I | re.S)
+
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[0x41:0x5B] += 32
 _PLAIN = np.full(256, 32, np.uint32)
@@ -144,16 +149,22 @@ def address_suffix(host: Column) -> Column:
 
 
 def host_of(url: Column) -> Column:
-    """Host name of an address."""
-    return F.lower(F.parse_url(url, F.lit("HOST")))
+    """Host name of an address; null for one that can't be read."""
+    return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
 def declared_in_markup(html: Column) -> Column:
-    """Two-letter language that the ``html`` element declares; null without one."""
-    code = F.lower(F.regexp_extract(html, r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]{2})""", 1))
+    """Language code that the ``html`` element declares; null without one."""
+    code = F.lower(F.regexp_extract(html, r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]{2,3})(?![a-z0-9])""", 1))
     return F.when(code != "", code)
 
 
+@F.arrow_udf(StringType())
+def visible_text(html: pa.Array) -> pa.Array:
+    """Text of a page without scripts, styles, comments and tags; character references become characters."""
+    return pa.array([None if page is None else unescape(_MARKUP.sub(" ", page)) for page in html.to_pylist()], pa.string())
+
+
 def _shares(counts: str, parent: Column) -> Column:
     """Smoothed share of each language among the counts, leaning on the parent's shares."""
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
@@ -220,6 +231,15 @@ def language_report(documents: DataFrame) -> DataFrame:
         F.col("_seen_language").isNotNull().alias("kept"))
 
 
+def page_language_report(pages: DataFrame) -> DataFrame:
+    """One row per web page: like ``language_report``, from its visible text, its markup's declaration and its host."""
+    rows = pages.select(pages["page_id"].cast("long").alias("page_id"), visible_text(pages["html"]).alias("text"),
+                        declared_in_markup(pages["html"]).alias("lang"), host_of(pages["url"]).alias("host"))
+    return with_language(rows, F.col("text"), F.col("lang"), F.col("host")).select(
+        "page_id", F.col("_seen_language").alias("language"), F.col("_seen_confidence").alias("confidence"),
+        F.col("_seen_language").isNotNull().alias("kept"))
+
+
 def keep_known_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is known, all their columns kept."""
     return with_language(documents, documents["text"].cast("string"), documents["lang"].cast("string"),

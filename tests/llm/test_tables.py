@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewpulse.llm import cross_entropy, jaccard_regions, language_evidence, ring_shards, token_store
+from reviewpulse.llm import cross_entropy, jaccard_regions, jobs, language_evidence, ring_shards, token_store
 from tests.llm.conftest import COLUMNS, prose, rows
 from tests.llm.test_texts import WORD, lower
 
@@ -153,10 +153,25 @@ def test_no_language_is_known_without_declarations(spark):
 
 def test_markup_and_address(spark):
     page = spark.createDataFrame([('<!DOCTYPE html><HTML class="a" lang="de-AT">', "https://Blog.Example.at/x?y"),
-                                  ("<html><p lang=fr>", None)], "html string, url string")
+                                  ("<html><p lang=fr>", None), ('<html lang="fil">', "http://[broken")],
+                                 "html string, url string")
     seen = page.select(language_evidence.declared_in_markup(page.html), language_evidence.host_of(page.url),
                        language_evidence.address_suffix(language_evidence.host_of(page.url))).collect()
-    assert [tuple(r) for r in seen] == [("de", "blog.example.at", "at"), (None, None, "")]
+    assert [tuple(r) for r in seen] == [("de", "blog.example.at", "at"), (None, None, ""), ("fil", None, "")]
+
+
+def test_page_languages(spark, scratch):
+    """Made-up pages: markup and address decide where a page's own words say little."""
+    page = lambda text, code: (f'<!DOCTYPE html><html{code and f' lang="{code}-XX"'}><script>var the = "<p>";</script>'
+                               f"<!-- the house --><body><p class=x>{text.replace('é', '&eacute;')}</p></body></html>")
+    rows = [(10 * k + i, f"https://www.site{i % 3}.{code}/a?b=1", page(text * (2 + i), code if i % 2 else ""))
+            for k, (code, text) in enumerate(LANGUAGES.items()) for i in range(12)]
+    rows += [(900, "http://site0.es/", page("est", "es")), (901, "http://site0.fr/", page("est", "fr")),
+             (902, "http://site0.de/", page(" 12 ", "de")), (903, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/web/pages.parquet")
+    found = {r["page_id"]: r["language"] for r in jobs.page_languages(spark, f"{scratch}/web").collect()}
+    assert found == {10 * k + i: code for k, code in enumerate(LANGUAGES) for i in range(12)} | {
+        900: "es", 901: "fr", 902: None, 903: None}
 
 
 def test_likeness_separates_held_out_documents(spark, documents, no_documents):
