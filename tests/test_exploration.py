@@ -59,6 +59,20 @@ def test_near_duplicates_find_pairs_at_the_threshold(spark):
     assert all(r.group_id == (r.review_id - 1) // 2 * 2 + 1 for r in out)
 
 
+def test_crowded_bands_lose_no_link(spark):
+    """Made-up texts of one band, each like its neighbours in two chains but like few of the band's first texts."""
+    from reviewpulse.session import checkpoint_root
+    checkpoint_root(spark)
+    chains = [[(i * 7) % 20 + 1 for i in range(20)], [(i * 11) % 30 + 101 for i in range(30)]]
+    rows = [(i, [1000 * (i > 100) + 2 * k + n for n in range(10)], [7, 8])
+            for chain in chains for k, i in enumerate(chain)]
+    texts = spark.createDataFrame(rows, "text_id long, grams array<long>, bands array<long>")
+    for firsts, block in ((3, 4), (1, 1000)):
+        links = duplicates.alike_texts(texts, 0.6, firsts=firsts, block=block)
+        got = {r.text_id: r.label for r in duplicates.connected_groups(links).collect()}
+        assert got == {i: min(chain) for chain in chains for i in chain}
+
+
 def test_long_chains_of_links_form_one_group(spark):
     from reviewpulse.session import checkpoint_root
     checkpoint_root(spark)
