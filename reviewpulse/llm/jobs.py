@@ -12,10 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reviewpulse.llm import (cross_entropy, decontamination, jaccard_regions, language_evidence, license_rules,
+from reviewpulse.llm import (cross_entropy, decontamination, jaccard_regions, language_evidence, license_rules, packing,
                              quality_rules, ring_shards, streaming_bpe, token_counts, token_store)
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,9 @@ def quality_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much every document reads like those labelled as good, against the whole corpus."""
     good = _table(spark, source_dir, "labels").filter(F.col("quality") == 1)
     return cross_entropy.loss_differences(_table(spark, source_dir, "documents"), good)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of fixed length."""
+    sequences = packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_definition(WORD_TOKENIZER))
+    return packing.packed_pieces(sequences)
