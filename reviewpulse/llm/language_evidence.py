@@ -7,8 +7,10 @@ hierarchy, all documents -> suffix -> host, so a host with few documents leans
 on its suffix.  The trigram model is fitted on the documents themselves, with
 their declared languages as labels, and all counts come from grouped
 aggregation over whole tables.  The languages are those that the documents
-declare, and one more hypothesis stands for all others: a text whose trigrams
-are about as unusual in its best language as foreign texts are is in none of them.
+declare for at least ``MIN_SHARE`` of their labelled text, so that stray codes
+are no languages and the model stays small.  One more hypothesis stands for all
+others: a text whose trigrams are about as unusual in its best language as
+foreign texts are is in none of them.
 
 Defined results: a null or empty text, and one without a letter, is rejected
 whatever its source says, and so is one in a language that no document
@@ -42,6 +44,10 @@ TEXT_WEIGHT = 0.2
 SMOOTHING = 20.0
 """Documents that a level's parent in the prior hierarchy is worth."""
 MIN_CONFIDENCE = 0.6
+MIN_SHARE = 0.005
+"""Least share of all labelled trigrams that makes a declared code a language; there are ``1 / MIN_SHARE`` at most."""
+_CODES_HELD = 64
+"""Declared codes whose counts a task holds before it hands them on."""
 OWN_SPREAD = 1.0
 """Mean log-probability by which texts of one language differ among themselves; so far off, none counts as foreign."""
 
@@ -89,6 +95,14 @@ def fit_trigrams(labelled: DataFrame) -> TrigramModel:
     """The trigrams of each declared language, from all rows of (text, declared)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
+
+        def totals() -> Iterator[pa.RecordBatch]:
+            for code, found in counts.items():
+                seen = np.flatnonzero(found)
+                yield pa.RecordBatch.from_pydict({"language": pa.array([code] * len(seen), pa.string()), "bucket": seen,
+                                                  "n": found[seen]})
+            counts.clear()
+
         for batch in batches:
             for part in ta.slices(batch):
                 buckets, bounds = trigrams(part.column("text"))
@@ -98,14 +112,16 @@ def fit_trigrams(labelled: DataFrame) -> TrigramModel:
                 for k, code in enumerate(codes.tolist()):
                     found = np.bincount(buckets[own == k], minlength=BUCKETS)
                     counts[code] = counts[code] + found if code in counts else found
-        for code, found in counts.items():
-            seen = np.flatnonzero(found)
-            yield pa.RecordBatch.from_pydict({"language": pa.array([code] * len(seen), pa.string()), "bucket": seen,
-                                              "n": found[seen]})
-
-    table = (labelled.select("text", "declared").filter(~F.col("declared").isin("other", "none"))
-             .mapInArrow(counted, "language string, bucket long, n long")
-             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())  # at most BUCKETS rows a language
+                    if len(counts) > _CODES_HELD:
+                        yield from totals()
+        yield from totals()
+
+    grams = staged(labelled.select("text", "declared").filter(~F.col("declared").isin("other", "none"))
+                   .mapInArrow(counted, "language string, bucket long, n long")
+                   .groupBy("language", "bucket").agg(F.sum("n").alias("n")), "language-trigrams")
+    least = grams.agg(F.coalesce(F.sum("n"), F.lit(0)) * MIN_SHARE).first()[0]
+    spoken = grams.groupBy("language").agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
+    table = grams.join(spoken, "language").select("language", "bucket", "n").toArrow()  # BUCKETS / MIN_SHARE rows at most
     languages, label = np.unique(np.array(table.column("language").to_pylist(), str), return_inverse=True)
     counts = np.zeros((len(languages), BUCKETS))
     counts[label, table.column("bucket").to_numpy()] = table.column("n").to_numpy()
@@ -181,6 +197,7 @@ def with_language(rows: DataFrame, text: Column, declared: Column, host: Column,
     model = fit_trigrams(rows.select(text.alias("text"), evidence["declared"].alias("declared")))
     if not model.languages:
         return rows.withColumns({name("confidence"): F.lit(0.0), name("language"): F.lit(None).cast("string")})
+    evidence["declared"] = F.when(evidence["declared"].isin(*model.languages, "none"), evidence["declared"]).otherwise("other")
     score = text_evidence(model)
     classes = range(len(model.languages) + 1)  # the last one: none of the languages
 
@@ -196,8 +213,9 @@ def with_language(rows: DataFrame, text: Column, declared: Column, host: Column,
     overall = alone.agg(tally.alias("n")).select(_shares("n", even).alias("overall"))
     suffixes = alone.groupBy("suffix").agg(tally.alias("n")).join(F.broadcast(overall)).select(
         "suffix", _shares("n", F.col("overall")).alias("parent"))
-    hosts = alone.groupBy("suffix", "host").agg(tally.alias("n")).join(suffixes, "suffix").select(
-        F.col("host").alias(name("host")), _shares("n", F.col("parent")).alias(name("prior")))
+    # Written first: with its real size known, the table goes to the texts and not the texts to the table.
+    hosts = staged(alone.groupBy("suffix", "host").agg(tally.alias("n")).join(suffixes, "suffix").select(
+        F.col("host").alias(name("host")), _shares("n", F.col("parent")).alias(name("prior"))), "host-priors")
     # How often a text of each language carries each declaration: a row per declared language and two more.
     seen = {r["declared"]: r["n"] for r in alone.groupBy("declared").agg(tally.alias("n")).collect()}
     kinds = [*model.languages, "other", "none"]
