@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from reviewpulse.llm import textarrays as ta
 from reviewpulse.llm.staging import staged
@@ -205,7 +206,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         rest, block = staged(rest, "benchmark-search"), following
 
 
-def words_hit(matches: str = "matches"):
+def words_hit(matches: str | Column = "matches") -> Column:
     """Number of words that lie inside at least one match."""
     ordered = F.array_sort(F.transform(matches, lambda m: F.struct(m["place"], (m["place"] + m["words"]).alias("end"))))
     start = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).alias("end"))
@@ -228,25 +229,29 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
                     F.coalesce(F.array_max(F.col("matches")["words"]), F.lit(0)).alias("longest_match")))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, max_share: float = 0.0) -> DataFrame:
-    """The documents of whose words at most ``max_share`` lie inside benchmark matches, all columns kept."""
-    spark = documents.sparkSession
-    for block in benchmark_blocks(benchmark):
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, max_share: float = 0.0,
+                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents of whose words at most ``max_share`` lie inside benchmark matches, all columns kept.
+
+    Each block of the benchmark has a pass of its own, so a task holds one block's index;
+    the share is judged on the matches of all blocks together.
+    """
+    spark, rows, found, words = documents.sparkSession, documents, [], "_benchmark_words"
+    for block in benchmark_blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(WindowIndex([r["item_id"] for r in block], [r["text"] for r in block]))
+        if found:
+            rows = staged(rows.drop(words), "benchmark-search")
+        found.append(f"_benchmark_{len(found)}")
 
-        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in ta.slices(batch, limit=_SEARCH_SLICE):
-                    n_words, (text, _, place, length) = find_matches(part.column("text"), index.value)
-                    yield part.filter(pa.array(_hit_counts(n_words, text, place, length) <= max_share * n_words))
-
-        documents = documents.mapInArrow(clean, documents.schema)
-    return documents
-
-
-def _hit_counts(n_words: np.ndarray, text: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.ndarray:
-    begins = np.concatenate([[0], np.cumsum(n_words)])
-    change = np.zeros(begins[-1] + 1, np.int64)
-    np.add.at(change, begins[text] + place, 1)
-    np.add.at(change, begins[text] + place + length, -1)
-    return ta.sums(np.cumsum(change[:-1]) > 0, begins)
+                    n_words, matches = find_matches(part.column("text"), index.value)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, _found_column(part.num_rows, index.value, matches), pa.array(n_words, pa.int64())],
+                        [*part.schema.names, found[-1], words])
+
+        schema = spark.createDataFrame([], f"{found[-1]} {FOUND}, {words} long").schema
+        rows = rows.mapInArrow(mark, StructType([*rows.schema, *schema]))
+    kept = words_hit(F.concat(*found)) <= max_share * F.col(words)
+    return rows.filter(kept).select(*(F.col(f"`{c}`") for c in documents.columns))

@@ -14,6 +14,7 @@ scanned one by one; other columns are ignored.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -28,6 +29,10 @@ SENTENCES = {
     "cc-by-4-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-4-short": "Licensed under CC BY-SA 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc0-1-short": "Licensed under CC0 1.0.",
+    "cc0-1-released": "Released under CC0 1.0.",
+    "cc0-1-marked": "This work is marked with CC0 1.0.",
+    "rights-reserved": "All rights reserved.",
     # Notice of the Apache License 2.0.
     "apache-2-licensed": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-2-compliance": "you may not use this file except in compliance with the License.",
@@ -57,6 +62,22 @@ SENTENCES = {
     "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the "
                   "GNU General Public License as published by the Free Software Foundation; either version 2 of "
                   "the License, or (at your option) any later version.",
+    # Notices of the GNU Lesser and the GNU Affero General Public License.
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                     "GNU Lesser General Public License as published by the Free Software Foundation; either "
+                     "version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-free": "This library is free software: you can redistribute it and/or modify it under the terms of the "
+                   "GNU Lesser General Public License as published by the Free Software Foundation, either "
+                   "version 3 of the License, or (at your option) any later version.",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                   "GNU Affero General Public License as published by the Free Software Foundation, either "
+                   "version 3 of the License, or (at your option) any later version.",
+    # Notice of the Mozilla Public License.
+    "mpl-2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    # Text of the ISC License.
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                 "in all copies.",
 }
 """Known licence sentences by identifier."""
 
@@ -75,8 +96,20 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-short"]),
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-short"]),
+    ("CC0-1.0", ["cc0-1-short"]),
+    ("CC0-1.0", ["cc0-1-released"]),
+    ("CC0-1.0", ["cc0-1-marked"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
+    ("MPL-2.0", ["mpl-2-terms"]),
+    ("ISC", ["isc-grant"]),
+    # The line above a BSD licence reserves no more than the licence then leaves.
+    ("BSD-3-Clause", ["rights-reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
+    ("BSD-2-Clause", ["rights-reserved", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("all rights reserved", ["rights-reserved"]),
 ]
 """Licence names with the sentence identifiers that must follow each other; a longer sequence wins over its parts."""
 
@@ -97,20 +130,29 @@ def _identifiers(sentences: dict[str, str]) -> tuple[dict[str, int], dict[str, l
                      for name, text in sentences.items()}
 
 
-def _paragraphs(text: Column) -> Column:
-    """The text with single line breaks inside a wrapped sentence taken as blanks."""
-    return F.regexp_replace(text, r"(?<=[\p{L}\p{N},(\"])[ \t]*\r?\n[ \t*#/]*(?=[\p{Ll}(\"])", " ")
+def _paragraphs(text: Column, sentences: dict[str, str]) -> Column:
+    """The text with single line breaks inside a wrapped sentence taken as blanks.
+
+    Before a small letter, a bracket or a quote a sentence goes on.  Before a capital it
+    does if the words on both sides stand before and after such a gap in known sentences.
+    """
+    before, after = set(), set()
+    for sentence in sentences.values():
+        for one, other in pairwise(re.findall(r"[^\W_]+[,.]?", sentence)):
+            if other[0].isupper():
+                before.add(one)
+                after.add(other.strip(",."))
+    wrapped = F.regexp_replace(text, r"(?<=[\p{L}\p{N},(\"])[ \t]*\r?\n[ \t*#/]*(?=[\p{Ll}(\"])", " ")
+    ends, begins = ("|".join(map(re.escape, sorted(w))) for w in (before, after))
+    return F.regexp_replace(wrapped, rf"(?<=\b(?:{ends}))[ \t]*\r?\n[ \t*#/]*(?=(?:{begins})\b)", " ")
 
 
 def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """Numbers of the known sentence parts of a text, in order."""
     numbers, _ = _identifiers(sentences)
     table = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
-    longest = max(map(len, numbers)) * 2
-    parts = F.split(_paragraphs(text), r"[\r\n]+|" + _ENDS)
-    # Normalising costs more than looking: sentences far longer than any known one are left out first.
-    short = F.filter(parts, lambda s: F.length(s).between(1, longest))
-    plain = F.transform(short, lambda s: F.trim(F.lower(F.regexp_replace(s, _NOT_WORD, " "))))
+    parts = F.split(_paragraphs(text, sentences), r"[\r\n]+|" + _ENDS)
+    plain = F.transform(parts, lambda s: F.trim(F.lower(F.regexp_replace(s, _NOT_WORD, " "))))
     return F.filter(F.transform(plain, lambda s: F.try_element_at(table, s)), lambda n: n.isNotNull())
 
 

@@ -115,10 +115,10 @@ def bounded_ring_shards(documents: DataFrame, shards: int = SHARDS, points: int
     if not begins[-1]:
         return spark.createDataFrame([], PLACED)
     runs = sorted((begins[arc] + start, shard, slot) for arc, start, _, shard, slot in settle(arcs, owners, shards))
-    find_run = Bucketizer(splits=[*[float(start) for start, _, _ in runs], float("inf")],
+    find_run = Bucketizer(splits=[-1.0, *[float(start) for start, _, _ in runs], float("inf")],
                           inputCol="rank", outputCol="run")
     # As many rows as the ring has arcs, and at most one more for each shard that fills up within one.
-    runs = spark.createDataFrame([(float(k), *run) for k, run in enumerate(runs)],
+    runs = spark.createDataFrame([(float(k), *run) for k, run in enumerate(runs, 1)],
                                  "run double, first long, shard int, first_slot long")
     return (find_run.transform(_in_order(ranked)).join(F.broadcast(runs), "run")
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",

@@ -69,6 +69,11 @@ def test_ring_shards(documents, no_documents):
     assert ring_shards.bounded_ring_shards(no_documents).count() == 0
 
 
+def test_one_document_has_a_shard(spark):
+    placed = ring_shards.bounded_ring_shards(spark.createDataFrame([(7, "a")], "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["slot"]) for r in placed] == [(7, 0)]
+
+
 def test_more_shards_move_few_keys(spark):
     table = spark.range(4000).selectExpr("id as doc_id", "cast(id as string) as text")
     before, after = ({r["doc_id"]: r["shard"] for r in ring_shards.bounded_ring_shards(table, n).collect()} for n in (10, 11))
@@ -144,6 +149,15 @@ def test_texts_in_other_languages_are_rejected(spark):
     assert {r["language"] for r in found if r["doc_id"] >= 950} == {"it"}
 
 
+def test_stray_codes_are_no_languages(spark):
+    table = [(10 * k + i, text * 20, code, f"site{k}.{code}") for k, (code, text) in enumerate(LANGUAGES.items()) for i in range(8)]
+    codes = [f"{a}{b}x" for a in "qwxyz" for b in "abcdefghijklmnopqrst"]
+    stray = [(1000 + k, LANGUAGES["en"], code, "site0.en") for k, code in enumerate(codes)]
+    schema = "doc_id long, text string, lang string, source string"
+    found = language_evidence.language_report(spark.createDataFrame(table + stray, schema)).collect()
+    assert {r["doc_id"]: r["language"] for r in found} == {r[0]: r[2] for r in table} | {r[0]: "en" for r in stray}
+
+
 def test_no_language_is_known_without_declarations(spark):
     table = [(k, text * 3, (None, "und")[k % 2], "a") for k, text in enumerate(LANGUAGES.values())]
     found = language_evidence.language_report(

@@ -122,6 +122,16 @@ def test_benchmark_overlap(spark, documents, no_documents, block_bytes, monkeypa
     assert not decontamination.contamination_report(documents, benchmark.limit(0)).filter("contaminated").count()
 
 
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 200])
+def test_share_is_judged_over_the_whole_benchmark(spark, block_bytes):
+    words = prose(31, 100).split()
+    benchmark = spark.createDataFrame([(str(k), " ".join(words[k:k + 15])) for k in (0, 20, 40, 60)], "item_id string, text string")
+    documents = spark.createDataFrame([(1, " ".join(words), 5)], "doc_id long, text string, n_words long")
+    for share, kept in ((0.59, 0), (0.6, 1)):
+        clean = decontamination.remove_contaminated(documents, benchmark, share, block_bytes)
+        assert clean.columns == documents.columns and clean.count() == kept
+
+
 def test_licenses(spark, no_documents):
     text = license_rules.SENTENCES
     wrapped = text["mit-grant"].replace(" associated", "\n * associated") + "\n\n" + text["mit-notice"]
@@ -130,6 +140,16 @@ def test_licenses(spark, no_documents):
              "Some text. " + text["apache-2-short"] + " More.": ["Apache-2.0"], "\n".join(bsd[:3]): ["BSD-2-Clause"],
              "\n".join(bsd): ["BSD-3-Clause"], "\n".join(reversed(bsd)): [],
              f"{text['mit-short']}\n{text['gpl-3-short'].upper()}\n{text['mit-short']}": ["MIT", "GPL-3.0-only"]}
+    line = "-" * 3000
+    cases |= {f"{line}\n{text['apache-2-short']}": ["Apache-2.0"], f"{line} {text['apache-2-short']}": ["Apache-2.0"],
+              "Licensed under the\nApache License,\n  Version 2.0.": ["Apache-2.0"],
+              "MIT License\nCopyright 2020 Nobody. All rights reserved.\n" + "\n".join(bsd): ["BSD-3-Clause"],
+              "All rights reserved.": ["all rights reserved"], "All rights are reserved.": [],
+              "The Mozilla Public License, v. 2.0.": [], text["mpl-2-terms"].replace("Mozilla ", "Mozilla\n"): ["MPL-2.0"],
+              text["isc-grant"]: ["ISC"], text["isc-grant"].replace("without", "no"): [],
+              text["lgpl-2.1-free"].replace("GNU ", "GNU\n# "): ["LGPL-2.1-or-later"], text["lgpl-3-free"]: ["LGPL-3.0-or-later"],
+              text["agpl-3-free"]: ["AGPL-3.0-or-later"], text["agpl-3-free"].replace("Affero", "Other"): [],
+              text["cc0-1-short"] + " " + text["mit-short"]: ["MIT", "CC0-1.0"]}
     table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     found = {r["doc_id"]: r["licenses"] for r in license_rules.license_scan(table).collect()}
     assert found == dict(enumerate(cases.values()))
