@@ -156,7 +156,8 @@ def text_evidence(model: TrigramModel):
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(scores.ravel(), pa.float32()),
                                         mask=pa.array(none))
 
-    return score
+    # So that a filter on the result doesn't make Spark score every text a second time, in workers of its own.
+    return score.asNondeterministic()
 
 
 def address_suffix(host: Column) -> Column:
