@@ -754,3 +754,81 @@ def new_vs_longterm_users_nps(spark, source_dir):
     from reviewpulse.plans import users
     return users.new_vs_longterm_users_nps(_reviews(spark, source_dir), tables.read_authors(spark, source_dir),
                                            tables.read_installs(spark, source_dir))
+
+
+# Installations, breakdowns and shifts ---------------------------------------
+
+def removal_survival(spark, source_dir):
+    from reviewpulse.plans import retention
+    return retention.removal_survival(_reviews(spark, source_dir), tables.read_authors(spark, source_dir),
+                                      tables.read_installs(spark, source_dir))
+
+
+def apps_installed_together(spark, source_dir):
+    from reviewpulse.plans import retention
+    return retention.apps_installed_together(tables.read_installs(spark, source_dir))
+
+
+def segment_cube_nps(spark, source_dir):
+    from reviewpulse.plans import breakdowns
+    return breakdowns.segment_cube_nps(_reviews(spark, source_dir), tables.read_catalog(spark, source_dir))
+
+
+def shrunken_app_nps(spark, source_dir):
+    from reviewpulse.plans import breakdowns
+    return breakdowns.shrunken_app_nps(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def nps_change_drivers(spark, source_dir):
+    from reviewpulse.plans import breakdowns
+    return breakdowns.nps_change_drivers(_reviews(spark, source_dir), _apps(spark, source_dir))
+
+
+def store_rating_agreement(spark, source_dir):
+    from reviewpulse.plans import breakdowns
+    return breakdowns.store_rating_agreement(_reviews(spark, source_dir), tables.read_catalog(spark, source_dir))
+
+
+def nps_change_points(spark, source_dir):
+    from reviewpulse.plans import shifts
+    return shifts.nps_change_points(_reviews(spark, source_dir))
+
+
+def review_bursts(spark, source_dir):
+    from reviewpulse.functions.scoring import derive_rating
+    from reviewpulse.plans import shifts
+    arrived = shifts.arrivals(tables.read_reviews(spark, source_dir))
+    return shifts.review_bursts(arrived.withColumn("derived_rating", derive_rating()))
+
+
+def release_effect_matched(spark, source_dir):
+    from reviewpulse.plans import shifts
+    return shifts.release_effect_matched(_reviews(spark, source_dir), tables.read_releases(spark, source_dir),
+                                         _apps(spark, source_dir))
+
+
+def rival_flow_rank(spark, source_dir):
+    from reviewpulse.plans import rivals
+    return rivals.rival_flow_rank(rival_switching(spark, source_dir))
+
+
+def distinct_reviewers_any_period(spark, source_dir):
+    from reviewpulse.plans import reach
+    return reach.distinct_reviewers_any_period(_store(spark), _reviews(spark, source_dir), tables.read_authors(spark, source_dir))
+
+
+def review_screening_run(spark, source_dir):
+    from reviewpulse.plans import cleansing
+    return cleansing.review_screening_run(_store(spark), _reviews(spark, source_dir), tables.read_authors(spark, source_dir),
+                                          tables.read_installs(spark, source_dir))
+
+
+def inactive_user_purge_run(spark, source_dir):
+    from reviewpulse.plans import cleansing
+    return cleansing.inactive_user_purge_run(_store(spark), tables.read_reviews(spark, source_dir),
+                                             tables.read_authors(spark, source_dir), tables.read_installs(spark, source_dir))
+
+
+def complaint_topics(spark, source_dir):
+    from reviewpulse.plans import topics
+    return topics.complaint_topics(_store(spark), _reviews(spark, source_dir))

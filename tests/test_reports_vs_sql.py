@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from reviewpulse import jobs
-from reviewpulse.plans import (estimates, imports, keywords, loading, names, overview, quality, refresh,
-                               releases, scorecard, segments, trends, users)
+from reviewpulse.plans import (breakdowns, cleansing, estimates, imports, keywords, loading, names, overview, quality, refresh,
+                               releases, retention, scorecard, segments, shifts, trends, users)
 from reviewpulse.streaming import tallies
 from tests.oracle import assert_same, duck
 
@@ -94,6 +94,13 @@ REPORTS = {
     "category_share_of_voice": segments.CATEGORY_SHARE_OF_VOICE_SQL,
     "app_nps_anomalies": trends.APP_NPS_ANOMALIES_SQL,
     "release_note_nps": releases.RELEASE_NOTE_NPS_SQL,
+    "removal_survival": retention.REMOVAL_SURVIVAL_SQL,
+    "segment_cube_nps": breakdowns.SEGMENT_CUBE_NPS_SQL,
+    "shrunken_app_nps": breakdowns.SHRUNKEN_APP_NPS_SQL,
+    "nps_change_drivers": breakdowns.NPS_CHANGE_DRIVERS_SQL,
+    "review_bursts": shifts.REVIEW_BURSTS_SQL,
+    "release_effect_matched": shifts.RELEASE_EFFECT_MATCHED_SQL,
+    "store_rating_agreement": breakdowns.STORE_RATING_AGREEMENT_SQL,
 }
 
 # Jobs that write stored tables or run streams; their result is still fixed.
@@ -109,6 +116,8 @@ STORED = {
     "review_stream_ingest": loading.REVIEW_LOAD_SQL,
     "review_csv_round_trip": loading.REVIEW_LOAD_SQL,
     "stream_import_staging": imports.IMPORT_STAGING_SQL,
+    "review_screening_run": cleansing.REVIEW_SCREENING_RUN_SQL,
+    "inactive_user_purge_run": cleansing.INACTIVE_USER_PURGE_RUN_SQL,
     "stream_app_tally": tallies.STREAM_APP_TALLY_SQL,
     "stream_monthly_nps": tallies.STREAM_MONTHLY_NPS_SQL,
     "stream_detractor_alerts": tallies.STREAM_DETRACTOR_ALERTS_SQL,
