@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 
@@ -196,15 +197,55 @@ def test_likeness_separates_held_out_documents(spark, documents, no_documents):
     assert max(score[k] for k in range(41, 60, 2)) < min(score[k] for k in range(40, 60, 2)) - 0.3
     found = cross_entropy.loss_differences(documents, good.limit(0)).collect()
     assert len(found) == len(rows())
-    assert all(r["loss_difference"] == (0 if r["n_symbols"] else None) for r in found)
+    assert all(r["loss_difference"] == (0 if r["n_words"] else None) for r in found)
     assert cross_entropy.loss_differences(no_documents, good).count() == 0
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros(cross_entropy.SYMBOLS ** cross_entropy.ORDER)
-    counts[np.random.default_rng(1).integers(0, len(counts), 5000)] += 3
-    total = cross_entropy.probabilities(counts).reshape(-1, cross_entropy.SYMBOLS).sum(axis=1)
-    assert np.allclose(total, 1)
+def plain_losses(texts: list[str], targets: set[int], known: set[str] | None) -> list[tuple]:
+    """Word-pair losses of each text under both models, its own pairs taken out."""
+    tokens = [[w if known is None or w in known else "<rare>" for w in re.findall("[a-z0-9\x80-\U0010ffff]+", lower(t))] for t in texts]
+    pairs = [Counter(zip(["<start>", *own], own)) for own in tokens]
+    models = []
+    for some in (range(len(texts)), targets):
+        pair, word = Counter(), Counter()
+        for k in some:
+            pair += pairs[k]
+            word += Counter(tokens[k]) + Counter({"<start>": bool(tokens[k])})
+        models.append((pair, word, sum(word.values())))
+    size = len(models[0][1].keys() | {"<start>", "<rare>"})
+    out = []
+    for k, own in enumerate(pairs):
+        loss = [0.0, 0.0]
+        for (v, w), n in own.items():
+            single = (models[0][1][w] + 0.5) / (models[0][2] + 0.5 * size)
+            for m, (pair, word, total) in enumerate(models):
+                mine = n if m == 0 or k in targets else 0
+                alone = single if m == 0 else (word[w] + 4 * single) / (total + 4)
+                seen = pair[v, w] - mine
+                loss[m] -= n * np.log((seen + 4 * alone) / (max(word[v] - mine, seen) + 4))
+        count = len(tokens[k])
+        out.append((k, count, (loss[1] - loss[0]) / count, loss[0] / count))
+    return out
+
+
+@pytest.mark.parametrize("common, bucket_pairs, rare", [(512, 3_000_000, False), (3, 100, False), (8, 50, True)])
+def test_losses_equal_a_plain_version(spark, common, bucket_pairs, rare):
+    rng = np.random.default_rng(6)
+    names = [f"w{k}" for k in range(40)] + ["Élan", "x"]
+    texts = [" ".join(names[k] for k in np.minimum(rng.zipf(1.5, rng.integers(1, 60)) - 1, 41)) + "." for _ in range(50)]
+    texts[7] = texts[8] = " ".join(f"only{k}" for k in range(20))
+    targets = set(range(0, 50, 3))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    count = Counter(w for t in texts for w in re.findall("[a-z0-9\x80-\U0010ffff]+", lower(t)))
+    size = 10 if rare else 1000
+    least = min(n for n in count.values() if sum(m >= n for m in count.values()) <= size)
+    known = {w for w, n in count.items() if n >= least}
+    found = cross_entropy.loss_differences(documents, spark.createDataFrame([(t,) for t in targets], "doc_id long"), size, bucket_pairs,
+                                           common)
+    want = plain_losses(texts, targets, known)
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [(a, b, pytest.approx(c), pytest.approx(d)) for a, b, c, d in want]
+    # A text that occurs twice is expected by the corpus, words of its own or not.
+    assert rare or want[7][3] < np.median([w[3] for w in want]) + 1
 
 
 def test_pipeline_keeps_clean_documents(spark, scratch):
