@@ -81,7 +81,7 @@ def vocabulary(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def coded(documents: DataFrame, known: np.ndarray) -> DataFrame:
-    """``row``, ``doc_id`` and the text as word numbers, written once."""
+    """``doc_id`` and the text as word numbers, written once."""
     order = np.argsort(known)
     shared = documents.sparkSession.sparkContext.broadcast((known[order], (order + 2).astype(np.uint32)))
 
@@ -94,11 +94,9 @@ def coded(documents: DataFrame, known: np.ndarray) -> DataFrame:
                 if len(hashes):
                     at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
                     out = np.where(hashes[at] == found, numbers[at], RARE).astype("<u4")
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), _binary(out, bounds)],
-                                                 ["row", "doc_id", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _binary(out, bounds)], ["doc_id", "words"])
 
-    return staged(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-                  .mapInArrow(code, "row long, doc_id long, words binary"), "coded-documents")
+    return staged(documents.select("doc_id", "text").mapInArrow(code, "doc_id long, words binary"), "coded-documents")
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -148,6 +146,10 @@ class Frequencies:
     words: np.ndarray
     pairs: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.totals = self.words.sum(axis=1)
+        self.single = (self.words[0] + 0.5) / (self.totals[0] + 0.5 * self.words.shape[1])
+
     def losses(self, pair: np.ndarray, n: np.ndarray, target: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per pair, its occurrences' losses summed: target minus background, and background.
 
@@ -155,17 +157,16 @@ class Frequencies:
         """
         before, second = pair >> _WORD_BITS, pair & (1 << _WORD_BITS) - 1
         own = np.stack([n, n * target])
-        totals = self.words.sum(axis=1)
-        single = (self.words[0] + 0.5) / (totals[0] + 0.5 * self.words.shape[1])
+        single = self.single[second]
         chance = np.empty((2, len(pair)))
         for k in range(2):
             # The target's single words lean on the background's.
-            alone = single[second] if k == 0 else (self.words[1][second] + SMOOTHING * single[second]) / (totals[1] + SMOOTHING)
+            alone = single if k == 0 else (self.words[1][second] + SMOOTHING * single) / (self.totals[1] + SMOOTHING)
             seen = counts[k] - own[k]
             after = np.maximum(self.words[k][before] - own[k], seen)
             chance[k] = (seen + SMOOTHING * alone) / (after + SMOOTHING)
         background = -np.log(chance[0]) * n
-        return (-np.log(chance[1]) * n - background) if totals[1] else np.zeros(len(n)), background
+        return (-np.log(chance[1]) * n - background) if self.totals[1] else np.zeros(len(n)), background
 
 
 def frequencies(documents: DataFrame, size: int, common: int) -> Frequencies:
@@ -192,10 +193,36 @@ def frequencies(documents: DataFrame, size: int, common: int) -> Frequencies:
     return Frequencies(every[:, :size], every[:, size:])
 
 
-def _sums(first: np.ndarray, group: np.ndarray, doc: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """Row numbers and sums per document."""
+def _sums(first: np.ndarray, group: np.ndarray, doc: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Sums per document, packed into a row per group: which documents have some, and their sums."""
     keys, which = np.unique((group << _DOC_BITS) | doc, return_inverse=True)
-    return [first[keys >> _DOC_BITS] + (keys & (1 << _DOC_BITS) - 1), *(np.bincount(which, v, len(keys)) for v in values)]
+    bounds = np.searchsorted(keys >> _DOC_BITS, np.arange(len(first) + 1))
+    docs = (keys & (1 << _DOC_BITS) - 1).astype("<u2")
+    return pa.RecordBatch.from_arrays(
+        [pa.array(first), _binary(docs, bounds), *(_binary(np.bincount(which, v, len(keys)), bounds) for v in values)],
+        ["first", "docs", "difference", "background"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per document from packed sums that come ordered by group."""
+    current, total, seen = None, None, None
+
+    def documents() -> pa.RecordBatch:
+        at = np.flatnonzero(seen)
+        return pa.RecordBatch.from_pydict({"row": current + at, "difference": total[0, at], "background": total[1, at]})
+
+    for batch in batches:
+        for first, docs, *sums in zip(*(column.to_pylist() for column in batch.columns)):
+            if first != current:
+                if current is not None:
+                    yield documents()
+                current, total, seen = first, np.zeros((2, 1 << _DOC_BITS)), np.zeros(1 << _DOC_BITS, bool)
+            docs = np.frombuffer(docs, "<u2")
+            seen[docs] = True
+            for k, values in enumerate(sums):
+                total[k, docs] += np.frombuffer(values)
+    if current is not None:
+        yield documents()
 
 
 def loss_differences(documents: DataFrame, targets: DataFrame, vocabulary_size: int = VOCABULARY - 2,
@@ -210,8 +237,11 @@ def loss_differences(documents: DataFrame, targets: DataFrame, vocabulary_size:
     known = vocabulary(texts, vocabulary_size)
     compact = coded(texts, known)
     wanted = staged(targets.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct(), "targets")
-    marked = compact.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    marked = staged(marked, "target-documents")
+    # Numbered after the join, so that neighbours in the files have successive numbers.
+    # Always dealt by key: the plan, and what it moves, stay the same however many targets there are.
+    marked = staged(compact.join(wanted.hint("merge"), "doc_id", "left").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "words", F.coalesce("target", F.lit(False)).alias("target")),
+        "target-documents")
     shared = spark.sparkContext.broadcast(frequencies(marked, len(known) + 2, common_words))
     total = marked.agg(F.coalesce(F.sum(F.octet_length("words")), F.lit(0))).first()[0] // 4
     buckets = int(total // bucket_pairs) + 1
@@ -222,9 +252,7 @@ def loss_differences(documents: DataFrame, targets: DataFrame, vocabulary_size:
                 at = np.flatnonzero(p.common)
                 place = (p.pair[at] >> _WORD_BITS) * common_words + (p.pair[at] & (1 << _WORD_BITS) - 1)
                 sums = shared.value.losses(p.pair[at], p.n[at], p.target[at], shared.value.pairs[:, place])
-                yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, _sums(np.array([p.first]), np.zeros(len(at), np.int64), p.doc[at], *sums))),
-                    ["row", "difference", "background"])
+                yield _sums(np.array([p.first]), np.zeros(len(at), np.int64), p.doc[at], *sums)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,15 +287,14 @@ def loss_differences(documents: DataFrame, targets: DataFrame, vocabulary_size:
         _, which = np.unique(pair, return_inverse=True)
         counts = np.stack([np.bincount(which, n)[which], np.bincount(which, n * target)[which]])
         sums = shared.value.losses(pair, n, target, counts)
-        return pa.RecordBatch.from_arrays(
-            list(map(pa.array, _sums(np.array([h[0] for h in held]), group, doc, *sums))), ["row", "difference", "background"])
+        return _sums(np.array([h[0] for h in held]), group, doc, *sums)
 
-    parts = "row long, difference double, background double"
+    parts = "first long, docs binary, difference binary, background binary"
     coded_rows = marked.select("row", "target", "words")
     others = (coded_rows.mapInArrow(dealt, "bucket long, first long, pairs binary, counts binary")
               .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scored, parts))
-    losses = coded_rows.mapInArrow(common, parts).union(others).groupBy("row").agg(
-        F.sum("difference").alias("difference"), F.sum("background").alias("background"))
+    losses = (coded_rows.mapInArrow(common, parts).union(others).repartition("first").sortWithinPartitions("first")
+              .mapInArrow(_added, "row long, difference double, background double"))
     n_words = F.octet_length("words") / 4
     return marked.select("row", "doc_id", n_words.cast("long").alias("n_words")).join(losses, "row", "left").select(
         "doc_id", "n_words", (F.col("difference") / F.col("n_words")).alias("loss_difference"),
