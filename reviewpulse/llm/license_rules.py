@@ -144,7 +144,9 @@ def _paragraphs(text: Column, sentences: dict[str, str]) -> Column:
                 after.add(other.strip(",."))
     wrapped = F.regexp_replace(text, r"(?<=[\p{L}\p{N},(\"])[ \t]*\r?\n[ \t*#/]*(?=[\p{Ll}(\"])", " ")
     ends, begins = ("|".join(map(re.escape, sorted(w))) for w in (before, after))
-    return F.regexp_replace(wrapped, rf"(?<=\b(?:{ends}))[ \t]*\r?\n[ \t*#/]*(?=(?:{begins})\b)", " ")
+    # The line break stands first, so that only there the words around it are looked at.
+    return F.regexp_replace(
+        wrapped, rf"\n(?=[ \t*#/]*(?:{begins})\b)(?<=\b(?:{ends})[ \t]{{0,8}}\r?\n)[ \t*#/]*", " ")
 
 
 def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
