@@ -16,6 +16,10 @@ Equal sets are joined first and count as one document.  Of the pairs that
 remain, those already in one component need no comparison, so the work follows
 the documents and not the square of a group's size.
 
+Sets are compared by 32-bit hashes.  Among tens of thousands of shingles a few
+match by chance, so large sets whose overlap comes close to the limit are read
+again from their texts and counted on 64 bits.
+
 Defined results: a document without words has an empty set and links with
 nothing; a null text is one without words; repeated rows and repeated keys are
 documents of their own; a null key never names a component that has another.
@@ -48,6 +52,9 @@ CELL = 2048
 SHARED = 3
 """Shingles that near documents must share inside their windows, which are longer by as many."""
 
+LARGE = 2048
+"""Shingles of a set from which on chance matches are allowed for."""
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 _SEED = np.uint64(0x5851F42D4C957F2D)
@@ -79,9 +86,10 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of shingles that many documents share, counted over all documents.
+    """Sorted hashes of shingles that many documents share, from all documents.
 
-    They only decide the order in which shingles serve as regions; any table gives the same links.
+    A shingle found once in a slice of 4 MB doesn't count there, so that passages spread thinly may be missing.
+    The table only decides the order in which shingles serve as regions; any table gives the same links.
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,11 +145,33 @@ def _in_reach(percent: int):
     return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
 
 
+def _surplus(common, n, m, percent: int):
+    """Hundredths of shingles by which two sets' overlap exceeds the limit; linked sets have 0 or more."""
+    return (100 + percent) * common - percent * (n + m)
+
+
+def _doubt(n, m, percent: int):
+    """By how much chance matches may change the surplus of two large sets; more are expected about never."""
+    return (100 + percent) * (8 + n * m / 2 ** 30)
+
+
+def _whole_sets(documents: DataFrame, size: int) -> DataFrame:
+    """Each document's whole set as 64-bit hashes, for documents ``x`` with ``text``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch):
+                hashes, bounds = shingle_sets(part.column("text"), size)
+                yield pa.RecordBatch.from_pydict({"x": part.column("x"), "whole": pa.ListArray.from_arrays(
+                    pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))})
+
+    return documents.select("x", "text").mapInArrow(read, "x long, whole array<long>")
+
+
 class _Links:
     """Links found so far, as a component label per document."""
 
-    def __init__(self, sets: DataFrame, percent: int):
-        self.sets, self.percent, self.labels = sets, percent, None
+    def __init__(self, documents: DataFrame, sets: DataFrame, size: int, percent: int):
+        self.documents, self.sets, self.size, self.percent, self.labels = documents, sets, size, percent, None
 
     def label(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         if self.labels is None:
@@ -157,11 +187,33 @@ class _Links:
         """Compute the distances of all pairs ``x``, ``y`` and join the components of those within the limit."""
         one = self.sets.select(F.col("row").alias("x"), F.col("n"), F.col("shingles").alias("one"))
         other = self.sets.select(F.col("row").alias("y"), F.col("n").alias("m"), F.col("shingles").alias("other"))
-        links = (pairs.join(one, "x").join(other, "y")
-                 .filter((100 + self.percent) * F.size(F.array_intersect("one", "other"))
-                         >= self.percent * (F.col("n") + F.col("m")))
-                 .select(F.col("x").alias("a"), F.col("y").alias("b")))
-        self.join(links)
+        common = F.size(F.array_intersect("one", "other"))
+        doubt = F.when(F.greatest("n", "m") >= LARGE, _doubt(F.col("n"), F.col("m"), self.percent)).otherwise(0)
+        self.decide(pairs.join(one, "x").join(other, "y")
+                    .select("x", "y", _surplus(common, F.col("n"), F.col("m"), self.percent).alias("surplus"),
+                            doubt.alias("doubt"))
+                    .filter("surplus >= doubt or surplus > -doubt")
+                    .select("x", "y", F.expr("surplus >= doubt").alias("sure")))
+
+    def decide(self, pairs: DataFrame) -> None:
+        """Join the components of pairs that are surely linked, then of the others that prove to be."""
+        pairs = staged(pairs, "compared")
+        self.join(pairs.filter("sure").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        if not pairs.filter("not sure").isEmpty():
+            self.join(self.linked(staged(self.apart(pairs.filter("not sure")).select("x", "y"), "close-pairs")))
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """Links ``a`` - ``b`` among large sets near the limit, from the 64-bit hashes of their texts."""
+        keys = self.sets.select(F.col("row").alias("x"), F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+        keys = staged(keys.join(pairs.select("x").union(pairs.select("y")).distinct(), "x"), "close-documents")
+        texts = self.documents.filter(F.length("text") >= LARGE * self.percent // 100).join(
+            keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+        one = staged(_whole_sets(texts, self.size).dropDuplicates(["x"]), "whole-sets")
+        other = one.select(F.col("x").alias("y"), F.col("whole").alias("other"))
+        common = F.size(F.array_intersect("whole", "other"))
+        return (pairs.join(one, "x").join(other, "y")
+                .filter(_surplus(common, F.size("whole"), F.size("other"), self.percent) >= 0)
+                .select(F.col("x").alias("a"), F.col("y").alias("b")))
 
     def join(self, links: DataFrame) -> None:
         """Join the components of linked documents ``a``, ``b``."""
@@ -245,8 +297,8 @@ def _bounded_cells(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return done
 
 
-def cell_links(n: np.ndarray, shingles: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each document of a cell the first one that links lead to, from all distances within the cell."""
+def cell_links(n: np.ndarray, shingles: list[np.ndarray], percent: int, large: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each document of a cell the first one that sure links lead to, and pairs still apart that may be linked."""
     count = len(n)
     owner = np.repeat(np.arange(count), [len(s) for s in shingles])
     _, column, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
@@ -258,28 +310,34 @@ def cell_links(n: np.ndarray, shingles: list[np.ndarray], percent: int) -> np.nd
         held = np.zeros((count, 2048), np.float32)
         held[owner[now], column[now] - low] = 1
         common += held @ held.T
-    linked = (100 + percent) * common >= percent * (n[:, None] + n[None, :]).astype(np.float32)
+    surplus = _surplus(common.astype(np.int64), n[:, None], n[None, :], percent)
+    doubt = np.where(np.maximum(n[:, None], n[None, :]) >= large, _doubt(n[:, None], n[None, :], percent), 0)
+    linked = surplus >= doubt
     np.fill_diagonal(linked, True)
     label = np.arange(count)
     while True:
         least = np.array([label[row].min() for row in linked])
         least = np.minimum(least, least[least])
         if (least == label).all():
-            return label
+            return label, np.argwhere(np.tril((surplus > -doubt) & ~linked & (label[:, None] != label[None, :])))
         label = least
 
 
 def _joined_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a`` - ``b`` that connect whatever is connected within a cell."""
+    """Pairs ``x``, ``y`` that connect whatever is connected within a cell; not ``sure`` if chance may have a part."""
+    large = LARGE
+
     def join(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
         x = cell.column("x").to_numpy()
-        first = cell_links(cell.column("n").to_numpy(), [s.values.to_numpy() for s in cell.column("shingles")], percent)
-        own = first != np.arange(len(x))
-        return pa.table({"a": x[own], "b": x[first[own]]})
+        first, close = cell_links(cell.column("n").to_numpy(), [s.values.to_numpy() for s in cell.column("shingles")],
+                                  percent, large)
+        own = np.flatnonzero(first != np.arange(len(x)))
+        return pa.table({"x": np.concatenate([x[own], x[close[:, 0]]]), "y": np.concatenate([x[first[own]], x[close[:, 1]]]),
+                         "sure": np.arange(len(own) + len(close)) < len(own)})
 
     return (cells.distinct().join(sets.select(F.col("row").alias("x"), "shingles"), "x")
-            .groupBy("cell").applyInArrow(join, "a long, b long"))
+            .groupBy("cell").applyInArrow(join, "x long, y long, sure boolean"))
 
 
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -298,7 +356,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     placed = staged(sets.select(F.explode("sites").alias("site"), F.col("row").alias("x"), "n"), "regions")
     crowd = placed.groupBy("site").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     placed = staged(placed.join(crowd, "site"), "shared-regions")
-    links = _Links(sets, percent)
+    links = _Links(rows, sets, size, percent)
     # Most near copies are near to the same few pivots; what these settle needs no other comparison.
     links.compare(_pivot_pairs(placed, _elect(placed, FIRST_PIVOTS, "site"), percent)
                   .filter(F.col("common") >= SHARED).select("x", "y"))
@@ -307,7 +365,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     labelled = labelled.join(parted.filter("least < most").select("site"), "site")
     links.settle(staged(_region_pairs(labelled.filter(F.col("crowd") <= CROWDED), percent), "near-pairs"))
     cells = _bounded_cells(labelled.filter(F.col("crowd") > CROWDED), sets, percent)
-    links.join(_joined_cells(cells, sets, percent))
+    links.decide(_joined_cells(cells, sets, percent))
 
     labelled = links.label(equal.withColumnRenamed("set", "x"), "x", "label")
     members = (sketches.select("row", "doc_id", "text_key", "n", "print_a", "print_b")

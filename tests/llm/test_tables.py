@@ -52,6 +52,30 @@ def test_near_duplicates(spark, size, percent, crowded, cell, monkeypatch):
     assert sorted(map(tuple, jaccard_regions.near_duplicate_report(documents, size, percent).collect())) == want
 
 
+@pytest.mark.parametrize("crowded", [256, 2])
+def test_long_texts_at_the_limit(spark, crowded, monkeypatch):
+    """Pairs of 50,000 shingles whose overlap lies one shingle above, at and below 85 percent of the union."""
+    monkeypatch.setattr(jaccard_regions, "CROWDED", crowded)
+    table, want = [], []
+    for k in range(6):
+        shared = 85 * 540 + k % 3 - 1  # of 54,000 in the union
+        text = " ".join(f"w{k}x{j}" for j in range(shared + 3))
+        ends = [" ".join(f"{side}{k}x{j}" for j in range(own)) for side, own in (("a", 4000), ("b", 54_000 - shared - 4000))]
+        table += [(10 * k + side, f"{text} {end}") for side, end in enumerate(ends)]
+        want += [(10 * k, 10 * k), (10 * k + 1, 10 * k + (k % 3 == 0))]
+    found = jaccard_regions.near_duplicate_report(spark.createDataFrame(table, "doc_id long, text string"), 4, 85)
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == want
+
+
+def test_large_sets_near_the_limit_are_read_again(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_regions, "LARGE", 1)
+    for crowded in (256, 4):
+        monkeypatch.setattr(jaccard_regions, "CROWDED", crowded)
+        table = rows() + copies()
+        found = jaccard_regions.near_duplicate_report(spark.createDataFrame(table, COLUMNS), 4, 85)
+        assert sorted(map(tuple, found.collect())) == plain_groups(table, 4, 85)
+
+
 def test_one_document_of_each_group_stays(spark, documents, no_documents):
     kept = jaccard_regions.keep_one_of_each(documents)
     assert kept.columns == documents.columns
