@@ -5,8 +5,9 @@ one row of a Parquet table: the raw ids as little-endian integers, where each
 document begins, and an index.  The index hashes the shard's keys to the
 numbers 0 to n-1 without gaps or collisions, level by level: a key settles on
 the first level where its bit is its own.  A stored fingerprint tells keys that
-the shard doesn't hold.  Finding a document costs a few hashes, whatever the
-shard's size.
+the shard doesn't hold.  The index is read in place, with stored counts of the
+bits before each word of 64, so finding a document costs a few hashes, whatever
+the shard's size.
 
 Defined results: a null or empty text is stored as the end id alone; a null key
 sorts first and can be read in order but not looked up; of rows with one key,
@@ -35,17 +36,19 @@ END_ID = 0
 SHARD_IDS = 1 << 20
 """Ids after which a shard is closed; a longer document is a shard of its own."""
 SHARD = ("part int, number int, first_key long, last_key long, n_ids long, id_bytes int, ids binary, "
-         "keys array<long>, bounds array<long>, levels array<int>, bits binary, places array<int>, fingerprints array<int>")
+         "keys array<long>, bounds array<long>, levels array<int>, bits binary, ranks array<int>, places array<int>, fingerprints array<int>")
+KEY_RANGES = 32
+"""Ranges of wanted keys by which shards are left out unread."""
 _MAX_LEVELS = 64
 
 
 class KeyIndex:
     """A minimal perfect hash over distinct keys, with the place and a fingerprint of each."""
 
-    def __init__(self, levels: np.ndarray, bits: np.ndarray, places: np.ndarray, fingerprints: np.ndarray):
-        self.levels, self.bits, self.places, self.fingerprints = levels, bits, places, fingerprints
-        self.ranks = np.concatenate([[0], np.cumsum(bits)])
-        self.begins = np.concatenate([[0], np.cumsum(levels)])
+    def __init__(self, levels: np.ndarray, bits: np.ndarray, ranks: np.ndarray, places: np.ndarray,
+                 fingerprints: np.ndarray):
+        """``bits`` come 64 to a number, and ``ranks`` tell how many are set before each of these."""
+        self.levels, self.bits, self.ranks, self.places, self.fingerprints = levels, bits, ranks, places, fingerprints
 
     @staticmethod
     def _hash(keys: np.ndarray, level: int) -> np.ndarray:
@@ -62,7 +65,10 @@ class KeyIndex:
             levels.append(size)
             bits.append(alone)
             left = left[~alone[at]]
-        index = cls(np.array(levels, np.int64), np.concatenate([np.zeros(0, bool), *bits]),
+        packed = np.packbits(np.concatenate([np.zeros(0, bool), *bits, np.zeros(-sum(levels) % 64, bool)]),
+                             bitorder="little").view("<u8")
+        ranks = np.cumsum(np.bitwise_count(packed), dtype=np.int32) - np.bitwise_count(packed)
+        index = cls(np.array(levels, np.int32), packed, ranks.astype(np.int32),
                     np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int32))
         slot = index.slots(keys)
         index.places[slot], index.fingerprints[slot] = places, cls._fingerprint(keys)
@@ -74,12 +80,14 @@ class KeyIndex:
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key; -1 for some of the keys that the index doesn't hold."""
-        out, going = np.full(len(keys), -1), np.arange(len(keys))
+        out, going, begin = np.full(len(keys), -1), np.arange(len(keys)), 0
         for level, size in enumerate(self.levels.tolist()):
-            at = self.begins[level] + (self._hash(keys[going], level) % np.uint64(size)).astype(np.int64)
-            own = self.bits[at]
-            out[going[own]] = self.ranks[at[own]]
-            going = going[~own]
+            at = begin + (self._hash(keys[going], level) % np.uint64(size)).astype(np.int64)
+            word, bit = self.bits[at >> 6], (at & 63).astype(np.uint64)
+            own = (word >> bit) & np.uint64(1) == 1
+            before = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
+            out[going[own]] = self.ranks[at[own] >> 6] + before[own]
+            going, begin = going[~own], begin + size
         return out
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -121,12 +129,12 @@ def _shard(part: int, number: int, keys: pa.Array, ids: np.ndarray, bounds: np.n
     row = {"part": part, "number": number, "first_key": int(distinct[0]) if len(distinct) else None,
            "last_key": int(distinct[-1]) if len(distinct) else None, "n_ids": len(ids), "id_bytes": 2 if narrow else 4,
            "ids": ids.astype("<u2" if narrow else "<u4").tobytes(), "keys": keys, "bounds": bounds,
-           "levels": index.levels, "bits": np.packbits(index.bits).tobytes(), "places": index.places,
+           "levels": index.levels, "bits": index.bits.tobytes(), "ranks": index.ranks, "places": index.places,
            "fingerprints": index.fingerprints}
     types = {"part": pa.int32(), "number": pa.int32(), "first_key": pa.int64(), "last_key": pa.int64(),
              "n_ids": pa.int64(), "id_bytes": pa.int32(), "ids": pa.binary(), "keys": pa.list_(pa.int64()),
              "bounds": pa.list_(pa.int64()), "levels": pa.list_(pa.int32()), "bits": pa.binary(),
-             "places": pa.list_(pa.int32()), "fingerprints": pa.list_(pa.int32())}
+             "ranks": pa.list_(pa.int32()), "places": pa.list_(pa.int32()), "fingerprints": pa.list_(pa.int32())}
     return pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in types.items()], list(types))
 
 
@@ -162,28 +170,45 @@ def write_store(documents: DataFrame, definition: str, path: str) -> None:
      .mapInArrow(shards, SHARD).write.parquet(path))
 
 
-def _opened(row: dict) -> tuple[KeyIndex, np.ndarray, np.ndarray]:
-    """Index, ids and bounds of a shard."""
-    levels = np.array(row["levels"], np.int64)
-    bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=int(levels.sum())).astype(bool)
-    index = KeyIndex(levels, bits, np.array(row["places"], np.int64), np.array(row["fingerprints"], np.int32))
-    return index, np.frombuffer(row["ids"], f"<u{row['id_bytes']}"), np.array(row["bounds"], np.int64)
+def _opened(shard: dict[str, pa.Scalar]) -> tuple[KeyIndex, np.ndarray, np.ndarray]:
+    """Index, ids and bounds of a shard, as views of the batch that holds it."""
+    lists = [shard[name].values.to_numpy() for name in ("levels", "ranks", "places", "fingerprints", "bounds")]
+    levels, ranks, places, fingerprints, bounds = lists
+    index = KeyIndex(levels, np.frombuffer(shard["bits"].as_buffer(), "<u8"), ranks, places, fingerprints)
+    return index, np.frombuffer(shard["ids"].as_buffer(), f"<u{shard['id_bytes'].as_py()}"), bounds
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
         for k in range(batch.num_rows):
-            yield batch.slice(k, 1).to_pylist()[0]
+            yield {name: batch.column(name)[k] for name in batch.schema.names}
+
+
+def _key_ranges(wanted: np.ndarray) -> list[tuple[int, int]]:
+    """First and last key of at most ``KEY_RANGES`` ranges that cover sorted keys, parted at the widest gaps."""
+    if not len(wanted):
+        return []
+    widest = np.argsort(-np.diff(wanted.astype(np.float64)), kind="stable")[:KEY_RANGES - 1]
+    cuts = np.sort(widest)
+    return list(zip(wanted[np.append(0, cuts + 1)].tolist(), wanted[np.append(cuts, len(wanted) - 1)].tolist()))
 
 
 def look_up(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
-    """``doc_id`` and ``ids`` of the documents with the given keys; only shards that may hold one are read."""
-    wanted = np.unique(np.array(keys, np.int64))
+    """``doc_id`` and ``ids`` of the documents with the given keys, of which there may be very many.
+
+    Shards outside the keys' ranges aren't read, and those that can't hold one aren't opened.
+    """
+    keys = np.unique(np.array(keys, np.int64))
+    shared = spark.sparkContext.broadcast(keys)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            index, ids, bounds = _opened(row)
-            own = wanted[(wanted >= row["first_key"]) & (wanted <= row["last_key"])]
+        wanted = shared.value
+        for shard in _shards(batches):
+            own = wanted[np.searchsorted(wanted, shard["first_key"].as_py()):
+                         np.searchsorted(wanted, shard["last_key"].as_py(), side="right")]
+            if not len(own):
+                continue
+            index, ids, bounds = _opened(shard)
             place = index.find(own)
             own, place = own[place >= 0], place[place >= 0]
             yield pa.RecordBatch.from_arrays(
@@ -191,17 +216,17 @@ def look_up(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
                                          pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     near = F.lit(False)
-    for key in wanted.tolist():
-        near |= (F.col("first_key") <= key) & (F.col("last_key") >= key)
+    for first, last in _key_ranges(keys):
+        near |= (F.col("first_key") <= last) & (F.col("last_key") >= first)
     return spark.read.parquet(path).filter(near).mapInArrow(found, "doc_id long, ids array<int>").dropDuplicates(["doc_id"])
 
 
 def store_digest(spark: SparkSession, path: str) -> DataFrame:
     """Every document as read back from the shards: where its ids begin, how many there are, and their checksum."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            index, ids, bounds = _opened(row)
-            keys = pa.array(row["keys"], pa.int64())
+        for shard in _shards(batches):
+            index, ids, bounds = _opened(shard)
+            keys = shard["keys"].values
             place = np.arange(len(keys))
             known = np.flatnonzero(keys.is_valid().to_numpy(zero_copy_only=False))
             key = keys.drop_null().to_numpy()
@@ -212,8 +237,8 @@ def store_digest(spark: SparkSession, path: str) -> DataFrame:
             wide = memoryview(ids.astype("<u4").tobytes())
             checks = [zlib.crc32(wide[4 * a:4 * b]) for a, b in zip(begins.tolist(), ends.tolist())]
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([row["part"]] * len(keys), pa.int32()),
-                "number": pa.array([row["number"]] * len(keys), pa.int32()), "doc_id": keys, "begin": begins,
+                "part": pa.repeat(shard["part"], len(keys)),
+                "number": pa.repeat(shard["number"], len(keys)), "doc_id": keys, "begin": begins,
                 "n_tokens": ends - begins, "ids_crc32": pa.array(checks, pa.int64())})
 
     store = spark.read.schema(SHARD).parquet(path)

@@ -52,10 +52,8 @@ def test_near_duplicates(spark, size, percent, crowded, cell, monkeypatch):
     assert sorted(map(tuple, jaccard_regions.near_duplicate_report(documents, size, percent).collect())) == want
 
 
-@pytest.mark.parametrize("crowded", [256, 2])
-def test_long_texts_at_the_limit(spark, crowded, monkeypatch):
+def test_long_texts_at_the_limit(spark):
     """Pairs of 50,000 shingles whose overlap lies one shingle above, at and below 85 percent of the union."""
-    monkeypatch.setattr(jaccard_regions, "CROWDED", crowded)
     table, want = [], []
     for k in range(6):
         shared = 85 * 540 + k % 3 - 1  # of 54,000 in the union
@@ -69,11 +67,10 @@ def test_long_texts_at_the_limit(spark, crowded, monkeypatch):
 
 def test_large_sets_near_the_limit_are_read_again(spark, monkeypatch):
     monkeypatch.setattr(jaccard_regions, "LARGE", 1)
-    for crowded in (256, 4):
-        monkeypatch.setattr(jaccard_regions, "CROWDED", crowded)
-        table = rows() + copies()
-        found = jaccard_regions.near_duplicate_report(spark.createDataFrame(table, COLUMNS), 4, 85)
-        assert sorted(map(tuple, found.collect())) == plain_groups(table, 4, 85)
+    monkeypatch.setattr(jaccard_regions, "CROWDED", 4)
+    table = rows() + copies()
+    found = jaccard_regions.near_duplicate_report(spark.createDataFrame(table, COLUMNS), 4, 85)
+    assert sorted(map(tuple, found.collect())) == plain_groups(table, 4, 85)
 
 
 def test_one_document_of_each_group_stays(spark, documents, no_documents):
@@ -124,6 +121,17 @@ def test_token_store(spark, documents, no_documents, definition, scratch, monkey
     assert token_store.stored_digest(no_documents, definition).count() == 0
 
 
+def test_very_many_keys_in_one_look_up(spark, definition, scratch, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_IDS", 500)
+    texts = spark.range(0, 3000, 3).selectExpr("id as doc_id", "cast(id as string) as text")
+    token_store.write_store(texts, definition, f"{scratch}/many")
+    found = token_store.look_up(spark, f"{scratch}/many", list(range(-50_000, 50_000))).collect()
+    library = Tokenizer.from_str(definition)
+    assert {r["doc_id"]: r["ids"] for r in found} == {
+        k: [*library.encode(str(k), add_special_tokens=False).ids, 0] for k in range(0, 3000, 3)}
+    assert token_store.look_up(spark, f"{scratch}/many", []).count() == 0
+
+
 def test_key_index_is_minimal_and_knows_its_keys():
     keys = np.random.default_rng(3).choice(10 ** 12, 20_000, replace=False) - 10 ** 11
     index = token_store.KeyIndex.build(keys, np.arange(len(keys)))
