@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.functions import scoring
@@ -83,23 +82,44 @@ FROM days
 """
 
 
+def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Sets of apps (``apps``, in order of name) that at least ``needed`` users have, with those ``users``.
+
+    ``baskets`` has one row per user and app.  Sets grow by one app a round, and only
+    sets that are frequent themselves grow on.  A user's row holds one such set
+    and the later apps that may join it, so a user with thousands of apps is as
+    many short rows.
+    """
+    alone = computed_once(baskets.groupBy("app_name").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= needed))
+    found = alone.select(F.array("app_name").alias("apps"), "users")
+    held = baskets.join(alone.select("app_name"), "app_name").select("user_id", F.array().cast("array<string>").alias("apps"), "app_name")
+    while True:
+        more = computed_once(held.groupBy("user_id", "apps").agg(F.array_sort(F.collect_list("app_name")).alias("more"))
+                             .where(F.size("more") > 1))
+        if more.isEmpty():
+            return found
+        # Every app joins the set in turn; those after it may join next.
+        grown = (more.select("user_id", "apps", "more", F.posexplode("more").alias("at", "app"))
+                 .select("user_id", F.concat("apps", F.array("app")).alias("apps"),
+                         F.explode(F.slice("more", F.col("at") + 2, F.size("more"))).alias("app_name")))
+        frequent = computed_once(grown.groupBy("apps", "app_name").agg(F.count(F.lit(1)).alias("users"))
+                                 .where(F.col("users") >= needed))
+        found = found.union(frequent.select(F.concat("apps", F.array("app_name")), "users"))
+        held = grown.join(frequent.select("apps", "app_name"), ["apps", "app_name"])
+
+
 def apps_installed_together(installs: DataFrame, min_users: int = 10, min_share: float = 0.00005) -> DataFrame:
     """Sets of two or more apps that many users have installed, with their lift over chance.
 
-    Frequent sets grow from frequent parts (FP-growth), so no combination of apps
-    is counted that too few users could have.  A set is listed from ``min_users``
-    users on who are at least ``min_share`` of all users with an app.
+    Frequent sets grow from frequent parts, so no combination of apps is counted that
+    too few users could have.  A set is listed from ``min_users`` users on who are at
+    least ``min_share`` of all users with an app.
     """
     baskets = computed_once(installs.where(F.col("removed_on").isNull() & F.col("user_id").isNotNull()
-                                           & F.col("app_name").isNotNull())
-                            .groupBy("user_id").agg(F.collect_set("app_name").alias("items")))
-    n = baskets.count()
-    if not n:
-        return baskets.select(F.col("items").alias("apps"), F.lit(0).cast("long").alias("users"), F.lit(0.0).alias("lift"))
+                                           & F.col("app_name").isNotNull()).select("user_id", "app_name").distinct())
+    n = baskets.agg(F.count_distinct("user_id")).first()[0]
     needed = max(min_users, math.ceil(round(min_share * n, 6)), 1)
-    # Half a user less, so that rounding can't move the limit.
-    sets = computed_once(FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / n, 1.0)).fit(baskets).freqItemsets)
-    alone = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("app"), (F.col("freq") / n).alias("chance"))
-    return (sets.where(F.size("items") > 1).select(F.array_sort("items").alias("apps"), F.col("freq").alias("users"))
-            .withColumn("app", F.explode("apps")).join(alone, "app").groupBy("apps", "users")
+    sets = frequent_sets(baskets, needed)
+    alone = sets.where(F.size("apps") == 1).select(F.col("apps")[0].alias("app"), (F.col("users") / n).alias("chance"))
+    return (sets.where(F.size("apps") > 1).withColumn("app", F.explode("apps")).join(alone, "app").groupBy("apps", "users")
             .agg((F.first("users") / n / F.product("chance")).alias("lift")))

@@ -73,6 +73,14 @@ def test_sets_of_apps(spark):
     assert retention.apps_installed_together(installs.limit(0)).count() == 0
 
 
+def test_sets_of_a_user_with_thousands_of_apps(spark):
+    """Made-up users: one with 2,500 apps, and one more for each app, of whom one shares two."""
+    day = dt.date(2018, 1, 1)
+    rows = [(0, user, f"a{app:04}", day, None) for app in range(2500) for user in (0, app + 1)]
+    found = retention.apps_installed_together(spark.createDataFrame([*rows, (0, 8, "a0001", day, None)], INSTALLS), 2).collect()
+    assert [(r["apps"], r["users"]) for r in found] == [(["a0001", "a0007"], 2)]
+
+
 def test_second_purge_deletes_nothing(spark, odd):
     read = [t(spark, odd) for t in (tables.read_reviews, tables.read_authors, tables.read_installs)]
     store = ReviewStore(spark)
