@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from reviewpulse.functions import numbers, periods, scoring
 from reviewpulse.operators.tally import nps_score, tally
 from reviewpulse.plans.sql_common import RATED_CTE, with_ctes
+from reviewpulse.session import computed_once
 
 
 def app_trajectory_clusters(reviews: DataFrame, k: int = 4, segments: int = 12, min_months: int = 6,
@@ -85,9 +86,10 @@ def nps_drop_forecast(reviews: DataFrame, releases: DataFrame, apps: DataFrame,
     listing = apps.select("app_name", F.when(F.isnan("rating") | (F.col("rating") > 5), None)
                           .otherwise(F.col("rating")).alias("store_rating"),
                           (F.col("type") == "Paid").cast("double").alias("paid"))
-    feats = (feats.join(listing, "app_name", "left")
-             .fillna({"store_rating": 0.0, "paid": 0.0})
-             .withColumn("log_reviews", F.log1p("reviews")))
+    # Written out, so that the passes of both fits read quarters and not reviews.
+    feats = computed_once(feats.join(listing, "app_name", "left")
+                          .fillna({"store_rating": 0.0, "paid": 0.0})
+                          .withColumn("log_reviews", F.log1p("reviews")))
     inputs = ["log_reviews", "nps", "change", "detractor_share", "polarity", "releases", "store_rating", "paid"]
     labelled = feats.where(F.col("next_nps").isNotNull()).withColumn(
         "label", ((F.col("nps") - F.col("next_nps")) >= drop_points).cast("double"))

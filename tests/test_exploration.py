@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from reviewpulse.operators.dedup import rated_reviews
+from reviewpulse.operators.dedup import current_listings, rated_reviews
 from reviewpulse.plans import duplicates, exploration
-from tests.rows import review, reviews_df
+from tests.rows import catalog_df, listing, review, reviews_df
 
 # Made-up review texts for the tests.
 BASE = "the app keeps crashing after the latest update and support never answers my emails"
@@ -147,3 +147,22 @@ def test_version_in_effect_is_latest_release_on_or_before_review_day(spark):
                    ("app_a", "1.2", dt.date(2021, 2, 1)): (1, 100.0),
                    ("app_a", None, dt.date(2021, 3, 1)): (1, -100.0),
                    ("app_b", None, None): (1, 100.0)}
+
+
+def test_forecast_reads_reviews_once(spark):
+    """Both fits and the holdout work on quarters, however many passes they take."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [review(1000 * q + i, "a", 0.8 if i % (q % 3 + 2) else -0.8, dt.date(2015 + q // 4, 3 * (q % 4) + 1, 5))
+            for q in range(12) for i in range(30)]
+    reviews = rated_reviews(reviews_df(spark, rows))
+    releases = spark.createDataFrame([("a", dt.date(2016, 1, 1), "1")], "app_name string, release_date date, version_name string")
+    out = exploration.nps_drop_forecast(reviews.mapInArrow(count, reviews.schema), releases,
+                                        current_listings(catalog_df(spark, [listing("a")]))).collect()
+    assert len(out) == 1 and out[0].drop_probability is not None
+    assert read.value == len(rows)
