@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, Window, functions as F
 from reviewpulse.functions import numbers, text
 from reviewpulse.operators.tally import nps_score, tally
 from reviewpulse.plans.sql_common import NPS, RATED_CTE, with_ctes
+from reviewpulse.session import computed_once
 
 # Default topics to watch in review texts.
 DEFAULT_KEYWORDS = ("ads", "update", "battery", "login", "support", "refund", "crashes")
 
+PARTS = 64
+"""Parts of an app's reviews whose words are counted apart first."""
+TASK_REVIEWS = 200_000
+"""Reviews whose words one task counts, about."""
+
 
 def keyword_nps(reviews: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Per keyword with at least one mention: reviews mentioning it and their NPS.
@@ -49,22 +55,27 @@ def complaint_terms(reviews: DataFrame, k: int = 10, min_reviews: int = 100) ->
     the other reviews, in points.  Every word of the whole text counts once
     per review.  Per app with at least ``min_reviews`` texts of both kinds, the
     words with a positive lift and one of the ``k`` best ranks are returned,
-    ties included.  Words are counted before they are ranked, so a popular app
-    is ranked from its vocabulary and not from its reviews.
+    ties included.  Only words of such apps are counted, and they are counted before
+    they are ranked: each task ranks the words it has counted and passes on its best.
     """
     with_text = reviews.where(F.col("app_name").isNotNull() & F.col("translated_review").isNotNull())
     bad = F.col("derived_rating").isin(1, 2)
     counts = [F.count_if(bad), F.count_if(~bad)]
-    totals = (with_text.groupBy("app_name").agg(counts[0].alias("d_all"), counts[1].alias("o_all"))
-              .where((F.col("d_all") + F.col("o_all") >= min_reviews) & (F.col("d_all") > 0) & (F.col("o_all") > 0)))
+    totals = computed_once(with_text.groupBy("app_name").agg(counts[0].alias("d_all"), counts[1].alias("o_all"))
+                           .where((F.col("d_all") + F.col("o_all") >= min_reviews) & (F.col("d_all") > 0) & (F.col("o_all") > 0)))
     words = F.array_distinct(F.transform(
         F.regexp_extract_all("translated_review", F.lit(r"[\p{L}\p{Nd}]+"), 0), lambda w: F.lower(w)))
-    per_word = (with_text.select("app_name", "derived_rating", F.explode(words).alias("term"))
-                .groupBy("app_name", "term")
+    # Tasks grow in number and not in size, and a popular app is dealt to as many as it has parts.
+    tasks = max(int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (totals.agg(F.sum(F.col("d_all") + F.col("o_all"))).first()[0] or 0) // TASK_REVIEWS)
+    part = F.pmod(F.xxhash64("review_id"), F.lit(PARTS)).cast("int")
+    per_word = (with_text.withColumn("part", part).repartition(tasks, "app_name", "part")
+                .join(totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["app_name", "part"])
+                .select("app_name", "d_all", "o_all", "derived_rating", F.explode(words).alias("term"))
+                .groupBy("app_name", "term", "d_all", "o_all")
                 .agg(counts[0].alias("detractor_reviews"), counts[1].alias("other_reviews")))
     gap = (F.col("detractor_reviews") * F.col("o_all") - F.col("other_reviews") * F.col("d_all"))
-    scored = (per_word.join(totals, "app_name")
-              .withColumn("lift", numbers.share(gap, F.col("d_all") * F.col("o_all"))).where(F.col("lift") > 0))
+    scored = per_word.withColumn("lift", numbers.share(gap, F.col("d_all") * F.col("o_all"))).where(F.col("lift") > 0)
     best_first = Window.partitionBy("app_name").orderBy(F.desc("lift"))
     return (scored.withColumn("rank", F.rank().over(best_first)).where(F.col("rank") <= k)
             .select("app_name", "term", "rank", "detractor_reviews", "other_reviews", "lift"))
