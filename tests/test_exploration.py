@@ -59,6 +59,14 @@ def test_near_duplicates_find_pairs_at_the_threshold(spark):
     assert all(r.group_id == (r.review_id - 1) // 2 * 2 + 1 for r in out)
 
 
+def test_only_band_keys_of_signatures_are_written(spark, capsys):
+    texts, _ = duplicates.distinct_texts(rated_reviews(reviews_df(spark, [review(i, app, 0.1, text=t) for app, i, t in TEXTS])))
+    signed = duplicates.signatures(texts, 30, 4, 5)
+    assert {len(r.bands) for r in signed.collect()} == {30}
+    signed.explain()
+    assert "bands#" in (plan := capsys.readouterr().out) and "sig#" not in plan
+
+
 def test_crowded_bands_lose_no_link(spark):
     """Made-up texts of one band, each like its neighbours in two chains but like few of the band's first texts."""
     from reviewpulse.session import checkpoint_root
