@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -27,11 +27,16 @@ def complaints(reviews: DataFrame) -> DataFrame:
 
 def fit_topics(texts: DataFrame, k: int) -> PipelineModel:
     """Words, their counts and ``k`` topics (latent Dirichlet allocation), as one model for new reviews too."""
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="translated_review", outputCol="words", pattern=r"[^\p{L}']+"),
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY),
-        LDA(k=k, featuresCol="counts", topicDistributionCol="mix", optimizer="online", maxIter=40, subsamplingRate=0.2,
-            learningOffset=10.0, seed=7)]).fit(texts)
+    split = RegexTokenizer(inputCol="translated_review", outputCol="words", pattern=r"[^\p{L}']+")
+    words = split.transform(texts)
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY).fit(words)
+    # Every iteration draws from all texts, which are split and counted once for all of them.
+    counts = computed_once(counter.transform(words).select("counts")).persist()
+    lda = LDA(k=k, featuresCol="counts", topicDistributionCol="mix", optimizer="online", maxIter=40, subsamplingRate=0.2,
+              learningOffset=10.0, seed=7)
+    topics = lda.fit(counts)
+    counts.unpersist()
+    return PipelineModel(stages=[split, counter, topics])
 
 
 def _word_chances(model: PipelineModel, train: DataFrame) -> tuple[np.ndarray, np.ndarray, list[str]]:

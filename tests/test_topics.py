@@ -42,3 +42,17 @@ def test_themes_are_told_apart(spark):
     assert len(by_theme) == 2
     last = {r["topic"]: r["share"] for r in found if r["month"] == "2019-03"}
     assert last[by_theme[True]] > 95
+
+
+def test_texts_are_split_before_the_iterations(spark, monkeypatch):
+    plans, fit = [], topics.LDA.fit
+
+    def watched(self, counts):
+        plans.append(counts._jdf.queryExecution().toString())
+        return fit(self, counts)
+
+    monkeypatch.setattr(topics.LDA, "fit", watched)
+    texts = spark.createDataFrame([(" ".join(theme),) for theme in THEMES * 3], "translated_review string")
+    model = topics.fit_topics(texts, 2)
+    assert len(plans) == 1 and "UDF" not in plans[0]
+    assert all(abs(sum(r["mix"]) - 1) < 1e-6 for r in model.transform(texts).select("mix").collect())
