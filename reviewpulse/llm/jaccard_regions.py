@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from reviewpulse.llm import textarrays as ta
 from reviewpulse.llm.components import components
@@ -353,9 +353,10 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     equal = staged(worded.groupBy("print_a", "print_b").agg(F.min("row").alias("set")), "equal-sets")
     sets = sketches.join(equal.select(F.col("set").alias("row")), "row", "left_semi")
 
-    placed = staged(sets.select(F.explode("sites").alias("site"), F.col("row").alias("x"), "n"), "regions")
-    crowd = placed.groupBy("site").agg(F.count("*").alias("crowd")).filter("crowd > 1")
-    placed = staged(placed.join(crowd, "site"), "shared-regions")
+    # Most regions hold one document and end here, so all of them are moved once and only the others written.
+    crowd = F.count("*").over(Window.partitionBy("site"))
+    placed = staged(sets.select(F.explode("sites").alias("site"), F.col("row").alias("x"), "n")
+                    .withColumn("crowd", crowd).filter("crowd > 1"), "shared-regions")
     links = _Links(rows, sets, size, percent)
     # Most near copies are near to the same few pivots; what these settle needs no other comparison.
     links.compare(_pivot_pairs(placed, _elect(placed, FIRST_PIVOTS, "site"), percent)

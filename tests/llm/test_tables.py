@@ -81,6 +81,21 @@ def test_one_document_of_each_group_stays(spark, documents, no_documents):
     assert jaccard_regions.near_duplicate_report(no_documents).count() == 0
 
 
+def test_regions_of_one_document_are_not_written(spark, monkeypatch):
+    written, stage = [], jaccard_regions.staged
+
+    def watched(table, label):
+        table = stage(table, label)
+        written.extend([table.count()] if "site" in table.columns else [])
+        return table
+
+    monkeypatch.setattr(jaccard_regions, "staged", watched)
+    apart = spark.createDataFrame([(k, " ".join(f"w{k}x{i}" for i in range(60))) for k in range(8)], "doc_id long, text string")
+    found = jaccard_regions.near_duplicate_report(apart, 4, 85).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(k, k) for k in range(8)]
+    assert written and not any(written)
+
+
 def test_ring_shards(documents, no_documents):
     placed = ring_shards.bounded_ring_shards(documents, shards=5).collect()
     assert Counter(tuple(r)[:3] for r in placed) == Counter(
