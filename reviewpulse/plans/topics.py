@@ -31,12 +31,10 @@ def fit_topics(texts: DataFrame, k: int) -> PipelineModel:
     words = split.transform(texts)
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY).fit(words)
     # Every iteration draws from all texts, which are split and counted once for all of them.
-    counts = computed_once(counter.transform(words).select("counts")).persist()
+    counts = computed_once(counter.transform(words).select("counts"))
     lda = LDA(k=k, featuresCol="counts", topicDistributionCol="mix", optimizer="online", maxIter=40, subsamplingRate=0.2,
               learningOffset=10.0, seed=7)
-    topics = lda.fit(counts)
-    counts.unpersist()
-    return PipelineModel(stages=[split, counter, topics])
+    return PipelineModel(stages=[split, counter, lda.fit(counts)])
 
 
 def _word_chances(model: PipelineModel, train: DataFrame) -> tuple[np.ndarray, np.ndarray, list[str]]:
